@@ -319,3 +319,22 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the hourly traffic monitor."""
     return messages.hourly_traffic(t.read_notifications(spark, data_dir))
+
+
+# --- Reference SQL (DuckDB), used by the tests ---------------------------------------
+
+FINANCIAL_STATUS_SQL = """
+SELECT id, financial_education * ln(wealth) AS financial_status FROM needs
+WHERE financial_education IS NOT NULL AND NOT isnan(financial_education)
+  AND wealth IS NOT NULL AND NOT isnan(wealth) AND wealth > 0"""
+
+BOX_COX_SQL = """
+SELECT id, (pow(income, CAST(0.3026418664067109 AS DOUBLE)) - 1) / CAST(0.3026418664067109 AS DOUBLE) AS income_bc,
+       (pow(wealth, CAST(0.1336735055366279 AS DOUBLE)) - 1) / CAST(0.1336735055366279 AS DOUBLE) AS wealth_bc
+FROM needs
+WHERE income IS NOT NULL AND NOT isnan(income) AND wealth IS NOT NULL AND NOT isnan(wealth)
+  AND income >= 0 AND wealth > 0"""
+
+RENOTIFY_MISSED_INSERTS_SQL = f"""WITH {messages.MESSAGES_SQL_CTE}
+SELECT id, client_id, '{{"id":' || CAST(id AS VARCHAR) || ',"client_id":' || CAST(client_id AS VARCHAR) || '}}' AS value
+FROM needs n WHERE NOT EXISTS (SELECT 1 FROM msgs m WHERE m.id = n.id)"""

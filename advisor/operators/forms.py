@@ -53,3 +53,35 @@ def append_requests(forms: DataFrame, needs: DataFrame) -> DataFrame:
     with_ids = assign_ids(forms, needs)
     cols = [F.lit(None).cast("double").alias(c) if c == "risk_propensity" else F.col(c) for c in NEEDS_COLUMNS]
     return with_ids.select(*cols, "request_ref")
+
+
+# --- Reference SQL (DuckDB), used by the tests ---------------------------------------
+
+DUPLICATE_SUBMISSIONS_SQL = """
+SELECT request_ref, count(*) AS n_copies FROM new_requests GROUP BY request_ref HAVING count(*) > 1"""
+
+VALIDATE_NEW_REQUESTS_SQL = """
+SELECT request_ref, reason FROM (
+  SELECT request_ref,
+         CASE WHEN client_id IS NULL THEN 'no_client'
+              WHEN age IS NULL OR gender IS NULL OR family_members IS NULL
+                   OR financial_education IS NULL OR isnan(financial_education)
+                   OR income IS NULL OR isnan(income) OR wealth IS NULL OR isnan(wealth)
+                   OR income_investment IS NULL OR accumulation_investment IS NULL THEN 'missing_input'
+              WHEN wealth <= 0 THEN 'wealth_not_positive'
+              WHEN income < 0 THEN 'income_negative' END AS reason
+  FROM (SELECT DISTINCT * FROM new_requests)) WHERE reason IS NOT NULL"""
+
+NUMBERED_FORMS_SQL_CTE = """f AS (SELECT DISTINCT * FROM new_requests WHERE client_id IS NOT NULL),
+numbered AS (
+  SELECT f.*, (SELECT coalesce(max(id), 0) FROM needs)
+              + row_number() OVER (ORDER BY submitted_at, request_ref) AS id
+  FROM f
+)"""
+
+ASSIGN_IDS_SQL = f"WITH {NUMBERED_FORMS_SQL_CTE}\nSELECT request_ref, id FROM numbered"
+
+APPEND_REQUESTS_SQL = f"""WITH {NUMBERED_FORMS_SQL_CTE}
+SELECT id, age, gender, family_members, financial_education, CAST(NULL AS DOUBLE) AS risk_propensity,
+       income, wealth, income_investment, accumulation_investment, financial_status, client_id, request_ref
+FROM numbered"""

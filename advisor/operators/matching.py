@@ -36,6 +36,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from advisor.operators.scoring import SCORED_SQL_CTE
+
 RISK_BUCKETS = 1024
 PAIR_BUCKETS = 64
 BROADCAST_MAX_ROWS = 2_000_000
@@ -222,3 +224,38 @@ def products_never_matched(requests: DataFrame, products: DataFrame, score: str
     zero = counts.filter(F.col("n_requests") == 0).select("product_id")
     return (products.join(zero, "product_id", "left_semi")
             .select("product_id", "product_name", "income", "accumulation", "risk"))
+
+
+# --- Reference SQL (DuckDB), used by the tests ---------------------------------------
+
+FITS_SQL = """(p.income = s.income_investment OR p.accumulation = s.accumulation_investment)
+      AND p.risk <= s.risk_propensity AND NOT isnan(p.risk)"""
+
+MATCH_PRODUCTS_SQL = f"""WITH {SCORED_SQL_CTE}
+SELECT s.id, p.product_id, p.risk AS product_risk FROM scored s JOIN products p ON {FITS_SQL}"""
+
+COUNT_MATCHES_SQL = f"""WITH {SCORED_SQL_CTE}
+SELECT s.id, count(p.product_id) AS n_products FROM scored s LEFT JOIN products p ON {FITS_SQL} GROUP BY s.id"""
+
+PRODUCT_ELIGIBILITY_SQL = f"""WITH {SCORED_SQL_CTE}
+SELECT p.product_id, count(s.id) AS n_requests FROM products p LEFT JOIN scored s ON {FITS_SQL}
+GROUP BY p.product_id"""
+
+PRODUCTS_NEVER_MATCHED_SQL = f"""WITH {SCORED_SQL_CTE}
+SELECT product_id, product_name, income, accumulation, risk FROM products p
+WHERE NOT EXISTS (SELECT 1 FROM scored s WHERE {FITS_SQL})"""
+
+TOP_PRODUCTS_PER_REQUEST_SQL = f"""WITH {SCORED_SQL_CTE},
+m AS (SELECT s.id, p.product_id, p.risk AS product_risk,
+             row_number() OVER (PARTITION BY s.id ORDER BY p.risk DESC, p.product_id) AS rank
+      FROM scored s JOIN products p ON {FITS_SQL})
+SELECT id, CAST(rank AS INTEGER) AS rank, product_id, product_risk FROM m WHERE rank <= 3"""
+
+CATALOGUE_VALIDATION_SQL = """
+SELECT product_id, reason FROM (
+  SELECT product_id,
+         CASE WHEN income IS NULL OR accumulation IS NULL THEN 'missing_flag'
+              WHEN income NOT IN (0, 1) OR accumulation NOT IN (0, 1) THEN 'bad_flag'
+              WHEN risk IS NULL OR isnan(risk) THEN 'missing_risk'
+              WHEN risk < 0 OR risk > 1 THEN 'risk_out_of_range' END AS reason
+  FROM products) WHERE reason IS NOT NULL"""

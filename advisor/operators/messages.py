@@ -136,3 +136,70 @@ def hourly_counts(parsed: DataFrame) -> DataFrame:
                  F.count_distinct(F.when(valid, F.col("client_id"))).alias("n_clients"))
             .withColumn("n_rejected", F.col("n_records") - F.col("n_valid"))
             .select("hour", "n_records", "n_valid", "n_rejected", "n_clients"))
+
+
+# --- Reference SQL (DuckDB), used by the tests ---------------------------------------
+# The tables are views named after them.  MESSAGES_SQL_CTE defines ``msgs``:
+# one row per distinct record with its decoded id and client_id.
+
+MESSAGES_SQL_CTE = """
+recs AS (
+  SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM notifications
+),
+dec AS (
+  SELECT *, CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS txt FROM recs
+),
+obj AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt::JSON) = 'OBJECT'
+                 THEN txt::JSON END AS j
+  FROM dec
+),
+msgs AS (
+  SELECT topic, "partition", "offset", "timestamp", key, value, txt, j IS NOT NULL AS is_obj,
+         CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(j, '$.id') AS BIGINT) END AS id,
+         CASE WHEN json_type(j, '$.client_id') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(j, '$.client_id') AS BIGINT) END AS client_id
+  FROM obj
+)"""
+
+PARSE_NOTIFICATIONS_SQL = f"""WITH {MESSAGES_SQL_CTE}
+SELECT topic, "partition", "offset", "timestamp", id, client_id FROM msgs"""
+
+NOTIFICATION_REJECTS_SQL = f"""WITH {MESSAGES_SQL_CTE}
+SELECT topic, "partition", "offset", "timestamp", txt AS value,
+       CASE WHEN value IS NULL THEN 'no_value' WHEN NOT is_obj THEN 'not_json' ELSE 'no_id' END AS reason
+FROM msgs WHERE id IS NULL"""
+
+DUPLICATE_NOTIFICATIONS_SQL = f"""WITH {MESSAGES_SQL_CTE}
+SELECT id, client_id, count(*) AS n_records, min("timestamp") AS first_timestamp,
+       max("timestamp") AS last_timestamp
+FROM msgs WHERE id IS NOT NULL GROUP BY id, client_id HAVING count(*) > 1"""
+
+LATE_NOTIFICATIONS_SQL = f"""WITH {MESSAGES_SQL_CTE},
+p AS (
+  SELECT topic, "partition", "offset", "timestamp",
+         max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM msgs
+)
+SELECT topic, "partition", "offset", "timestamp",
+       (epoch_us(prior_max) - epoch_us("timestamp")) / 1e6 AS lag_seconds
+FROM p WHERE (epoch_us(prior_max) - epoch_us("timestamp")) / 1e6 > 60"""
+
+PARTITION_OFFSETS_SQL = f"""WITH {MESSAGES_SQL_CTE}
+SELECT topic, "partition", count(*) AS n_records, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
+       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM msgs GROUP BY topic, "partition\""""
+
+KEY_VALUE_MISMATCH_SQL = f"""WITH {MESSAGES_SQL_CTE}
+SELECT topic, "partition", "offset", decode(key) AS key_text, client_id
+FROM msgs
+WHERE key IS NOT NULL AND (client_id IS NULL OR decode(key) <> CAST(client_id AS VARCHAR))"""
+
+HOURLY_TRAFFIC_SQL = f"""WITH {MESSAGES_SQL_CTE}
+SELECT make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000) AS hour,
+       count(*) AS n_records, count(id) AS n_valid, count(*) - count(id) AS n_rejected,
+       count(DISTINCT CASE WHEN id IS NOT NULL THEN client_id END) AS n_clients
+FROM msgs GROUP BY 1"""

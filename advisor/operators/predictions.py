@@ -99,3 +99,50 @@ def write_back_scores(needs: DataFrame, predictions: DataFrame) -> DataFrame:
               .agg(F.max(F.struct("scored_at", "batch_id", "risk_propensity")).alias("p"))
               .select("id", F.col("p.risk_propensity").alias("risk_propensity")))
     return apply_scores(needs, latest)
+
+
+# --- Reference SQL (DuckDB), used by the tests ---------------------------------------
+
+USABLE_SQL = "risk_propensity IS NOT NULL AND NOT isnan(risk_propensity)"
+
+LATEST_PREDICTIONS_SQL = f"""
+SELECT id, risk_propensity, batch_id, scored_at, model_version FROM predictions WHERE {USABLE_SQL}
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY scored_at DESC, batch_id DESC, risk_propensity DESC,
+                                                  model_version DESC NULLS LAST) = 1"""
+
+ATTACH_PREDICTIONS_SQL = f"""WITH l AS ({LATEST_PREDICTIONS_SQL})
+SELECT coalesce(n.id, l.id) AS id, n.id IS NOT NULL AS has_request, l.id IS NOT NULL AS has_prediction,
+       n.client_id, n.risk_propensity AS stored_risk, l.risk_propensity AS predicted_risk
+FROM needs n FULL OUTER JOIN l ON n.id = l.id"""
+
+ORPHAN_PREDICTIONS_SQL = """
+SELECT id, count(*) AS n_rows, min(scored_at) AS first_scored_at, max(scored_at) AS last_scored_at
+FROM predictions p WHERE NOT EXISTS (SELECT 1 FROM needs n WHERE n.id = p.id) GROUP BY id"""
+
+PREDICTION_CONFLICTS_SQL = f"""
+SELECT id, count(DISTINCT risk_propensity) AS n_scores, min(risk_propensity) AS min_risk,
+       max(risk_propensity) AS max_risk, count(DISTINCT model_version) AS n_versions
+FROM predictions WHERE {USABLE_SQL} GROUP BY id HAVING count(DISTINCT risk_propensity) >= 2"""
+
+VERSION_SUMMARY_SQL = f"""
+SELECT model_version, count(*) AS n_rows, count(DISTINCT id) AS n_ids,
+       count(*) FILTER (WHERE NOT ({USABLE_SQL})) AS n_unusable,
+       avg(risk_propensity) FILTER (WHERE {USABLE_SQL}) AS mean_risk,
+       min(scored_at) AS first_scored_at, max(scored_at) AS last_scored_at
+FROM predictions GROUP BY model_version"""
+
+WRITE_BACK_SCORES_SQL = f"""
+WITH l AS (
+  SELECT id, risk_propensity FROM predictions WHERE {USABLE_SQL}
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY scored_at DESC, batch_id DESC, risk_propensity DESC) = 1
+)
+SELECT n.id, n.age, n.gender, n.family_members, n.financial_education,
+       CASE WHEN l.id IS NOT NULL THEN l.risk_propensity ELSE n.risk_propensity END AS risk_propensity,
+       n.income, n.wealth, n.income_investment, n.accumulation_investment,
+       CASE WHEN l.id IS NULL THEN n.financial_status
+            WHEN n.wealth > 0 AND NOT isnan(n.wealth) AND NOT isinf(n.wealth)
+                 AND n.financial_education IS NOT NULL AND NOT isnan(n.financial_education)
+                 AND NOT isinf(n.financial_education)
+            THEN n.financial_education * ln(n.wealth) END AS financial_status,
+       n.client_id
+FROM needs n LEFT JOIN l ON n.id = l.id"""

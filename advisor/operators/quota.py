@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from advisor.config import MESSAGE_ORDER, QUOTA, RECORD_KEY
-from advisor.operators.messages import distinct_records, valid_messages
+from advisor.operators.messages import MESSAGES_SQL_CTE, distinct_records, valid_messages
 
 ADMITTED_COLUMNS = [*RECORD_KEY, "timestamp", "id", "client_id", "slot"]
 
@@ -122,3 +122,47 @@ def approx_heavy_clients(records: DataFrame, support: float = 0.01) -> DataFrame
     counts = _client_counts(records, "est_count")
     total = counts.agg(F.sum("est_count")).first()[0] or 0
     return counts.filter(F.col("est_count") >= F.lit(support * total)).select("client_id", "est_count")
+
+
+# --- Reference SQL (DuckDB), used by the tests ---------------------------------------
+
+
+RANKED_SQL_CTE = f"""{MESSAGES_SQL_CTE},
+ranked AS (
+  SELECT topic, "partition", "offset", "timestamp", id, client_id,
+         row_number() OVER (PARTITION BY client_id ORDER BY "timestamp", topic, "partition", "offset") AS slot
+  FROM msgs WHERE id IS NOT NULL
+),
+admitted AS (SELECT * FROM ranked WHERE slot <= 5)"""
+
+CLIENT_QUOTA_SQL = f"""WITH {RANKED_SQL_CTE}
+SELECT topic, "partition", "offset", "timestamp", id, client_id, CAST(slot AS INTEGER) AS slot FROM admitted"""
+
+QUOTA_LEDGER_CURRENT_SQL = """
+SELECT client_id, used, as_of, CAST(greatest(0, 5 - used) AS INTEGER) AS remaining
+FROM quota_ledger
+QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY as_of DESC, used DESC) = 1"""
+
+CLIENT_QUOTA_RESUME_SQL = f"""WITH {RANKED_SQL_CTE},
+ledger AS (
+  SELECT client_id, used FROM quota_ledger
+  QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY as_of DESC, used DESC) = 1
+)
+SELECT r.topic, r."partition", r."offset", r."timestamp", r.id, r.client_id,
+       CAST(r.slot + coalesce(l.used, 0) AS INTEGER) AS slot
+FROM ranked r LEFT JOIN ledger l ON r.client_id IS NOT DISTINCT FROM l.client_id
+WHERE r.slot <= greatest(0, 5 - coalesce(l.used, 0))"""
+
+QUOTA_USAGE_SQL = f"""WITH {MESSAGES_SQL_CTE}
+SELECT client_id, count(*) AS n_valid, least(count(*), 5) AS n_admitted, count(*) - least(count(*), 5) AS n_dropped
+FROM msgs WHERE id IS NOT NULL GROUP BY client_id"""
+
+QUOTA_EXHAUSTED_AT_SQL = f"""WITH {RANKED_SQL_CTE}
+SELECT client_id, max(CASE WHEN slot = 5 THEN "timestamp" END) AS exhausted_at, count(*) - 5 AS n_dropped
+FROM ranked GROUP BY client_id HAVING count(*) >= 5"""
+
+HEAVY_CLIENTS_TOP10_SQL = f"""WITH {MESSAGES_SQL_CTE},
+c AS (SELECT client_id, count(*) AS n_valid FROM msgs WHERE id IS NOT NULL AND client_id IS NOT NULL GROUP BY client_id)
+SELECT CAST(row_number() OVER (ORDER BY n_valid DESC, client_id) AS INTEGER) AS rank, client_id, n_valid,
+       n_valid / (SELECT sum(n_valid) FROM c) AS share
+FROM c ORDER BY n_valid DESC, client_id LIMIT 10"""

@@ -79,3 +79,69 @@ def network_predict_fn(spec_json: str) -> Callable:
         net = Network.from_json(spec_json)
         return lambda x: net.predict_numpy(x)
     return make
+
+
+# --- Reference SQL (DuckDB), used by the tests ---------------------------------------
+
+def _dbl(x: float) -> str:
+    return f"CAST({float(x)!r} AS DOUBLE)"
+
+
+def _sql_activation(expr: str, kind: str) -> str:
+    if kind == "relu":
+        return f"greatest({_dbl(0)}, {expr})"
+    if kind == "sigmoid":
+        return f"1 / (1 + exp(-({expr})))"
+    if kind == "tanh":
+        return f"tanh({expr})"
+    return expr
+
+
+def network_sql_cte(net: Network, source: str, target: str) -> str:
+    """CTEs evaluating ``net`` over ``source`` into ``target`` (all columns plus ``risk_propensity``)."""
+    parts = [f"{target}_z AS (SELECT *, " + ", ".join(
+        f"(CAST({c} AS DOUBLE) - {_dbl(m)}) / {_dbl(s)} AS z{i}"
+        for i, (c, m, s) in enumerate(zip(net.inputs, net.center, net.scale))) + f" FROM {source})"]
+    names = [f"z{i}" for i in range(len(net.inputs))]
+    prev = f"{target}_z"
+    for depth, layer in enumerate(net.layers):
+        cols = []
+        for j in range(len(layer.bias)):
+            terms = [f"{_dbl(layer.weights[i][j])} * {n}" for i, n in enumerate(names) if layer.weights[i][j] != 0]
+            cols.append(_sql_activation(" + ".join([_dbl(layer.bias[j]), *terms]), layer.activation) + f" AS l{depth}_{j}")
+        cur = f"{target}_l{depth}"
+        parts.append(f"{cur} AS (SELECT *, {', '.join(cols)} FROM {prev})")
+        names = [f"l{depth}_{j}" for j in range(len(layer.bias))]
+        prev = cur
+    parts.append(f"{target} AS (SELECT *, {names[0]} AS risk_propensity FROM {prev})")
+    return ",\n".join(parts)
+
+
+VALID_NEEDS_SQL_CTE = """valid AS (
+  SELECT * FROM needs
+  WHERE age IS NOT NULL AND gender IS NOT NULL AND family_members IS NOT NULL
+    AND financial_education IS NOT NULL AND NOT isnan(financial_education)
+    AND income IS NOT NULL AND NOT isnan(income) AND wealth IS NOT NULL AND NOT isnan(wealth)
+    AND income_investment IS NOT NULL AND accumulation_investment IS NOT NULL
+    AND wealth > 0 AND income >= 0
+)"""
+
+FEATURES_SQL_CTE = f"""{VALID_NEEDS_SQL_CTE},
+feats AS (
+  SELECT * EXCLUDE (financial_status, risk_propensity), risk_propensity AS stored_risk,
+         (pow(income, {_dbl(LAMBDA_INCOME)}) - 1) / {_dbl(LAMBDA_INCOME)} AS income_bc,
+         (pow(wealth, {_dbl(LAMBDA_WEALTH)}) - 1) / {_dbl(LAMBDA_WEALTH)} AS wealth_bc,
+         financial_education * ln(wealth) AS financial_status
+  FROM valid
+)"""
+
+SCORED_SQL_CTE = f"""{FEATURES_SQL_CTE},
+{network_sql_cte(stand_in_network(), "feats", "scored")}"""
+
+SCORE_MODEL_SQL = f"WITH {SCORED_SQL_CTE}\nSELECT id, risk_propensity FROM scored"
+
+ASSEMBLE_FEATURES_SQL = f"""WITH {FEATURES_SQL_CTE}
+SELECT id, [{", ".join(f"CAST({c} AS DOUBLE)" for c in FEATURE_SLOTS)}] AS features FROM feats"""
+
+SCALE_FEATURES_SQL = f"""WITH {SCORED_SQL_CTE}
+SELECT id, {", ".join(f"z{i}" for i in range(len(FEATURE_SLOTS)))} FROM scored"""

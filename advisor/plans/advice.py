@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from advisor.config import QUOTA
 from advisor.functions.features import is_valid, with_features
 from advisor.functions.network import Network, apply_network, stand_in_network
-from advisor.operators.matching import match_products, with_product_counts
-from advisor.operators.quota import client_quota
+from advisor.operators.matching import FITS_SQL, match_products, with_product_counts
+from advisor.operators.quota import RANKED_SQL_CTE, client_quota
 from advisor.operators.requests import lookup_requests
-from advisor.operators.scoring import score_requests
+from advisor.operators.scoring import FEATURES_SQL_CTE, SCORED_SQL_CTE, network_sql_cte, score_requests
 
 ADVICE_COLUMNS = ["id", "client_id", "risk_propensity", "financial_status", "n_products"]
 SCORED_KEEP = ["id", "client_id", "income_investment", "accumulation_investment", "financial_status"]
@@ -94,3 +94,46 @@ def rescore_all_needs(needs: DataFrame, net: Network | None = None) -> DataFrame
         else:
             out.append(F.col(c))
     return scored.select(*out)
+
+
+# --- Reference SQL (DuckDB), used by the tests ---------------------------------------
+
+ADVICE_ROWS_SQL_CTE = f"""{RANKED_SQL_CTE},
+{FEATURES_SQL_CTE.replace("SELECT * FROM needs\n  WHERE ", "SELECT * FROM needs\n  WHERE id IN (SELECT id FROM admitted) AND ", 1)},
+{network_sql_cte(stand_in_network(), "feats", "scored")},
+advice AS (
+  SELECT s.id, s.client_id, s.risk_propensity, s.financial_status, count(p.product_id) AS n_products
+  FROM scored s LEFT JOIN products p ON {FITS_SQL}
+  GROUP BY s.id, s.client_id, s.risk_propensity, s.financial_status
+)"""
+
+ADVICE_BACKFILL_SQL = f"WITH {ADVICE_ROWS_SQL_CTE}\nSELECT * FROM advice"
+
+ADVICE_REPORT_SQL = f"""WITH {SCORED_SQL_CTE}
+SELECT s.id, s.client_id, s.risk_propensity, s.financial_status, count(p.product_id) AS n_products
+FROM scored s LEFT JOIN products p ON {FITS_SQL}
+GROUP BY s.id, s.client_id, s.risk_propensity, s.financial_status"""
+
+ADVISED_PRODUCTS_SQL = f"""WITH {ADVICE_ROWS_SQL_CTE}
+SELECT s.id, s.client_id, p.product_id, p.risk AS product_risk FROM scored s JOIN products p ON {FITS_SQL}"""
+
+CLIENT_ADVICE_SUMMARY_SQL = f"""WITH {ADVICE_ROWS_SQL_CTE}
+SELECT client_id, count(*) AS n_scored, avg(risk_propensity) AS mean_risk,
+       CAST(sum(n_products) AS BIGINT) AS total_products, count(*) FILTER (WHERE n_products = 0) AS n_without_products
+FROM advice GROUP BY client_id"""
+
+GOAL_MIX_SQL = f"""WITH {SCORED_SQL_CTE},
+c AS (SELECT s.id, s.income_investment, s.accumulation_investment, count(p.product_id) AS n_products
+      FROM scored s LEFT JOIN products p ON {FITS_SQL}
+      GROUP BY s.id, s.income_investment, s.accumulation_investment)
+SELECT income_investment, accumulation_investment, count(*) AS n_requests, avg(n_products) AS mean_products,
+       count(*) FILTER (WHERE n_products = 0) AS n_without_products
+FROM c GROUP BY income_investment, accumulation_investment"""
+
+RESCORE_ALL_NEEDS_SQL = f"""WITH {SCORED_SQL_CTE}
+SELECT n.id, n.age, n.gender, n.family_members, n.financial_education,
+       CASE WHEN s.id IS NOT NULL THEN s.risk_propensity ELSE n.risk_propensity END AS risk_propensity,
+       n.income, n.wealth, n.income_investment, n.accumulation_investment,
+       CASE WHEN s.id IS NOT NULL THEN s.financial_status ELSE n.financial_status END AS financial_status,
+       n.client_id
+FROM needs n LEFT JOIN scored s ON n.id = s.id"""

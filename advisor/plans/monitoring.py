@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from advisor.config import QUOTA
 from advisor.operators.matching import with_product_counts
-from advisor.operators.messages import distinct_records, notification_rejects, with_payload
+from advisor.operators.messages import MESSAGES_SQL_CTE, distinct_records, notification_rejects, with_payload
 from advisor.operators.quota import client_quota
-from advisor.operators.requests import validate_needs
-from advisor.plans.advice import score_rows
+from advisor.operators.requests import VALIDATE_NEEDS_SQL, validate_needs
+from advisor.plans.advice import ADVICE_ROWS_SQL_CTE, score_rows
 
 FUNNEL_COLUMNS = ["n_rows", "n_messages", "n_rejected", "n_valid", "n_admitted", "n_over_quota",
                   "n_unknown", "n_scored", "n_with_products"]
@@ -59,3 +59,27 @@ def reject_summary(records: DataFrame, needs: DataFrame) -> DataFrame:
     msgs = notification_rejects(records).select(F.lit("notifications").alias("source"), "reason")
     reqs = validate_needs(needs).select(F.lit("needs").alias("source"), "reason")
     return msgs.unionByName(reqs).groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+# --- Reference SQL (DuckDB), used by the tests ---------------------------------------
+
+REQUEST_FUNNEL_SQL = f"""WITH {ADVICE_ROWS_SQL_CTE}
+SELECT (SELECT count(*) FROM notifications) AS n_rows,
+       (SELECT count(*) FROM msgs) AS n_messages,
+       (SELECT count(*) FROM msgs WHERE id IS NULL) AS n_rejected,
+       (SELECT count(*) FROM msgs WHERE id IS NOT NULL) AS n_valid,
+       (SELECT count(*) FROM admitted) AS n_admitted,
+       (SELECT count(*) FROM msgs WHERE id IS NOT NULL) - (SELECT count(*) FROM admitted) AS n_over_quota,
+       (SELECT count(*) FROM admitted a WHERE NOT EXISTS (SELECT 1 FROM needs n WHERE n.id = a.id)) AS n_unknown,
+       (SELECT count(*) FROM advice) AS n_scored,
+       (SELECT count(*) FROM advice WHERE n_products > 0) AS n_with_products"""
+
+REJECT_SUMMARY_SQL = f"""WITH {MESSAGES_SQL_CTE},
+r AS (
+  SELECT 'notifications' AS source,
+         CASE WHEN value IS NULL THEN 'no_value' WHEN NOT is_obj THEN 'not_json' ELSE 'no_id' END AS reason
+  FROM msgs WHERE id IS NULL
+  UNION ALL
+  SELECT 'needs', reason FROM ({VALIDATE_NEEDS_SQL})
+)
+SELECT source, reason, count(*) AS n_rows FROM r GROUP BY source, reason"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advisor.functions.network import Network
-from advisor.operators.scoring import score_requests
+from advisor.operators.scoring import SCORED_SQL_CTE, score_requests
 
 QUANTILES = [0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99]
 
@@ -58,3 +58,28 @@ def approx_score_quantiles(needs: DataFrame, net: Network | None = None, quantil
     return (est.filter(F.col("est").isNotNull())
             .select(F.posexplode("est").alias("pos", "score"))
             .select(F.element_at(qs, F.col("pos") + 1).alias("q"), "score"))
+
+
+# --- Reference SQL (DuckDB), used by the tests ---------------------------------------
+
+
+SCORE_DRIFT_SQL = f"""WITH {SCORED_SQL_CTE}
+SELECT id, stored_risk, risk_propensity AS fresh_risk, risk_propensity - stored_risk AS delta
+FROM scored WHERE stored_risk IS NOT NULL AND NOT isnan(stored_risk)"""
+
+EVALUATE_SCORER_SQL = f"""WITH {SCORED_SQL_CTE},
+l AS (SELECT * FROM scored WHERE stored_risk IS NOT NULL AND NOT isnan(stored_risk))
+SELECT count(*) AS n_labelled, avg(abs(risk_propensity - stored_risk)) AS mae,
+       sqrt(avg((risk_propensity - stored_risk) * (risk_propensity - stored_risk))) AS rmse,
+       avg(stored_risk) AS mean_label, avg(risk_propensity) AS mean_score
+FROM l"""
+
+RISK_BANDS_SQL = f"""WITH {SCORED_SQL_CTE}
+SELECT CAST(least(floor(10 * risk_propensity), 9) AS INTEGER) AS band, count(*) AS n_requests,
+       avg(risk_propensity) AS mean_score, min(risk_propensity) AS min_score, max(risk_propensity) AS max_score
+FROM scored GROUP BY 1"""
+
+RISK_BY_SEGMENT_SQL = f"""WITH {SCORED_SQL_CTE}
+SELECT CAST(10 * floor(age / 10) AS INTEGER) AS age_band, gender, count(*) AS n_requests,
+       avg(risk_propensity) AS mean_score
+FROM scored GROUP BY 1, 2"""
