@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advisor.operators import forms, matching, messages, predictions, quota, requests, scoring
-from advisor.plans import advice, scores
+from advisor.plans import advice, runs, scores
+from advisor.session import new_run_dir
 from advisor.sources import tables as t
 
 
@@ -90,7 +91,8 @@ def conform_needs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_needs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.validate_needs(t.read_needs(spark, data_dir))
+    """Requests that cannot be scored, written to their own rejects table."""
+    return runs.run_validate_needs(t.read_needs(spark, data_dir), new_run_dir(spark, "validate-needs"))
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +126,9 @@ def parse_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notification_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.notification_rejects(t.read_notifications(spark, data_dir))
+    """Records without a request id, written to their own rejects table."""
+    return runs.run_notification_rejects(t.read_notifications(spark, data_dir),
+                                         new_run_dir(spark, "notification-rejects"))
 
 
 def duplicate_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,22 +209,31 @@ def client_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- advice --------------------------------------------------------------------
 
 def advice_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advice rows for every admitted request over the whole message archive."""
-    return advice.advice_backfill(t.read_notifications(spark, data_dir), t.read_needs(spark, data_dir),
-                                  t.read_products(spark, data_dir))
+    """Advice rows for every admitted request over the whole message archive.
+
+    Writes the rejects, the advice table and a scored snapshot of the
+    request table to a fresh run folder and returns the advice table.
+    """
+    return runs.run_advice_backfill(t.read_notifications(spark, data_dir), t.read_needs(spark, data_dir),
+                                    t.read_products(spark, data_dir), new_run_dir(spark, "advice-backfill"))
 
 
 def advice_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return advice.advice_report(t.read_needs(spark, data_dir), t.read_products(spark, data_dir))
+    """Advice for every valid request without the quota, written as a table."""
+    return runs.run_advice_report(t.read_needs(spark, data_dir), t.read_products(spark, data_dir),
+                                  new_run_dir(spark, "advice-report"))
 
 
 def advised_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return advice.advised_products(t.read_notifications(spark, data_dir), t.read_needs(spark, data_dir),
-                                   t.read_products(spark, data_dir))
+    """The product list behind each advice row, written next to the advice table."""
+    return runs.run_advised_products(t.read_notifications(spark, data_dir), t.read_needs(spark, data_dir),
+                                     t.read_products(spark, data_dir), new_run_dir(spark, "advised-products"))
 
 
 def client_advice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return advice.client_advice_summary(advice_backfill(spark, data_dir))
+    rows = advice.advice_backfill(t.read_notifications(spark, data_dir), t.read_needs(spark, data_dir),
+                                  t.read_products(spark, data_dir))
+    return advice.client_advice_summary(rows)
 
 
 def goal_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +241,8 @@ def goal_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_all_needs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return advice.rescore_all_needs(t.read_needs(spark, data_dir))
+    """Rescore every valid request; the new request snapshot is committed once complete."""
+    return runs.run_rescore_all_needs(t.read_needs(spark, data_dir), new_run_dir(spark, "rescore-all-needs"))
 
 
 # --- products --------------------------------------------------------------------
@@ -281,7 +295,9 @@ def version_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_back_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return predictions.write_back_scores(t.read_needs(spark, data_dir), t.read_predictions(spark, data_dir))
+    """Apply the latest external scores; the new request snapshot is committed once complete."""
+    return runs.run_write_back_scores(t.read_needs(spark, data_dir), t.read_predictions(spark, data_dir),
+                                      new_run_dir(spark, "write-back-scores"))
 
 
 # --- submitted forms -------------------------------------------------------------------
@@ -291,7 +307,9 @@ def duplicate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forms.validate_new_requests(t.read_new_requests(spark, data_dir))
+    """Forms that break a rule, written to a quarantine table."""
+    return runs.run_validate_new_requests(t.read_new_requests(spark, data_dir),
+                                          new_run_dir(spark, "validate-new-requests"))
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +318,15 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forms.append_requests(t.read_new_requests(spark, data_dir), t.read_needs(spark, data_dir))
+    """Append the submitted forms with fresh ids.
+
+    The given request table is read-only here, so the appended rows go to
+    a request-table folder in a fresh run folder; ``runs.run_append_requests``
+    appends to any folder it is given.
+    """
+    run = new_run_dir(spark, "append-requests")
+    return runs.run_append_requests(t.read_new_requests(spark, data_dir), t.read_needs(spark, data_dir),
+                                    f"{run}/needs", f"{run}/quarantine")
 
 
 # --- monitoring -------------------------------------------------------------------------
@@ -316,8 +342,8 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary(t.read_notifications(spark, data_dir), t.read_needs(spark, data_dir))
 
 
-def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch form of the hourly traffic monitor."""
+def hourly_traffic_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch form of the hourly traffic monitor (the streaming form is ``advisor.streaming.jobs``)."""
     return messages.hourly_traffic(t.read_notifications(spark, data_dir))
 
 

@@ -66,6 +66,8 @@ def score_batched(needs: DataFrame, make_predict_fn: Callable, batch_size: int =
     """
     from pyspark.ml.functions import predict_batch_udf
 
+    from advisor.session import ship_package
+    ship_package(needs.sparkSession)
     udf = predict_batch_udf(make_predict_fn, return_type=T.DoubleType(), batch_size=batch_size,
                             input_tensor_shapes=[[len(FEATURE_SLOTS)]])
     feats = featurize(needs)

@@ -54,3 +54,30 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers (once per application).
+
+    Operators that run Python on executors (the stateful quota, batched
+    model scoring) call this; it zips the package on the driver and hands it
+    to ``addPyFile``, the same mechanism as ``--py-files``.  Clusters that
+    install the package on every node lose nothing by it.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _shipped:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="advisor-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "advisor"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _shipped.add(app)

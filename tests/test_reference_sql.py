@@ -38,7 +38,7 @@ CASES = {
     "late_notifications": (jobs.late_notifications, messages.LATE_NOTIFICATIONS_SQL),
     "partition_offsets": (jobs.partition_offsets, messages.PARTITION_OFFSETS_SQL),
     "key_value_mismatch": (jobs.key_value_mismatch, messages.KEY_VALUE_MISMATCH_SQL),
-    "hourly_traffic": (jobs.hourly_traffic, messages.HOURLY_TRAFFIC_SQL),
+    "hourly_traffic": (jobs.hourly_traffic_batch, messages.HOURLY_TRAFFIC_SQL),
     "renotify_missed_inserts": (jobs.renotify_missed_inserts, jobs.RENOTIFY_MISSED_INSERTS_SQL),
     "client_quota": (jobs.client_quota, quota.CLIENT_QUOTA_SQL),
     "client_quota_resume": (jobs.client_quota_resume, quota.CLIENT_QUOTA_RESUME_SQL),
