@@ -22,7 +22,7 @@ from advisor.config import FEATURE_SLOTS
 class Dense:
     weights: list[list[float]]  # [inputs][units]
     bias: list[float]
-    activation: str = "linear"  # linear | relu | sigmoid | tanh
+    activation: str = "linear"  # linear | relu | sigmoid | tanh | clip01
 
 
 @dataclass(frozen=True)
@@ -62,6 +62,8 @@ def _activate_np(x, kind):
         return 1.0 / (1.0 + np.exp(-x))
     if kind == "tanh":
         return np.tanh(x)
+    if kind == "clip01":
+        return np.clip(x, 0.0, 1.0)
     return x
 
 
@@ -72,6 +74,8 @@ def _activate(x: Column, kind: str) -> Column:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
     if kind == "tanh":
         return F.tanh(x)
+    if kind == "clip01":
+        return F.least(F.greatest(x, F.lit(0.0)), F.lit(1.0))
     if kind == "linear":
         return x
     raise ValueError(f"unknown activation {kind}")

@@ -364,3 +364,35 @@ WHERE income IS NOT NULL AND NOT isnan(income) AND wealth IS NOT NULL AND NOT is
 RENOTIFY_MISSED_INSERTS_SQL = f"""WITH {messages.MESSAGES_SQL_CTE}
 SELECT id, client_id, '{{"id":' || CAST(id AS VARCHAR) || ',"client_id":' || CAST(client_id AS VARCHAR) || '}}' AS value
 FROM needs n WHERE NOT EXISTS (SELECT 1 FROM msgs m WHERE m.id = n.id)"""
+
+
+# --- refitting ---------------------------------------------------------------------------
+
+def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-slot mean and population std of the model inputs, saved for the scoring jobs."""
+    from advisor.operators.fitting import fit_scaler as fit
+    return runs.write_table(fit(t.read_needs(spark, data_dir)), f"{new_run_dir(spark, 'fit-scaler')}/scaler")
+
+
+def fit_box_cox_lambdas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maximum-likelihood Box-Cox lambdas for income and wealth, saved for the scoring jobs."""
+    from advisor.operators.fitting import fit_box_cox_lambdas as fit
+    return runs.write_table(fit(t.read_needs(spark, data_dir)), f"{new_run_dir(spark, 'fit-box-cox')}/lambdas")
+
+
+def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the risk model on the advisor-assessed requests (one fold held out), save it, score all."""
+    from advisor.operators.fitting import load_network, predict_with, save_network, train_risk_network
+    needs = t.read_needs(spark, data_dir)
+    path = f"{new_run_dir(spark, 'train-risk-model')}/model"
+    save_network(spark, train_risk_network(needs), path)
+    return predict_with(needs, load_network(spark, path))
+
+
+def score_with_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every valid request with the trained network and its fitted scaler."""
+    from advisor.operators.fitting import load_network, save_network, train_risk_network
+    needs = t.read_needs(spark, data_dir)
+    path = f"{new_run_dir(spark, 'trained-model')}/model"
+    save_network(spark, train_risk_network(needs), path)
+    return scoring.score_requests(needs, load_network(spark, path))
