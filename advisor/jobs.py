@@ -264,8 +264,7 @@ def products_never_matched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = matching.match_products(_scored(spark, data_dir), t.read_products(spark, data_dir))
-    return matching.top_products(pairs, 3)
+    return matching.top_fitting_products(_scored(spark, data_dir), t.read_products(spark, data_dir), 3)
 
 
 def catalogue_validation(spark: SparkSession, data_dir: str) -> DataFrame:

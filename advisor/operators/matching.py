@@ -171,34 +171,117 @@ def product_eligibility(requests: DataFrame, products: DataFrame, score: str = "
     return result.select("product_id", sum(terms).cast("long").alias("n_requests"))
 
 
+def _pair_catalogue(products: DataFrame, buckets: int = PAIR_BUCKETS) -> DataFrame:
+    """Usable products keyed for both flag families and copied into their own and every higher bucket.
+
+    Family 0 is keyed by the income flag, family 1 by the accumulation flag.
+    """
+    cat = fitting_catalogue(products).select(
+        "product_id", F.col("income").alias("_p_inc"), F.col("risk").alias("product_risk"),
+        F.explode(F.array(F.struct(F.lit(0).alias("fam"), F.col("income").alias("flag")),
+                          F.struct(F.lit(1).alias("fam"), F.col("accumulation").alias("flag")))).alias("_f"))
+    return (cat.select("product_id", "_p_inc", "product_risk", F.col("_f.fam").alias("_fam"),
+                       F.col("_f.flag").alias("_flag"))
+            .filter(F.col("_flag").isNotNull())
+            .withColumn("_pb", F.explode(F.sequence(risk_bucket(F.col("product_risk"), buckets),
+                                                    F.lit(buckets - 1)))))
+
+
 def match_products(requests: DataFrame, products: DataFrame, score: str = "risk_propensity",
                    carry: list[str] | None = None, small: bool | None = None) -> DataFrame:
-    """Every fitting (request, product) pair: ``carry`` request columns, product_id, product_risk."""
+    """Every fitting (request, product) pair: ``carry`` request columns, product_id, product_risk.
+
+    The OR of two flag equalities becomes one equi-join on (family, flag,
+    risk bucket): every request probes once with its income flag and once
+    with its accumulation flag, and the accumulation probe skips pairs the
+    income probe already produced.  Each product is copied into its own and
+    every higher risk bucket, so a request meets exactly the products of
+    buckets at or below its own and only pairs of its own bucket need the
+    exact risk comparison to matter.  It is a hash join: broadcast when the
+    size check passes, shuffled (and split by AQE when a key is hot)
+    otherwise.
+    """
     carry = ["id"] if carry is None else carry
     if small is None:
-        small = catalogue_is_small(products)
-    cat = fitting_catalogue(products).select(
-        "product_id", F.col("income").alias("_p_inc"), F.col("accumulation").alias("_p_acc"),
-        F.col("risk").alias("product_risk"))
+        small = catalogue_is_small(products, BROADCAST_MAX_ROWS // (2 * PAIR_BUCKETS))
+    spread = _pair_catalogue(products)
+    if small:
+        spread = F.broadcast(spread)
     req = requests.select(*carry, F.col("income_investment").alias("_r_inc"),
                           F.col("accumulation_investment").alias("_r_acc"), F.col(score).alias("_s"))
-    req = req.filter(_usable_score(F.col("_s")))
-    inc_eq = F.col("_p_inc") == F.col("_r_inc")
-    acc_eq = F.col("_p_acc") == F.col("_r_acc")
-    within = F.col("product_risk") <= F.col("_s")
-    if small:
-        pairs = req.join(F.broadcast(cat), (inc_eq | acc_eq) & within, "inner")
-    else:
-        # Range on risk as an equi-join: each product is copied into its own and every higher
-        # coarse bucket; a request meets exactly the products of buckets <= its own.
-        spread = cat.withColumn("_pb", F.explode(F.sequence(risk_bucket(F.col("product_risk"), PAIR_BUCKETS),
-                                                            F.lit(PAIR_BUCKETS - 1))))
-        req_b = req.withColumn("_rb", risk_bucket(F.col("_s"), PAIR_BUCKETS))
-        on_income = req_b.join(spread, (F.col("_rb") == F.col("_pb")) & inc_eq & within, "inner")
-        on_accum = req_b.join(spread, (F.col("_rb") == F.col("_pb")) & acc_eq & within
-                              & ~F.coalesce(inc_eq, F.lit(False)), "inner")
-        pairs = on_income.unionByName(on_accum)
-    return pairs.select(*carry, "product_id", "product_risk")
+    probes = req.select(*carry, "_r_inc", "_s", risk_bucket(F.col("_s"), PAIR_BUCKETS).alias("_rb"),
+                        F.explode(F.array(F.struct(F.lit(0).alias("fam"), F.col("_r_inc").alias("flag")),
+                                          F.struct(F.lit(1).alias("fam"), F.col("_r_acc").alias("flag")))).alias("_q"))
+    probes = probes.select(*carry, "_r_inc", "_s", "_rb", F.col("_q.fam").alias("_qfam"),
+                           F.col("_q.flag").alias("_qflag"))
+    keys = ((F.col("_rb") == F.col("_pb")) & (F.col("_qfam") == F.col("_fam"))
+            & (F.col("_qflag") == F.col("_flag")))
+    first_probe_only = (F.col("_fam") == 0) | ~F.coalesce(F.col("_p_inc") == F.col("_r_inc"), F.lit(False))
+    fits = (F.col("product_risk") <= F.col("_s")) & ~F.isnan(F.col("_s")) & first_probe_only
+    return probes.join(spread, keys & fits, "inner").select(*carry, "product_id", "product_risk")
+
+
+def _top_table(products: DataFrame, keys: list[str], k: int, buckets: int = RISK_BUCKETS) -> DataFrame:
+    """Per (key, bucket): the bucket's candidate steps and the top ``k`` of the earlier buckets.
+
+    Items are struct(risk, -product_id): sorted descending they run from the
+    highest risk, smaller product id first.  At most ``k`` products per
+    (key, risk) are kept, so a risk value shared by many products stays
+    small.  Buckets are risk ordered, so the best ``k`` below a non-empty
+    bucket lie in the ``k`` non-empty buckets before it; a request in an
+    empty bucket uses the nearest non-empty bucket below it.
+    """
+    cat = fitting_catalogue(products)
+    for key in keys:
+        cat = cat.filter(F.col(key).isNotNull())
+    per_risk = (cat.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys, "risk").orderBy("product_id")))
+                .filter(F.col("_rn") <= k))
+    item = F.struct(F.col("risk").alias("risk"), (-F.col("product_id")).alias("neg_id"))
+    own = (per_risk.withColumn("_b", risk_bucket(F.col("risk"), buckets))
+           .groupBy(*keys, "_b").agg(F.sort_array(F.collect_list(item), asc=False).alias("own")))
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(-k, -1)
+    sparse = (own.withColumn("_top", F.slice("own", 1, k))
+              .withColumn("carry", F.slice(F.sort_array(F.flatten(F.collect_list("_top").over(earlier)), asc=False),
+                                           1, k))
+              .select(*keys, F.col("_b").alias("_nb"), "own", "carry"))
+    dense = (sparse.select(*keys).distinct()
+             .withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))))
+    marks = dense.join(sparse.select(*keys, F.col("_nb").alias("_b"), F.lit(True).alias("_has")), [*keys, "_b"], "left")
+    upto = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    nearest = marks.withColumn("_nb", F.max(F.when(F.col("_has"), F.col("_b"))).over(upto)).filter(F.col("_nb").isNotNull())
+    return nearest.join(sparse, [*keys, "_nb"], "inner").select(*keys, "_b", "own", "carry")
+
+
+def top_fitting_products(requests: DataFrame, products: DataFrame, k: int = 3, score: str = "risk_propensity",
+                         small: bool | None = None) -> DataFrame:
+    """Per request, the ``k`` fitting products with the highest risk (ties: smaller product id).
+
+    Computed without listing all pairs: each flag family contributes the
+    fitting steps of the request's bucket plus the carried best of earlier
+    buckets; the union is de-duplicated (a product can fit on both flags)
+    and cut to ``k``.
+    """
+    if small is None:
+        small = catalogue_is_small(products)
+    s = F.col(score)
+    out = requests.select("id", "income_investment", "accumulation_investment", s.alias("_s")) \
+        .withColumn("_rb", risk_bucket(F.col("_s"), RISK_BUCKETS))
+    cands = []
+    for name, (pkeys, rkeys) in {"inc": (["income"], ["income_investment"]),
+                                 "acc": (["accumulation"], ["accumulation_investment"])}.items():
+        tbl = _top_table(products, pkeys, k).select(
+            F.col(pkeys[0]).alias(f"_{name}_k"), F.col("_b").alias(f"_{name}_b"),
+            F.col("own").alias(f"_{name}_own"), F.col("carry").alias(f"_{name}_carry"))
+        if small:
+            tbl = F.broadcast(tbl)
+        out = out.join(tbl, (F.col(rkeys[0]) == F.col(f"_{name}_k")) & (F.col("_rb") == F.col(f"_{name}_b")), "left")
+        fit_own = F.filter(F.coalesce(F.col(f"_{name}_own"), F.array()), lambda x: x["risk"] <= F.col("_s"))
+        cands.append(F.concat(fit_own, F.coalesce(F.col(f"_{name}_carry"), F.array())))
+    best = F.when(_usable_score(F.col("_s")),
+                  F.slice(F.sort_array(F.array_distinct(F.concat(*cands)), asc=False), 1, k))
+    return (out.select("id", F.posexplode(best).alias("pos", "p"))
+            .select("id", (F.col("pos") + 1).cast("int").alias("rank"), (-F.col("p.neg_id")).alias("product_id"),
+                    F.col("p.risk").alias("product_risk")))
 
 
 def top_products(pairs: DataFrame, k: int = 3) -> DataFrame:

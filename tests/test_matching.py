@@ -101,3 +101,16 @@ def test_small_catalogue_is_broadcast(spark, small_dir):
     plan = match_products(_scored(spark, small_dir), read_products(spark, small_dir))._jdf \
         .queryExecution().executedPlan().toString()
     assert "BroadcastNestedLoopJoin" in plan or "BroadcastExchange" in plan
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(flags, flags, risk), min_size=1, max_size=30),
+       st.lists(st.tuples(flags, flags, st.floats(0, 1)), min_size=1, max_size=20))
+def test_top_products_equal_ranked_pairs(spark, prods, reqs):
+    from advisor.operators.matching import top_fitting_products
+    prod = products_df(spark, [(i, a, b, r) for i, (a, b, r) in enumerate(prods)])
+    req = requests_df(spark, [(i, a, b, s) for i, (a, b, s) in enumerate(reqs)])
+    want = sorted((r.id, r.rank, r.product_id) for r in top_products(match_products(req, prod), 3).collect())
+    for small in (True, False):
+        got = sorted((r.id, r.rank, r.product_id) for r in top_fitting_products(req, prod, 3, small=small).collect())
+        assert got == want
