@@ -14,8 +14,15 @@ from advisor.config import RECORD_KEY
 from advisor.functions.payload import decode_payload, reject_reason
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset)."""
+def distinct_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (topic, partition, offset), keeping ``columns`` (default: all).
+
+    Copies of a record are identical rows, so which copy survives does not
+    matter.  Callers project to the columns they need first, so the shuffle
+    that removes copies carries a few fixed-width columns, not the values.
+    """
+    if columns is not None:
+        records = records.select(*RECORD_KEY, *[c for c in columns if c not in RECORD_KEY])
     return records.dropDuplicates(RECORD_KEY)
 
 
@@ -28,9 +35,14 @@ def with_payload(records: DataFrame) -> DataFrame:
 
 
 def parse_notifications(records: DataFrame) -> DataFrame:
-    """One row per distinct record: its position, time and decoded ids."""
-    return with_payload(distinct_records(records).select(*RECORD_KEY, "timestamp", "value")).select(
-        *RECORD_KEY, "timestamp", "id", "client_id")
+    """One row per distinct record: its position, time and decoded ids (decoded before the shuffle)."""
+    decoded = with_payload(records.select(*RECORD_KEY, "timestamp", "value"))
+    return distinct_records(decoded, ["timestamp", "id", "client_id"])
+
+
+def distinct_valid_messages(records: DataFrame) -> DataFrame:
+    """Distinct records that name a request id, decoded and projected before copies are removed."""
+    return distinct_records(valid_messages(records))
 
 
 def valid_messages(records: DataFrame) -> DataFrame:
@@ -42,16 +54,17 @@ def valid_messages(records: DataFrame) -> DataFrame:
 
 def notification_rejects(records: DataFrame) -> DataFrame:
     """Distinct records that name no request id, with the reason, before any quota is charged."""
-    parsed = with_payload(distinct_records(records).select(*RECORD_KEY, "timestamp", "value"))
-    return (parsed.filter(F.col("id").isNull())
-            .select(*RECORD_KEY, "timestamp",
-                    F.col("value").cast("string").alias("value"),
-                    reject_reason(F.col("value"), F.col("id")).alias("reason")))
+    parsed = with_payload(records.select(*RECORD_KEY, "timestamp", "value"))
+    rejected = (parsed.filter(F.col("id").isNull())
+                .select(*RECORD_KEY, "timestamp",
+                        F.col("value").cast("string").alias("value"),
+                        reject_reason(F.col("value"), F.col("id")).alias("reason")))
+    return distinct_records(rejected)
 
 
 def duplicate_notifications(records: DataFrame) -> DataFrame:
     """Requests announced more than once (producer retries): one row per (id, client_id)."""
-    msgs = valid_messages(distinct_records(records))
+    msgs = distinct_valid_messages(records)
     return (msgs.groupBy("id", "client_id")
             .agg(F.count(F.lit(1)).alias("n_records"),
                  F.min("timestamp").alias("first_timestamp"),
@@ -70,7 +83,7 @@ def late_notifications(records: DataFrame, threshold_seconds: float = 60.0,
     own rows, and the maximum of all earlier blocks (a small table with one
     row per block) is carried in.
     """
-    recs = (distinct_records(records).select(*RECORD_KEY, "timestamp")
+    recs = (distinct_records(records, ["timestamp"])
             .withColumn("_blk", F.floor(F.col("offset") / F.lit(block_size))))
     in_block = (Window.partitionBy("topic", "partition", "_blk").orderBy("offset")
                 .rowsBetween(Window.unboundedPreceding, -1))
@@ -90,7 +103,7 @@ def late_notifications(records: DataFrame, threshold_seconds: float = 60.0,
 
 def partition_offsets(records: DataFrame) -> DataFrame:
     """Per topic partition: record count, offset range, offsets missing from it and time range."""
-    recs = distinct_records(records)
+    recs = distinct_records(records, ["timestamp"])
     return (recs.groupBy("topic", "partition")
             .agg(F.count(F.lit(1)).alias("n_records"),
                  F.min("offset").alias("min_offset"),
@@ -104,11 +117,10 @@ def partition_offsets(records: DataFrame) -> DataFrame:
 
 def key_value_mismatch(records: DataFrame) -> DataFrame:
     """Keyed records whose key text is not exactly the decimal client id named in the value."""
-    recs = with_payload(distinct_records(records).filter(F.col("key").isNotNull())
-                        .select(*RECORD_KEY, "key", "value"))
+    recs = with_payload(records.filter(F.col("key").isNotNull()).select(*RECORD_KEY, "key", "value"))
     key_text = F.col("key").cast("string")
     differs = F.col("client_id").isNull() | (key_text != F.col("client_id").cast("string"))
-    return recs.filter(differs).select(*RECORD_KEY, key_text.alias("key_text"), "client_id")
+    return distinct_records(recs.filter(differs).select(*RECORD_KEY, key_text.alias("key_text"), "client_id"))
 
 
 def utc_hour(ts) -> F.Column:
@@ -124,8 +136,8 @@ def utc_day(ts) -> F.Column:
 
 def hourly_traffic(records: DataFrame) -> DataFrame:
     """Per UTC hour of record time: records, valid ones, rejected ones and distinct sending clients."""
-    parsed = with_payload(distinct_records(records).select(*RECORD_KEY, "timestamp", "value"))
-    return hourly_counts(parsed)
+    parsed = with_payload(records.select(*RECORD_KEY, "timestamp", "value"))
+    return hourly_counts(distinct_records(parsed, ["timestamp", "id", "client_id"]))
 
 
 def hourly_counts(parsed: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from advisor.config import MESSAGE_ORDER, QUOTA, RECORD_KEY
-from advisor.operators.messages import MESSAGES_SQL_CTE, distinct_records, valid_messages
+from advisor.operators.messages import MESSAGES_SQL_CTE, distinct_valid_messages, valid_messages
 
 ADMITTED_COLUMNS = [*RECORD_KEY, "timestamp", "id", "client_id", "slot"]
 
@@ -67,7 +67,7 @@ def client_quota_resume(records: DataFrame, ledger: DataFrame, n: int = QUOTA) -
 
 def quota_usage(records: DataFrame, n: int = QUOTA) -> DataFrame:
     """Per client bucket: valid messages sent, admitted under the quota and dropped."""
-    msgs = valid_messages(distinct_records(records))
+    msgs = distinct_valid_messages(records)
     counts = msgs.groupBy("client_id").agg(F.count(F.lit(1)).alias("n_valid"))
     admitted = F.least(F.col("n_valid"), F.lit(n).cast("bigint"))
     return counts.select("client_id", "n_valid", admitted.alias("n_admitted"),
@@ -76,7 +76,7 @@ def quota_usage(records: DataFrame, n: int = QUOTA) -> DataFrame:
 
 def quota_exhausted_at(records: DataFrame, n: int = QUOTA) -> DataFrame:
     """Buckets that used up the quota: time of the n-th admitted message and messages dropped after it."""
-    msgs = valid_messages(distinct_records(records))
+    msgs = distinct_valid_messages(records)
     nth = (_first_per_client(msgs, n).filter(F.col("slot") == n)
            .select(F.col("client_id").alias("_cid"), F.col("timestamp").alias("exhausted_at")))
     counts = msgs.groupBy("client_id").agg(F.count(F.lit(1)).alias("n_valid"))
@@ -85,7 +85,7 @@ def quota_exhausted_at(records: DataFrame, n: int = QUOTA) -> DataFrame:
 
 
 def _client_counts(records: DataFrame, name: str) -> DataFrame:
-    msgs = valid_messages(distinct_records(records)).filter(F.col("client_id").isNotNull())
+    msgs = distinct_valid_messages(records).filter(F.col("client_id").isNotNull())
     return msgs.groupBy("client_id").agg(F.count(F.lit(1)).alias(name))
 
 

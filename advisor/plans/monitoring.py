@@ -31,7 +31,7 @@ def request_funnel(records: DataFrame, needs: DataFrame, products: DataFrame, n:
     final aggregate turns them into the single funnel row.
     """
     raw = records.agg(F.count(F.lit(1)).alias("v")).select(F.explode(F.array(_metric("n_rows", F.col("v")))).alias("m"))
-    parsed = with_payload(distinct_records(records).select("topic", "partition", "offset", "value"))
+    parsed = distinct_records(with_payload(records.select("topic", "partition", "offset", "value")), ["id"])
     msg = parsed.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("id").isNull(), 1)).alias("r")).select(
         F.explode(F.array(_metric("n_messages", F.col("n")), _metric("n_rejected", F.col("r")))).alias("m"))
     admitted = client_quota(records, n)
