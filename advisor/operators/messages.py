@@ -27,11 +27,14 @@ def distinct_records(records: DataFrame, columns: list[str] | None = None) -> Da
 
 
 def with_payload(records: DataFrame) -> DataFrame:
-    """Add the decoded request ``id`` and ``client_id`` of every record."""
-    return (records.withColumn("_payload", decode_payload(F.col("value")))
-                   .withColumn("id", F.col("_payload.id"))
-                   .withColumn("client_id", F.col("_payload.client_id"))
-                   .drop("_payload"))
+    """Add the decoded request ``id`` and ``client_id`` of every record.
+
+    The decoded struct is unpacked by a generator (``inline_outer``, one
+    output row per record), which filters on ``id`` cannot be pushed below;
+    a plain projection would let Catalyst copy the JSON parse into every
+    pushed-down filter and parse each value twice.
+    """
+    return records.select(*records.columns, F.inline_outer(F.array(decode_payload(F.col("value")))))
 
 
 def parse_notifications(records: DataFrame) -> DataFrame:
