@@ -32,9 +32,18 @@ def lookup_requests(admitted: DataFrame, needs: DataFrame) -> DataFrame:
     return needs.join(ids, "id", "left_semi").select(*NEEDS_COLUMNS)
 
 
+def known_ids(admitted: DataFrame, needs: DataFrame) -> DataFrame:
+    """Admitted ids that have a request row.
+
+    The request table only streams past the (small) set of admitted ids in a
+    semi join, so its id column is never shuffled.
+    """
+    return needs.select("id").join(admitted.select("id").distinct(), "id", "left_semi")
+
+
 def unknown_request_ids(admitted: DataFrame, needs: DataFrame) -> DataFrame:
     """Admitted messages whose id matches no request row."""
-    return (admitted.join(needs.select("id"), "id", "left_anti")
+    return (admitted.join(known_ids(admitted, needs), "id", "left_anti")
             .select(*RECORD_KEY, "id", "client_id"))
 
 

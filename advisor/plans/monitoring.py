@@ -9,7 +9,7 @@ from advisor.config import QUOTA
 from advisor.operators.matching import with_product_counts
 from advisor.operators.messages import MESSAGES_SQL_CTE, distinct_records, notification_rejects, with_payload
 from advisor.operators.quota import client_quota
-from advisor.operators.requests import VALIDATE_NEEDS_SQL, validate_needs
+from advisor.operators.requests import VALIDATE_NEEDS_SQL, known_ids, validate_needs
 from advisor.plans.advice import ADVICE_ROWS_SQL_CTE, score_rows
 
 FUNNEL_COLUMNS = ["n_rows", "n_messages", "n_rejected", "n_valid", "n_admitted", "n_over_quota",
@@ -38,7 +38,8 @@ def request_funnel(records: DataFrame, needs: DataFrame, products: DataFrame, n:
     rows = needs.select("id", "age", "gender", "family_members", "financial_education", "risk_propensity",
                         "income", "wealth", "income_investment", "accumulation_investment",
                         "financial_status", "client_id")
-    looked = admitted.select("id", "client_id").join(rows.select("id", F.lit(True).alias("_known")), "id", "left")
+    known = known_ids(admitted, rows).withColumn("_known", F.lit(True))
+    looked = admitted.select("id", "client_id").join(known, "id", "left")
     adm = looked.agg(F.count(F.lit(1)).alias("a"), F.count(F.when(F.col("_known").isNull(), 1)).alias("u")).select(
         F.explode(F.array(_metric("n_admitted", F.col("a")), _metric("n_unknown", F.col("u")))).alias("m"))
     admitted_rows = rows.join(admitted.select("id").distinct(), "id", "left_semi")
