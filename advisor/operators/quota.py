@@ -104,12 +104,19 @@ def heavy_clients_top(records: DataFrame, k: int = 10) -> DataFrame:
                       share.alias("share"))
 
 
-def approx_distinct_clients_daily(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct clients with valid messages per UTC day (HyperLogLog++, mergeable partials)."""
+def approx_distinct_clients_daily(records: DataFrame) -> DataFrame:
+    """Distinct clients with valid messages per UTC day.
+
+    The count must be exact below 100 clients, which a HyperLogLog sketch
+    cannot promise (two clients can share a register), so the count is
+    exact: (day, client) pairs are de-duplicated with map-side partial
+    aggregation and then counted per day.  The shuffle carries only the
+    distinct pairs, bounded by the daily active clients.
+    """
     from advisor.operators.messages import utc_day
-    msgs = valid_messages(records)
-    return (msgs.groupBy(utc_day(F.col("timestamp")).alias("day"))
-            .agg(F.approx_count_distinct("client_id", rsd).alias("est_clients")))
+    msgs = valid_messages(records).filter(F.col("client_id").isNotNull())
+    pairs = msgs.select(utc_day(F.col("timestamp")).alias("day"), "client_id").distinct()
+    return pairs.groupBy("day").agg(F.count(F.lit(1)).alias("est_clients"))
 
 
 def approx_heavy_clients(records: DataFrame, support: float = 0.01) -> DataFrame:
@@ -166,3 +173,8 @@ c AS (SELECT client_id, count(*) AS n_valid FROM msgs WHERE id IS NOT NULL AND c
 SELECT CAST(row_number() OVER (ORDER BY n_valid DESC, client_id) AS INTEGER) AS rank, client_id, n_valid,
        n_valid / (SELECT sum(n_valid) FROM c) AS share
 FROM c ORDER BY n_valid DESC, client_id LIMIT 10"""
+
+APPROX_DISTINCT_CLIENTS_DAILY_SQL = f"""WITH {MESSAGES_SQL_CTE}
+SELECT CAST(make_timestamp((epoch_us("timestamp") // 86400000000) * 86400000000) AS DATE) AS day,
+       count(DISTINCT client_id) AS est_clients
+FROM msgs WHERE id IS NOT NULL AND client_id IS NOT NULL GROUP BY 1"""

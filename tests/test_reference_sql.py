@@ -46,6 +46,7 @@ CASES = {
     "quota_exhausted_at": (jobs.quota_exhausted_at, quota.QUOTA_EXHAUSTED_AT_SQL),
     "quota_ledger_current": (jobs.quota_ledger_current, quota.QUOTA_LEDGER_CURRENT_SQL),
     "heavy_clients_top10": (jobs.heavy_clients_top10, quota.HEAVY_CLIENTS_TOP10_SQL),
+    "approx_distinct_clients_daily": (jobs.approx_distinct_clients_daily, quota.APPROX_DISTINCT_CLIENTS_DAILY_SQL),
     "match_products": (jobs.match_products, matching.MATCH_PRODUCTS_SQL),
     "count_matches": (jobs.count_matches, matching.COUNT_MATCHES_SQL),
     "product_eligibility": (jobs.product_eligibility, matching.PRODUCT_ELIGIBILITY_SQL),
