@@ -184,7 +184,13 @@ def _pair_catalogue(products: DataFrame, buckets: int = PAIR_BUCKETS) -> DataFra
                        F.col("_f.flag").alias("_flag"))
             .filter(F.col("_flag").isNotNull())
             .withColumn("_pb", F.explode(F.sequence(risk_bucket(F.col("product_risk"), buckets),
-                                                    F.lit(buckets - 1)))))
+                                                    F.lit(buckets - 1))))
+            .withColumn("_pkey", _pair_key(F.col("_fam"), F.col("_flag"), F.col("_pb"))))
+
+
+def _pair_key(family, flag, bucket) -> F.Column:
+    """(family, flag, bucket) packed into one bigint, so the join uses a long-keyed hash table."""
+    return (F.shiftleft(flag.cast("long"), 16) + F.shiftleft(family.cast("long"), 8) + bucket.cast("long"))
 
 
 def match_products(requests: DataFrame, products: DataFrame, score: str = "risk_propensity",
@@ -214,8 +220,8 @@ def match_products(requests: DataFrame, products: DataFrame, score: str = "risk_
                                           F.struct(F.lit(1).alias("fam"), F.col("_r_acc").alias("flag")))).alias("_q"))
     probes = probes.select(*carry, "_r_inc", "_s", "_rb", F.col("_q.fam").alias("_qfam"),
                            F.col("_q.flag").alias("_qflag"))
-    keys = ((F.col("_rb") == F.col("_pb")) & (F.col("_qfam") == F.col("_fam"))
-            & (F.col("_qflag") == F.col("_flag")))
+    probes = probes.withColumn("_qkey", _pair_key(F.col("_qfam"), F.col("_qflag"), F.col("_rb")))
+    keys = F.col("_qkey") == F.col("_pkey")
     first_probe_only = (F.col("_fam") == 0) | ~F.coalesce(F.col("_p_inc") == F.col("_r_inc"), F.lit(False))
     fits = (F.col("product_risk") <= F.col("_s")) & ~F.isnan(F.col("_s")) & first_probe_only
     return probes.join(spread, keys & fits, "inner").select(*carry, "product_id", "product_risk")
