@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advisor.operators import forms, matching, messages, predictions, quota, requests, scoring
-from advisor.plans import advice, runs, scores
+from advisor.config import LAMBDA_INCOME, LAMBDA_WEALTH
+from advisor.functions import features
+from advisor.functions.network import stand_in_network
+from advisor.functions.payload import format_payload
+from advisor.operators import fitting, forms, matching, messages, predictions, quota, requests, scoring
+from advisor.plans import advice, monitoring, runs, scores
 from advisor.session import new_run_dir
 from advisor.sources import tables as t
 
@@ -29,19 +33,16 @@ def financial_status(spark: SparkSession, data_dir: str) -> DataFrame:
     needs = t.read_needs(spark, data_dir)
     ok = (F.col("financial_education").isNotNull() & ~F.isnan("financial_education")
           & F.col("wealth").isNotNull() & ~F.isnan("wealth") & (F.col("wealth") > 0))
-    from advisor.functions.features import financial_status as fs
-    return needs.filter(ok).select("id", fs().alias("financial_status"))
+    return needs.filter(ok).select("id", features.financial_status().alias("financial_status"))
 
 
 def box_cox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-Cox transformed income and wealth with the fitted lambdas."""
-    from advisor.config import LAMBDA_INCOME, LAMBDA_WEALTH
-    from advisor.functions.features import box_cox as bc
     needs = t.read_needs(spark, data_dir)
     ok = (F.col("income").isNotNull() & ~F.isnan("income") & F.col("wealth").isNotNull() & ~F.isnan("wealth")
           & (F.col("income") >= 0) & (F.col("wealth") > 0))
-    return needs.filter(ok).select("id", bc("income", LAMBDA_INCOME).alias("income_bc"),
-                                   bc("wealth", LAMBDA_WEALTH).alias("wealth_bc"))
+    return needs.filter(ok).select("id", features.box_cox("income", LAMBDA_INCOME).alias("income_bc"),
+                                   features.box_cox("wealth", LAMBDA_WEALTH).alias("wealth_bc"))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,6 @@ def score_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_batched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same scores through the batched Python path with a model loaded once per worker."""
-    from advisor.functions.network import stand_in_network
     fn = scoring.network_predict_fn(stand_in_network().to_json())
     return scoring.score_batched(t.read_needs(spark, data_dir), fn)
 
@@ -149,7 +149,6 @@ def key_value_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renotify_missed_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request rows that no notification record names, with the value to send again."""
-    from advisor.functions.payload import format_payload
     named = messages.with_payload(t.read_notifications(spark, data_dir).select("value")) \
         .filter(F.col("id").isNotNull()).select("id")
     needs = t.read_needs(spark, data_dir).select("id", "client_id")
@@ -331,14 +330,12 @@ def append_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- monitoring -------------------------------------------------------------------------
 
 def request_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    from advisor.plans.monitoring import request_funnel as funnel
-    return funnel(t.read_notifications(spark, data_dir), t.read_needs(spark, data_dir),
+    return monitoring.request_funnel(t.read_notifications(spark, data_dir), t.read_needs(spark, data_dir),
                   t.read_products(spark, data_dir))
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from advisor.plans.monitoring import reject_summary as summary
-    return summary(t.read_notifications(spark, data_dir), t.read_needs(spark, data_dir))
+    return monitoring.reject_summary(t.read_notifications(spark, data_dir), t.read_needs(spark, data_dir))
 
 
 def hourly_traffic_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,29 +366,25 @@ FROM needs n WHERE NOT EXISTS (SELECT 1 FROM msgs m WHERE m.id = n.id)"""
 
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-slot mean and population std of the model inputs, saved for the scoring jobs."""
-    from advisor.operators.fitting import fit_scaler as fit
-    return runs.write_table(fit(t.read_needs(spark, data_dir)), f"{new_run_dir(spark, 'fit-scaler')}/scaler")
+    return runs.write_table(fitting.fit_scaler(t.read_needs(spark, data_dir)), f"{new_run_dir(spark, 'fit-scaler')}/scaler")
 
 
 def fit_box_cox_lambdas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum-likelihood Box-Cox lambdas for income and wealth, saved for the scoring jobs."""
-    from advisor.operators.fitting import fit_box_cox_lambdas as fit
-    return runs.write_table(fit(t.read_needs(spark, data_dir)), f"{new_run_dir(spark, 'fit-box-cox')}/lambdas")
+    return runs.write_table(fitting.fit_box_cox_lambdas(t.read_needs(spark, data_dir)), f"{new_run_dir(spark, 'fit-box-cox')}/lambdas")
 
 
 def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the risk model on the advisor-assessed requests (one fold held out), save it, score all."""
-    from advisor.operators.fitting import load_network, predict_with, save_network, train_risk_network
     needs = t.read_needs(spark, data_dir)
     path = f"{new_run_dir(spark, 'train-risk-model')}/model"
-    save_network(spark, train_risk_network(needs), path)
-    return predict_with(needs, load_network(spark, path))
+    fitting.save_network(spark, fitting.train_risk_network(needs), path)
+    return fitting.predict_with(needs, fitting.load_network(spark, path))
 
 
 def score_with_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every valid request with the trained network and its fitted scaler."""
-    from advisor.operators.fitting import load_network, save_network, train_risk_network
     needs = t.read_needs(spark, data_dir)
     path = f"{new_run_dir(spark, 'trained-model')}/model"
-    save_network(spark, train_risk_network(needs), path)
-    return scoring.score_requests(needs, load_network(spark, path))
+    fitting.save_network(spark, fitting.train_risk_network(needs), path)
+    return scoring.score_requests(needs, fitting.load_network(spark, path))

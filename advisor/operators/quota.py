@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from advisor.config import MESSAGE_ORDER, QUOTA, RECORD_KEY
-from advisor.operators.messages import MESSAGES_SQL_CTE, distinct_valid_messages, valid_messages
+from advisor.operators.messages import MESSAGES_SQL_CTE, distinct_valid_messages, utc_day, valid_messages
 
 ADMITTED_COLUMNS = [*RECORD_KEY, "timestamp", "id", "client_id", "slot"]
 
@@ -113,7 +113,6 @@ def approx_distinct_clients_daily(records: DataFrame) -> DataFrame:
     aggregation and then counted per day.  The shuffle carries only the
     distinct pairs, bounded by the daily active clients.
     """
-    from advisor.operators.messages import utc_day
     msgs = valid_messages(records).filter(F.col("client_id").isNotNull())
     pairs = msgs.select(utc_day(F.col("timestamp")).alias("day"), "client_id").distinct()
     return pairs.groupBy("day").agg(F.count(F.lit(1)).alias("est_clients"))

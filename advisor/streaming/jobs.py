@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from advisor.config import RECORD_KEY
 from advisor.session import new_run_dir
 from advisor.sources import tables as t
-from advisor.streaming.advice import read_advice, start_advice_stream, write_back_snapshot
-from advisor.streaming.capture import start_capture, start_publish
+from advisor.streaming.advice import (decode_stream, message_rejects, read_advice, start_advice_stream,
+                                      write_back_snapshot)
+from advisor.streaming.capture import insert_events, start_capture, start_publish
 from advisor.streaming.monitor import read_hourly_traffic, start_hourly_traffic
 from advisor.streaming.quota_state import admit_stream
 from advisor.streaming.runner import run_available
@@ -37,7 +38,6 @@ def read_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_quota_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admitted messages of the streaming lifetime quota (rejects go to their own sink)."""
-    from advisor.streaming.advice import decode_stream, message_rejects
     run = new_run_dir(spark, "client-quota-stream")
     decoded = decode_stream(notification_stream(spark, _records_glob(data_dir)))
     run_available(message_rejects(decoded).writeStream.format("parquet")
@@ -85,7 +85,6 @@ def relay_insert_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records for every request row, written through a folder sink."""
-    from advisor.streaming.capture import insert_events
     run = new_run_dir(spark, "publish-notifications")
     events = insert_events(append_only_stream(spark, t.table_path(data_dir, "needs") + "*"))
     start_publish(events, f"{run}/checkpoint", path=f"{run}/records", available_now=True)
