@@ -67,3 +67,11 @@ def test_resume_from_ledger(spark):
         "client_id bigint, used int, as_of timestamp, source string")
     got = sorted((r.client_id or 0, r.offset, r.slot) for r in client_quota_resume(recs, ledger).collect())
     assert got == [(0, 6, 5), (1, 0, 4), (1, 1, 5), (3, 5, 1)]
+
+
+def test_quota_plan_limits_before_the_shuffle(spark, small_dir):
+    from advisor.sources.tables import read_notifications
+    df = client_quota(read_notifications(spark, small_dir))
+    df.count()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan

@@ -116,3 +116,19 @@ def test_capture_announces_each_row_once_across_runs(spark, small_dir):
     assert first < needs.count()
     row = events.orderBy("id").first()
     assert row.value == f'{{"id":{row.id},"client_id":{row.client_id}}}'
+
+
+def test_stream_quota_seeded_from_ledger_equals_batch_resume(spark, odd_dir):
+    from advisor.operators.quota import client_quota_resume, quota_ledger_current
+    from advisor.sources.tables import read_quota_ledger
+    run = tempfile.mkdtemp(prefix="quota-resume-")
+    recs = read_notifications(spark, odd_dir)
+    ledger = read_quota_ledger(spark, odd_dir)
+    split_files(recs, f"{run}/src", 3, MESSAGE_ORDER)
+    decoded = with_payload(notification_stream(spark, f"{run}/src", max_files_per_trigger=1)
+                           .select("topic", "partition", "offset", "timestamp", "value"))
+    admitted = admit_stream(decoded.filter(F.col("id").isNotNull()), carried=quota_ledger_current(ledger))
+    run_available(admitted.writeStream.format("parquet").option("checkpointLocation", f"{run}/ck")
+                  .option("path", f"{run}/out"))
+    got = spark.read.schema(admitted.schema).parquet(f"{run}/out")
+    assert_same_rows(spark_rows(got), spark_rows(client_quota_resume(recs, ledger)))
