@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from advisor.session import new_run_dir
+
 
 def with_previous(df: DataFrame, group: list[str], order: str, carry: list[str],
                   block_size: int = 1 << 16, prefix: str = "prev_") -> DataFrame:
@@ -43,29 +45,30 @@ def with_previous(df: DataFrame, group: list[str], order: str, carry: list[str],
 
 
 def consecutive_ids(df: DataFrame, order: list[str], start: int, output: str = "id",
-                    buckets: int = 64) -> DataFrame:
-    """Number the rows ``start, start + 1, ...`` in ``order`` without gaps, without a single-task sort.
+                    partitions: int | None = None) -> DataFrame:
+    """Number the rows ``start, start + 1, ...`` in ``order`` without gaps and without a single-task sort.
 
-    The first ordering column (a timestamp or a number) is cut at approximate
-    quantiles into ordered buckets.  The boundaries are computed once and
-    become constants of the plan, so a recomputed task assigns the same
-    numbers.  Each bucket numbers its own rows, and a running sum of the
-    bucket sizes (a table with one row per bucket) gives its offset.
+    ``order`` must be a total order (unique within ``df``).  The rows are
+    range-partitioned on the full order, so even one value shared by many
+    rows is split across tasks; each task records its partition and the
+    position of every row inside it, and this is written once to a table
+    in the session's shared folder, so the counting pass and the numbering
+    pass see the same partitions even if tasks are recomputed.  A running
+    sum of the partition sizes (one row per partition) gives each
+    partition's offset.
     """
-    first = F.col(order[0])
-    key = F.unix_micros(first) if dict(df.dtypes)[order[0]] == "timestamp" else first.cast("double")
-    keyed = df.withColumn("_key", key.cast("double"))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(b for b in keyed.approxQuantile("_key", probs, 0.001) if b is not None))
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + F.when(F.col("_key") >= F.lit(b), 1).otherwise(0)
-    keyed = keyed.withColumn("_bucket", bucket.cast("int"))
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staging = new_run_dir(spark, "consecutive-ids")
+    (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+     .withColumn("_part", F.spark_partition_id())
+     .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+     .write.parquet(staging))
+    staged = spark.read.parquet(staging)
+    sizes = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                              F.lit(0))).select("_bucket", "_offset")
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    numbered = keyed.withColumn("_pos", within).join(F.broadcast(offsets), "_bucket")
-    return (numbered.withColumn(output, (F.lit(start) + F.col("_offset") + F.col("_pos") - 1).cast("long"))
-            .drop("_key", "_bucket", "_pos", "_offset"))
+        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                              F.lit(0))).select("_part", "_offset")
+    numbered = staged.join(F.broadcast(offsets), "_part")
+    return (numbered.withColumn(output, (F.lit(start) + F.col("_offset") + F.col("_pos")).cast("long"))
+            .drop("_part", "_pos", "_offset"))

@@ -88,3 +88,11 @@ def test_append_requests_appends_once(spark):
     assert sorted((r.request_ref, r.id) for r in out.collect()) == [("a", 6), ("c", 7)]
     assert [r.request_ref for r in spark.read.parquet(f"{run}/quarantine").collect()] == ["b"]
     assert all(r.risk_propensity is None for r in out.collect())
+
+
+def test_assign_ids_when_all_forms_share_one_time(spark):
+    needs = needs_df(spark, [dict(id=41)])
+    forms = forms_df(spark, [(f"ref-{i:05d}", 1, 0) for i in range(2000)])
+    got = {r.request_ref: r.id for r in assign_ids(forms, needs).collect()}
+    assert sorted(got.values()) == list(range(42, 2042))
+    assert [got[f"ref-{i:05d}"] for i in (0, 1, 1999)] == [42, 43, 2041]
