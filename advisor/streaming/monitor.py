@@ -20,12 +20,13 @@ from advisor.streaming.runner import run_available
 
 
 def hour_client_counts(records: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    recs = records
+    """Running (records, valid records) per (hour, client); values are decoded before copies are removed."""
+    decoded = with_payload(records.select(*RECORD_KEY, "timestamp", "value")).select(
+        *RECORD_KEY, "timestamp", "id", "client_id")
     if max_lateness:
-        recs = recs.withWatermark("timestamp", max_lateness).dropDuplicatesWithinWatermark(RECORD_KEY)
+        decoded = decoded.withWatermark("timestamp", max_lateness).dropDuplicatesWithinWatermark(RECORD_KEY)
     else:
-        recs = recs.dropDuplicates(RECORD_KEY)
-    decoded = with_payload(recs.select(*RECORD_KEY, "timestamp", "value"))
+        decoded = decoded.dropDuplicates(RECORD_KEY)
     return (decoded.groupBy(F.window("timestamp", "1 hour").alias("w"), F.col("client_id"))
             .agg(F.count(F.lit(1)).alias("n_records"), F.count("id").alias("n_valid")))
 
