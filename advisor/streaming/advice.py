@@ -52,6 +52,19 @@ def batch_folder(out_dir: str, table: str, batch_id: int) -> str:
     return f"{out_dir}/{table}/batch_id={batch_id}"
 
 
+def within_id_range(needs: DataFrame, admitted: DataFrame) -> DataFrame:
+    """Restrict the request table to the id range of a micro-batch's admitted messages.
+
+    Request ids grow in insert order, so the range filter is pushed into the
+    Parquet scan (or the JDBC query) and skips all row groups outside it
+    instead of scanning the whole table for every micro-batch.
+    """
+    lo, hi = admitted.agg(F.min("id"), F.max("id")).first()
+    if lo is None:
+        return needs.filter(F.lit(False))
+    return needs.filter(F.col("id").between(F.lit(lo), F.lit(hi)))
+
+
 def advice_batch_writer(out_dir: str, read_needs: Callable[[], DataFrame], read_products: Callable[[], DataFrame],
                         net: Network | None = None):
     """The ``foreachBatch`` function: admitted messages of one micro-batch -> advice and rejects."""
@@ -59,7 +72,7 @@ def advice_batch_writer(out_dir: str, read_needs: Callable[[], DataFrame], read_
     def process(admitted: DataFrame, batch_id: int) -> None:
         admitted = admitted.persist()
         try:
-            rows = lookup_requests(admitted, read_needs()).persist()
+            rows = lookup_requests(admitted, within_id_range(read_needs(), admitted)).persist()
             try:
                 (rows.withColumn("reason", invalid_reason()).filter(F.col("reason").isNotNull())
                  .select("id", "client_id", "reason")
