@@ -32,7 +32,7 @@ from advisor.operators.requests import lookup_requests
 from advisor.plans.advice import ADVICE_COLUMNS, score_rows
 from advisor.sources.snapshots import write_snapshot
 from advisor.streaming.quota_state import admit_stream
-from advisor.streaming.runner import run_available
+from advisor.streaming.runner import run_all_available
 
 REJECT_COLUMNS = [*RECORD_KEY, "timestamp", "value", "reason"]
 
@@ -105,7 +105,7 @@ def start_advice_stream(records: DataFrame, out_dir: str, checkpoint_dir: str,
     advice_writer = (admitted.writeStream.foreachBatch(advice_batch_writer(out_dir, read_needs, read_products, net))
                      .option("checkpointLocation", f"{checkpoint_dir}/advice"))
     if available_now:
-        return [run_available(rejects_writer), run_available(advice_writer)]
+        return run_all_available([rejects_writer, advice_writer])
     if processing_time:
         rejects_writer = rejects_writer.trigger(processingTime=processing_time)
         advice_writer = advice_writer.trigger(processingTime=processing_time)

@@ -19,7 +19,7 @@ from advisor.streaming.advice import (decode_stream, message_rejects, read_advic
 from advisor.streaming.capture import insert_events, start_capture, start_publish
 from advisor.streaming.monitor import read_hourly_traffic, start_hourly_traffic
 from advisor.streaming.quota_state import admit_stream
-from advisor.streaming.runner import run_available
+from advisor.streaming.runner import run_all_available, run_available
 from advisor.streaming.sources import append_only_stream, notification_stream
 
 
@@ -40,11 +40,12 @@ def client_quota_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admitted messages of the streaming lifetime quota (rejects go to their own sink)."""
     run = new_run_dir(spark, "client-quota-stream")
     decoded = decode_stream(notification_stream(spark, _records_glob(data_dir)))
-    run_available(message_rejects(decoded).writeStream.format("parquet")
-                  .option("checkpointLocation", f"{run}/checkpoint/rejects").option("path", f"{run}/rejects"))
     admitted = admit_stream(decoded.filter(F.col("id").isNotNull()))
-    run_available(admitted.writeStream.format("parquet").option("checkpointLocation", f"{run}/checkpoint/quota")
-                  .option("path", f"{run}/admitted"))
+    run_all_available([
+        message_rejects(decoded).writeStream.format("parquet")
+        .option("checkpointLocation", f"{run}/checkpoint/rejects").option("path", f"{run}/rejects"),
+        admitted.writeStream.format("parquet").option("checkpointLocation", f"{run}/checkpoint/quota")
+        .option("path", f"{run}/admitted")])
     return spark.read.schema(admitted.schema).parquet(f"{run}/admitted")
 
 

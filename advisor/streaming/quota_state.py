@@ -17,6 +17,7 @@ without being buffered.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,31 @@ STATE_SCHEMA = "used int, seen array<string>"
 OUT_COLUMNS = ["topic", "partition", "offset", "timestamp", "id", "client_id", "slot"]
 
 
-def _record_keys(pdf: pd.DataFrame) -> pd.Series:
-    return pdf["topic"].astype(str) + "\x1f" + pdf["partition"].astype(str) + "\x1f" + pdf["offset"].astype(str)
+def _record_keys(topic, partition, offset) -> list[str]:
+    return [f"{t}\x1f{p}\x1f{o}" for t, p, o in zip(topic, partition, offset)]
+
+
+_FIELDS = ["topic", "partition", "offset", "timestamp", "id", "client_id"]
+
+
+def _earliest(cols: dict, room: int) -> dict:
+    """The first ``room`` distinct records in message order, as column arrays.
+
+    Sorting by (timestamp, topic, partition, offset) puts copies of a record
+    next to each other, so they are dropped by comparing neighbours.
+    """
+    topics = cols["topic"]
+    if len(topics) and all(t == topics[0] for t in topics):
+        topic = np.zeros(len(topics), dtype=np.int64)
+    else:
+        topic = np.unique(topics.astype(str), return_inverse=True)[1]
+    part, off = cols["partition"], cols["offset"]
+    order = np.lexsort((off, part, topic, cols["timestamp"]))
+    t, p, o = topic[order], part[order], off[order]
+    keep = np.ones(len(order), dtype=bool)
+    keep[1:] = (t[1:] != t[:-1]) | (p[1:] != p[:-1]) | (o[1:] != o[:-1])
+    idx = order[keep][:room]
+    return {c: v[idx] for c, v in cols.items()}
 
 
 def quota_function(n: int = QUOTA):
@@ -39,7 +63,9 @@ def quota_function(n: int = QUOTA):
 
     Rows carry ``_carried``, the slots a bucket used before its first
     message (counts carried over from a previous system, 0 otherwise); it
-    seeds the state only when the bucket has none yet.
+    seeds the state only when the bucket has none yet.  The work is done on
+    NumPy arrays: a pandas call per row group would cost more than the
+    selection itself.
     """
 
     def admit(key, chunks, state):
@@ -47,28 +73,32 @@ def quota_function(n: int = QUOTA):
         first = next(chunks, None)
         if state.exists:
             used, seen = state.get
-            seen = list(seen or [])
+            seen = set(seen or [])
         else:
             carried = 0 if first is None or first.empty else first["_carried"].iloc[0]
-            used, seen = (0 if pd.isna(carried) else int(carried)), []
+            used, seen = (0 if pd.isna(carried) else int(carried)), set()
         room = n - used
         best = None
         for pdf in _chain(first, chunks):
             if room <= 0 or pdf.empty:
                 continue
-            pdf = pdf.assign(_k=_record_keys(pdf))
+            cols = {c: pdf[c].to_numpy() for c in _FIELDS}
             if seen:
-                pdf = pdf[~pdf["_k"].isin(seen)]
-            best = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
-            best = best.drop_duplicates("_k").sort_values(MESSAGE_ORDER, kind="mergesort").head(room)
-        if not state.exists:
-            state.update((used, seen))
-        if best is None or best.empty:
+                fresh = np.array([k not in seen for k in _record_keys(cols["topic"], cols["partition"],
+                                                                       cols["offset"])], dtype=bool)
+                cols = {c: v[fresh] for c, v in cols.items()}
+            if best is not None:
+                cols = {c: np.concatenate([best[c], cols[c]]) for c in _FIELDS}
+            best = _earliest(cols, room)
+        if best is None or len(best["id"]) == 0:
+            if not state.exists:
+                state.update((used, sorted(seen)))
             return
-        best = best.reset_index(drop=True)
-        best["slot"] = range(used + 1, used + 1 + len(best))
-        state.update((used + len(best), seen + list(best["_k"])))
-        yield best[OUT_COLUMNS]
+        k = len(best["id"])
+        out = pd.DataFrame(best)
+        out["slot"] = np.arange(used + 1, used + 1 + k, dtype="int32")
+        state.update((used + k, sorted(seen) + _record_keys(best["topic"], best["partition"], best["offset"])))
+        yield out
 
     return admit
 
