@@ -1,8 +1,8 @@
 """Constants of the advice service.
 
-The quota and the power-transform lambdas are the values the original job
-was fitted and run with; every operator takes them as parameters and uses
-these only as defaults.
+The quota and the fitted power-transform lambdas are the service's current
+settings; every operator takes them as parameters and uses these only as
+defaults.
 """
 
 from pyspark.sql import types as T
