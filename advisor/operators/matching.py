@@ -90,6 +90,20 @@ def catalogue_is_small(products: DataFrame, max_rows: int = BROADCAST_MAX_ROWS)
     return fitting_catalogue(products).select("risk").limit(max_rows + 1).count() <= max_rows
 
 
+def step_tables_are_small(products: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                          buckets: int = RISK_BUCKETS) -> bool:
+    """Size check for the step tables: products, and (flag pair x bucket) rows, under ``max_rows``.
+
+    The step tables hold one row per bucket of every flag combination, so
+    the number of distinct flag pairs bounds their size as much as the
+    number of products does.
+    """
+    max_keys = max(1, max_rows // buckets)
+    pairs = (fitting_catalogue(products).select("income", "accumulation").distinct()
+             .limit(max_keys + 1).count())
+    return pairs <= max_keys and catalogue_is_small(products, max_rows)
+
+
 def _with_family_counts(requests: DataFrame, products: DataFrame, score: str, small: bool,
                         buckets: int = RISK_BUCKETS) -> DataFrame:
     """Add, per family f, ``_n_f`` (fitting products) and ``_d_f`` (distinct fitting risks)."""
@@ -119,7 +133,7 @@ def with_product_counts(requests: DataFrame, products: DataFrame, score: str = "
                         small: bool | None = None, output: str = "n_products") -> DataFrame:
     """Add the number of fitting products to every request row (0 included)."""
     if small is None:
-        small = catalogue_is_small(products)
+        small = step_tables_are_small(products)
     counted = _with_family_counts(requests, products, score, small)
     total = sum(F.col(f"_n_{name}") * F.lit(sign) for name, (_, _, sign) in FAMILIES.items())
     return counted.withColumn(output, total.cast("long")).drop(
@@ -140,7 +154,7 @@ def product_eligibility(requests: DataFrame, products: DataFrame, score: str = "
     every product sums the counts of ranks at or above its own.
     """
     if small is None:
-        small = catalogue_is_small(products)
+        small = step_tables_are_small(products)
     counted = _with_family_counts(requests, products, score, small)
     # One pass over the requests: every request adds one (family, key, rank) row per family.
     rows = F.array(*[
@@ -268,7 +282,7 @@ def top_fitting_products(requests: DataFrame, products: DataFrame, k: int = 3, s
     and cut to ``k``.
     """
     if small is None:
-        small = catalogue_is_small(products)
+        small = step_tables_are_small(products)
     s = F.col(score)
     out = requests.select("id", "income_investment", "accumulation_investment", s.alias("_s")) \
         .withColumn("_rb", risk_bucket(F.col("_s"), RISK_BUCKETS))
