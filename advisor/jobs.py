@@ -266,6 +266,11 @@ def top_products_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.top_fitting_products(_scored(spark, data_dir), t.read_products(spark, data_dir), 3)
 
 
+def asset_class_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per asset class and currency: products, total request fits and products that fit nobody."""
+    return matching.asset_class_reach(_scored(spark, data_dir), t.read_products(spark, data_dir))
+
+
 def catalogue_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.catalogue_validation(t.read_products(spark, data_dir))
 

@@ -311,6 +311,22 @@ def top_products(pairs: DataFrame, k: int = 3) -> DataFrame:
             .select("id", F.col("rank").cast("int").alias("rank"), "product_id", "product_risk"))
 
 
+def asset_class_reach(requests: DataFrame, products: DataFrame, score: str = "risk_propensity") -> DataFrame:
+    """Per (asset_class, currency): products, how many request fits they make in total, and dead products.
+
+    Built on ``product_eligibility``, so no request x product pairs are
+    listed: ``total_fits`` is the number of (request, product) pairs of the
+    group that fit, and ``mean_fits`` its average per product.
+    """
+    counts = product_eligibility(requests, products, score)
+    usable = F.col("risk").isNotNull() & ~F.isnan("risk")
+    return (products.join(counts, "product_id", "left")
+            .groupBy("asset_class", "currency")
+            .agg(F.count(F.lit(1)).alias("n_products"), F.count(F.when(usable, 1)).alias("n_usable"),
+                 F.sum("n_requests").cast("long").alias("total_fits"), F.avg("n_requests").alias("mean_fits"),
+                 F.count(F.when(F.col("n_requests") == 0, 1)).alias("n_never_matched")))
+
+
 def catalogue_validation(products: DataFrame) -> DataFrame:
     """Catalogue rows that cannot take part in matching as intended, with the first problem."""
     inc, acc, risk = F.col("income"), F.col("accumulation"), F.col("risk")
@@ -354,6 +370,16 @@ m AS (SELECT s.id, p.product_id, p.risk AS product_risk,
       FROM scored s JOIN products p ON {FITS_SQL})
 SELECT id, CAST(rank AS INTEGER) AS rank, product_id, product_risk FROM m WHERE rank <= 3"""
 
+ASSET_CLASS_REACH_SQL = f"""WITH {SCORED_SQL_CTE},
+e AS (SELECT p.product_id, count(s.id) AS n_requests FROM products p LEFT JOIN scored s ON {FITS_SQL}
+      GROUP BY p.product_id)
+SELECT p.asset_class, p.currency, count(*) AS n_products,
+       count(*) FILTER (WHERE p.risk IS NOT NULL AND NOT isnan(p.risk)) AS n_usable,
+       CAST(sum(e.n_requests) AS BIGINT) AS total_fits, avg(e.n_requests) AS mean_fits,
+       count(*) FILTER (WHERE e.n_requests = 0) AS n_never_matched
+FROM products p JOIN e ON p.product_id = e.product_id
+GROUP BY p.asset_class, p.currency"""
+
 CATALOGUE_VALIDATION_SQL = """
 SELECT product_id, reason FROM (
   SELECT product_id,
