@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from advisor.functions.network import stand_in_network
 from advisor.operators.requests import validate_needs
