@@ -28,14 +28,14 @@ from advisor.session import ship_package
 ADMITTED_SCHEMA = ("topic string, partition int, offset bigint, timestamp timestamp, "
                    "id bigint, client_id bigint, slot int")
 STATE_SCHEMA = "used int, seen array<string>"
-OUT_COLUMNS = ["topic", "partition", "offset", "timestamp", "id", "client_id", "slot"]
 
 
 def _record_keys(topic, partition, offset) -> list[str]:
     return [f"{t}\x1f{p}\x1f{o}" for t, p, o in zip(topic, partition, offset)]
 
 
-_FIELDS = ["topic", "partition", "offset", "timestamp", "id", "client_id"]
+_FIELDS = ["topic", "partition", "offset", "timestamp", "id", "client_id", "_ts_us"]
+OUT_FIELDS = _FIELDS[:-1]
 
 
 def _earliest(cols: dict, room: int) -> dict:
@@ -50,7 +50,7 @@ def _earliest(cols: dict, room: int) -> dict:
     else:
         topic = np.unique(topics.astype(str), return_inverse=True)[1]
     part, off = cols["partition"], cols["offset"]
-    order = np.lexsort((off, part, topic, cols["timestamp"]))
+    order = np.lexsort((off, part, topic, cols["_ts_us"]))
     t, p, o = topic[order], part[order], off[order]
     keep = np.ones(len(order), dtype=bool)
     keep[1:] = (t[1:] != t[:-1]) | (p[1:] != p[:-1]) | (o[1:] != o[:-1])
@@ -63,9 +63,10 @@ def quota_function(n: int = QUOTA):
 
     Rows carry ``_carried``, the slots a bucket used before its first
     message (counts carried over from a previous system, 0 otherwise); it
-    seeds the state only when the bucket has none yet.  The work is done on
-    NumPy arrays: a pandas call per row group would cost more than the
-    selection itself.
+    seeds the state only when the bucket has none yet.  Rows are ordered by
+    ``_ts_us`` (record time in epoch microseconds), which does not depend on
+    the session time zone.  The work is done on NumPy arrays: a pandas call
+    per row group would cost more than the selection itself.
     """
 
     def admit(key, chunks, state):
@@ -95,7 +96,7 @@ def quota_function(n: int = QUOTA):
                 state.update((used, sorted(seen)))
             return
         k = len(best["id"])
-        out = pd.DataFrame(best)
+        out = pd.DataFrame({c: best[c] for c in OUT_FIELDS})
         out["slot"] = np.arange(used + 1, used + 1 + k, dtype="int32")
         state.update((used + k, sorted(seen) + _record_keys(best["topic"], best["partition"], best["offset"])))
         yield out
@@ -117,8 +118,8 @@ def admit_stream(valid_messages: DataFrame, n: int = QUOTA, carried: DataFrame |
     it never passes through the driver.
     """
     ship_package(valid_messages.sparkSession)
-    cols = [*RECORD_KEY, "timestamp", "id", "client_id"]
-    msgs = valid_messages.select(*cols)
+    cols = [*RECORD_KEY, "timestamp", "id", "client_id", "_ts_us"]
+    msgs = valid_messages.withColumn("_ts_us", F.unix_micros("timestamp")).select(*cols)
     if carried is None:
         msgs = msgs.withColumn("_carried", F.lit(0))
     else:
