@@ -7,12 +7,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "advisor",
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, rocksdb_state: bool = False) -> SparkSession:
     """A session tuned for this package: AQE on, UTC, no web UI.
 
-    On a cluster the caller normally passes its own session; this helper is
-    for local runs and tests.
+    ``rocksdb_state`` keeps streaming state (the per-client quota, record
+    keys) in RocksDB on local disk with checkpointed changes, instead of
+    executor memory; use it when there are millions of clients.  On a
+    cluster the caller normally passes its own session; this helper is for
+    local runs and tests.
     """
     builder = (
         SparkSession.builder.master(master).appName(app)
@@ -25,6 +31,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()

@@ -132,3 +132,18 @@ def test_stream_quota_seeded_from_ledger_equals_batch_resume(spark, odd_dir):
                   .option("path", f"{run}/out"))
     got = spark.read.schema(admitted.schema).parquet(f"{run}/out")
     assert_same_rows(spark_rows(got), spark_rows(client_quota_resume(recs, ledger)))
+
+
+def test_stream_quota_with_rocksdb_state(spark, odd_dir):
+    from advisor.session import ROCKSDB_STATE_STORE
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, ROCKSDB_STATE_STORE)
+    try:
+        run = tempfile.mkdtemp(prefix="quota-rocksdb-")
+        recs = read_notifications(spark, odd_dir)
+        split_files(recs, f"{run}/src", 3, MESSAGE_ORDER)
+        got = stream_quota(spark, f"{run}/src", run)
+        assert_same_rows(spark_rows(got), spark_rows(client_quota(recs)))
+    finally:
+        spark.conf.set(key, before)
