@@ -26,7 +26,8 @@ from advisor.operators.messages import MESSAGES_SQL_CTE, distinct_valid_messages
 ADMITTED_COLUMNS = [*RECORD_KEY, "timestamp", "id", "client_id", "slot"]
 
 
-def _first_per_client(messages: DataFrame, n: int) -> DataFrame:
+def first_per_client(messages: DataFrame, n: int = QUOTA) -> DataFrame:
+    """The first ``n`` messages of every client bucket (copies of a record share a slot)."""
     w = Window.partitionBy("client_id").orderBy(*MESSAGE_ORDER)
     return (messages.withColumn("slot", F.dense_rank().over(w))
             .filter(F.col("slot") <= n)
@@ -36,7 +37,7 @@ def _first_per_client(messages: DataFrame, n: int) -> DataFrame:
 
 def client_quota(records: DataFrame, n: int = QUOTA) -> DataFrame:
     """Admitted messages: the first ``n`` valid messages of every client bucket, with their 1-based slot."""
-    return _first_per_client(valid_messages(records), n).select(*ADMITTED_COLUMNS)
+    return first_per_client(valid_messages(records), n).select(*ADMITTED_COLUMNS)
 
 
 def quota_ledger_current(ledger: DataFrame, n: int = QUOTA) -> DataFrame:
@@ -55,7 +56,7 @@ def client_quota_resume(records: DataFrame, ledger: DataFrame, n: int = QUOTA) -
     The top ``n`` per client are taken first (a constant limit, so the
     shuffle stays bounded), then joined to the per-client carried counts.
     """
-    first = _first_per_client(valid_messages(records), n)
+    first = first_per_client(valid_messages(records), n)
     carried = quota_ledger_current(ledger, n).select(F.col("client_id").alias("_cid"),
                                                       F.col("used").alias("_carried"))
     joined = first.join(carried, first["client_id"].eqNullSafe(carried["_cid"]), "left")
@@ -77,7 +78,7 @@ def quota_usage(records: DataFrame, n: int = QUOTA) -> DataFrame:
 def quota_exhausted_at(records: DataFrame, n: int = QUOTA) -> DataFrame:
     """Buckets that used up the quota: time of the n-th admitted message and messages dropped after it."""
     msgs = distinct_valid_messages(records)
-    nth = (_first_per_client(msgs, n).filter(F.col("slot") == n)
+    nth = (first_per_client(msgs, n).filter(F.col("slot") == n)
            .select(F.col("client_id").alias("_cid"), F.col("timestamp").alias("exhausted_at")))
     counts = msgs.groupBy("client_id").agg(F.count(F.lit(1)).alias("n_valid"))
     return (counts.join(nth, counts["client_id"].eqNullSafe(nth["_cid"]), "inner")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from advisor.config import QUOTA
 from advisor.operators.matching import with_product_counts
 from advisor.operators.messages import MESSAGES_SQL_CTE, distinct_records, notification_rejects, with_payload
-from advisor.operators.quota import client_quota
+from advisor.operators.quota import first_per_client
 from advisor.operators.requests import VALIDATE_NEEDS_SQL, known_ids, validate_needs
 from advisor.plans.advice import ADVICE_ROWS_SQL_CTE, score_rows
 
@@ -31,10 +31,12 @@ def request_funnel(records: DataFrame, needs: DataFrame, products: DataFrame, n:
     final aggregate turns them into the single funnel row.
     """
     raw = records.agg(F.count(F.lit(1)).alias("v")).select(F.explode(F.array(_metric("n_rows", F.col("v")))).alias("m"))
-    parsed = distinct_records(with_payload(records.select("topic", "partition", "offset", "value")), ["id"])
+    # One decode and one de-duplicating shuffle feed both the message counts and the quota.
+    decoded = with_payload(records.select("topic", "partition", "offset", "timestamp", "value"))
+    parsed = distinct_records(decoded, ["timestamp", "id", "client_id"])
     msg = parsed.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("id").isNull(), 1)).alias("r")).select(
         F.explode(F.array(_metric("n_messages", F.col("n")), _metric("n_rejected", F.col("r")))).alias("m"))
-    admitted = client_quota(records, n)
+    admitted = first_per_client(parsed.filter(F.col("id").isNotNull()), n)
     rows = needs.select("id", "age", "gender", "family_members", "financial_education", "risk_propensity",
                         "income", "wealth", "income_investment", "accumulation_investment",
                         "financial_status", "client_id")
