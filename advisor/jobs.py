@@ -271,6 +271,11 @@ def asset_class_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.asset_class_reach(_scored(spark, data_dir), t.read_products(spark, data_dir))
 
 
+def served_by_asset_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per asset class and currency: valid requests with at least one fitting product of the group."""
+    return matching.served_by_asset_class(_scored(spark, data_dir), t.read_products(spark, data_dir))
+
+
 def catalogue_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.catalogue_validation(t.read_products(spark, data_dir))
 

@@ -327,6 +327,53 @@ def asset_class_reach(requests: DataFrame, products: DataFrame, score: str = "ri
                  F.count(F.when(F.col("n_requests") == 0, 1)).alias("n_never_matched")))
 
 
+def served_by_asset_class(requests: DataFrame, products: DataFrame, score: str = "risk_propensity",
+                          group: tuple[str, str] = ("asset_class", "currency")) -> DataFrame:
+    """Per (asset_class, currency): how many requests have at least one fitting product of that group.
+
+    A request with flags (i, a) and score s is served by a group exactly when
+    s >= t, where t is the smaller of the group's lowest usable risk among
+    products with income flag i and among products with accumulation flag a.
+    The thresholds form a small table per flag pair; each request finds how
+    many of its pair's thresholds it reaches (one broadcast lookup), requests
+    are counted per (pair, reached), and suffix sums over those counts give
+    every group's total.  No request x product or request x group rows are
+    built.
+    """
+    g1, g2 = group
+    cat = fitting_catalogue(products)
+    req = requests.select(F.col("income_investment").alias("_ii"), F.col("accumulation_investment").alias("_ai"),
+                          F.col(score).alias("_s")).filter(_usable_score(F.col("_s")))
+    pairs = req.select("_ii", "_ai").distinct()
+    low_inc = (cat.filter(F.col("income").isNotNull()).groupBy(g1, g2, "income").agg(F.min("risk").alias("_m")))
+    low_acc = (cat.filter(F.col("accumulation").isNotNull()).groupBy(g1, g2, "accumulation")
+               .agg(F.min("risk").alias("_m")))
+    thresholds = (pairs.join(low_inc, F.col("_ii") == F.col("income")).select("_ii", "_ai", g1, g2, "_m")
+                  .unionByName(pairs.join(low_acc, F.col("_ai") == F.col("accumulation"))
+                               .select("_ii", "_ai", g1, g2, "_m"))
+                  .groupBy("_ii", "_ai", g1, g2).agg(F.min("_m").alias("_t")))
+    ladders = thresholds.groupBy("_ii", "_ai").agg(F.array_sort(F.collect_set("_t")).alias("_ladder"))
+    reached = (req.join(F.broadcast(ladders) if catalogue_is_small(products) else ladders, ["_ii", "_ai"], "inner")
+               .select("_ii", "_ai", F.size(F.filter("_ladder", lambda x: x <= F.col("_s"))).alias("_rank"))
+               .groupBy("_ii", "_ai", "_rank").agg(F.count(F.lit(1)).alias("_cnt")))
+    dense = ladders.select("_ii", "_ai", F.explode(F.sequence(F.lit(1), F.size("_ladder"))).alias("_rank"))
+    suffix = Window.partitionBy("_ii", "_ai").orderBy(F.col("_rank").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    at_least = (dense.join(reached, ["_ii", "_ai", "_rank"], "left")
+                .withColumn("_served", F.coalesce(F.sum("_cnt").over(suffix), F.lit(0))))
+    t_rank = (thresholds.join(ladders, ["_ii", "_ai"])
+              .select("_ii", "_ai", g1, g2, (F.array_position("_ladder", F.col("_t"))).alias("_rank")))
+    served = (t_rank.join(at_least.select("_ii", "_ai", "_rank", "_served"), ["_ii", "_ai", "_rank"], "inner")
+              .groupBy(g1, g2).agg(F.sum("_served").cast("long").alias("n_served")))
+    groups = products.select(g1, g2).distinct()
+    served = served.select(F.col(g1).alias("_g1"), F.col(g2).alias("_g2"), "n_served")
+    total = req.count()
+    same_group = F.col(g1).eqNullSafe(F.col("_g1")) & F.col(g2).eqNullSafe(F.col("_g2"))
+    return (groups.join(served, same_group, "left")
+            .select(g1, g2, F.coalesce(F.col("n_served"), F.lit(0)).cast("long").alias("n_requests_served"),
+                    (F.coalesce(F.col("n_served"), F.lit(0)) / F.lit(float(total)) if total else F.lit(None))
+                    .cast("double").alias("share_served")))
+
+
 def catalogue_validation(products: DataFrame) -> DataFrame:
     """Catalogue rows that cannot take part in matching as intended, with the first problem."""
     inc, acc, risk = F.col("income"), F.col("accumulation"), F.col("risk")
@@ -380,6 +427,17 @@ SELECT p.asset_class, p.currency, count(*) AS n_products,
 FROM products p JOIN e ON p.product_id = e.product_id
 GROUP BY p.asset_class, p.currency"""
 
+SERVED_BY_ASSET_CLASS_SQL = f"""WITH {SCORED_SQL_CTE},
+g AS (SELECT DISTINCT asset_class, currency FROM products),
+s AS (SELECT g.asset_class, g.currency, count(*) AS n FROM g JOIN scored s ON EXISTS (
+        SELECT 1 FROM products p WHERE p.asset_class IS NOT DISTINCT FROM g.asset_class
+          AND p.currency IS NOT DISTINCT FROM g.currency AND {FITS_SQL})
+      GROUP BY g.asset_class, g.currency)
+SELECT g.asset_class, g.currency, coalesce(s.n, 0) AS n_requests_served,
+       coalesce(s.n, 0) / (SELECT count(*) FROM scored) AS share_served
+FROM g LEFT JOIN s ON g.asset_class IS NOT DISTINCT FROM s.asset_class
+                  AND g.currency IS NOT DISTINCT FROM s.currency"""
+
 CATALOGUE_VALIDATION_SQL = """
 SELECT product_id, reason FROM (
   SELECT product_id,

@@ -54,6 +54,7 @@ CASES = {
     "top_products_per_request": (jobs.top_products_per_request, matching.TOP_PRODUCTS_PER_REQUEST_SQL),
     "catalogue_validation": (jobs.catalogue_validation, matching.CATALOGUE_VALIDATION_SQL),
     "asset_class_reach": (jobs.asset_class_reach, matching.ASSET_CLASS_REACH_SQL),
+    "served_by_asset_class": (jobs.served_by_asset_class, matching.SERVED_BY_ASSET_CLASS_SQL),
     "latest_predictions": (jobs.latest_predictions, predictions.LATEST_PREDICTIONS_SQL),
     "attach_predictions": (jobs.attach_predictions, predictions.ATTACH_PREDICTIONS_SQL),
     "orphan_predictions": (jobs.orphan_predictions, predictions.ORPHAN_PREDICTIONS_SQL),
