@@ -114,3 +114,16 @@ def test_top_products_equal_ranked_pairs(spark, prods, reqs):
     for small in (True, False):
         got = sorted((r.id, r.rank, r.product_id) for r in top_fitting_products(req, prod, 3, small=small).collect())
         assert got == want
+
+
+def test_served_by_asset_class_hand_cases(spark):
+    from advisor.operators.matching import served_by_asset_class
+    prod = spark.createDataFrame(
+        [(1, "bond", "EUR", 1, 0, 0.25), (2, "bond", "EUR", 0, 1, 0.5), (3, "fund", "USD", 1, 1, 0.75),
+         (4, None, "EUR", 0, 0, 0.125), (5, "fund", "USD", None, 1, 0.25), (6, "cash", "GBP", 1, 1, None)],
+        "product_id bigint, asset_class string, currency string, income int, accumulation int, risk double")
+    req = requests_df(spark, [(1, 1, 0, 0.5), (2, 0, 1, 0.5), (3, 1, 1, 0.1), (4, 0, 0, 0.2)])
+    got = {(r.asset_class, r.currency): r.n_requests_served for r in served_by_asset_class(req, prod).collect()}
+    # bond/EUR serves requests 1 and 2; fund/USD only request 2 (product 5 on its accumulation flag);
+    # the group without an asset class serves 1, 2 and 4 (0 = 0 matches); a NULL risk serves nobody.
+    assert got == {("bond", "EUR"): 2, ("fund", "USD"): 1, (None, "EUR"): 3, ("cash", "GBP"): 0}
