@@ -27,8 +27,10 @@ or below its score.  The step table is broadcast when a row count check
 shows it is small; otherwise it is an ordinary shuffle join, which AQE
 splits when one bucket is hot.
 
-Pairs are produced with a broadcast nested-loop join for a catalogue below
-the size limit, and otherwise with two equi-joins on (flag, risk bucket).
+Pairs are produced by one equi-join on a packed (flag family, flag, risk
+bucket) key, each product copied into its own and every higher bucket.  The
+best products per request and the per-group reports reuse step tables and
+never list pairs.
 """
 
 from __future__ import annotations
