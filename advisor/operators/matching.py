@@ -30,8 +30,7 @@ splits when one bucket is hot.
 Pairs are produced by one equi-join on a packed (flag family, flag, risk
 bucket) key, each product copied into its own and every higher bucket.  The
 best products per request and the per-group reports work from per-key sorted
-risks and counts and
-never list pairs.
+risks and counts and never list pairs.
 """
 
 from __future__ import annotations
