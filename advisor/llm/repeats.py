@@ -136,10 +136,10 @@ def repeated_starts(group: np.ndarray, text: np.ndarray, begin: np.ndarray, left
     return near, far
 
 
-FOUND = "doc_id long, text_hash long, anchor int, first int, last int, hash long"
-PACKED = "bucket int, hashes binary, ids binary, text_hashes binary, anchors binary, firsts binary, lasts binary"
-AROUND = "bucket int, hashes binary, ids binary, text_hashes binary, anchors binary, lefts binary, rights binary, texts binary"
-SPANS = "doc_id long, text_hash long, start int, end int"
+FOUND = "row_hash long, anchor int, first int, last int, hash long"
+PACKED = "bucket int, hashes binary, row_hashes binary, anchors binary, firsts binary, lasts binary"
+AROUND = "bucket int, hashes binary, row_hashes binary, anchors binary, lefts binary, rights binary, texts binary"
+SPANS = "row_hash long, start int, end int"
 
 
 def _buckets(key: np.ndarray, n: int):
@@ -160,10 +160,11 @@ def _names(schema: str) -> list[str]:
     return [c.split()[0] for c in schema.split(", ")]
 
 
-def repeated_spans(docs: DataFrame, length: int, buckets: int | None = None) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int, skipped: DataFrame, buckets: int | None = None) -> DataFrame:
     """Spans of bytes covered by repeated strings, one row for each anchor that finds any.
 
-    ``docs`` has doc_id, text and text_hash.
+    ``docs`` has text and row_hash, which tells its rows apart.  Rows named in
+    ``skipped`` (copies of others) are left out.
     """
     buckets = buckets or max(32, docs.count() // 512)
 
@@ -172,16 +173,16 @@ def repeated_spans(docs: DataFrame, length: int, buckets: int | None = None) ->
             for rows in _portions(b):
                 texts = [(t or "").encode("utf-8", "replace") for t in rows["text"]]
                 text, at, first, last, hashes = anchors(texts, length)
-                ids, keys = rows["doc_id"].to_numpy()[text], rows["text_hash"].to_numpy()[text]
-                yield pd.DataFrame([(i, hashes[x].tobytes(), ids[x].astype("<i8").tobytes(), keys[x].tobytes(), at[x].astype("<i4").tobytes(),
+                keys = rows["row_hash"].to_numpy()[text]
+                yield pd.DataFrame([(i, hashes[x].astype("<u4").tobytes(), keys[x].tobytes(), at[x].astype("<i4").tobytes(),
                                      (at - first)[x].astype("<u1").tobytes(), (at - last)[x].astype("<u1").tobytes())
                                     for i, x in _buckets(hashes, buckets)], columns=_names(PACKED))
 
     def several(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes = _column(rows, "hashes", "<i8")
+        hashes = _column(rows, "hashes", "<u4").astype(np.int64) | int(rows["bucket"].iloc[0]) << 32
         _, at, n = np.unique(hashes, return_inverse=True, return_counts=True)
         keep, anchor = n[at] > 1, _column(rows, "anchors", "<i4")
-        return pd.DataFrame({"doc_id": _column(rows, "ids", "<i8"), "text_hash": _column(rows, "text_hashes", "<i8"), "anchor": anchor,
+        return pd.DataFrame({"row_hash": _column(rows, "row_hashes", "<i8"), "anchor": anchor,
                              "first": anchor - _column(rows, "firsts", "<u1"), "last": anchor - _column(rows, "lasts", "<u1"),
                              "hash": hashes})[keep]
 
@@ -189,14 +190,14 @@ def repeated_spans(docs: DataFrame, length: int, buckets: int | None = None) ->
         for b in batches:
             for rows in _portions(b):
                 parts = []
-                for doc_id, key, text, found in zip(rows["doc_id"], rows["text_hash"], rows["text"], rows["anchors"]):
+                for key, text, found in zip(rows["row_hash"], rows["text"], rows["anchors"]):
                     data = text.encode("utf-8", "replace")
-                    parts += [(a["hash"], doc_id, key, a["anchor"], a["anchor"] - a["first"], a["last"] + length - a["anchor"],
+                    parts += [(a["hash"], key, a["anchor"], a["anchor"] - a["first"], a["last"] + length - a["anchor"],
                                data[a["first"]:a["last"] + length]) for a in found]
-                hashes, ids, keys, at, left, right, texts = zip(*parts)
-                hashes, ids, keys = (np.array(x, np.int64) for x in (hashes, ids, keys))
+                hashes, keys, at, left, right, texts = zip(*parts)
+                hashes, keys = np.array(hashes, np.int64), np.array(keys, np.int64)
                 at, left, right = np.array(at, "<i4"), np.array(left, "<u1"), np.array(right, "<i4")
-                yield pd.DataFrame([(i, hashes[x].tobytes(), ids[x].tobytes(), keys[x].tobytes(), at[x].tobytes(), left[x].tobytes(),
+                yield pd.DataFrame([(i, hashes[x].tobytes(), keys[x].tobytes(), at[x].tobytes(), left[x].tobytes(),
                                      right[x].tobytes(), b"".join([texts[j] for j in x])) for i, x in _buckets(hashes, buckets)],
                                    columns=_names(AROUND))
 
@@ -205,14 +206,12 @@ def repeated_spans(docs: DataFrame, length: int, buckets: int | None = None) ->
         begin = np.cumsum(left + right) - right
         near, far = repeated_starts(_column(rows, "hashes", "<i8"), _column(rows, "texts", "<u1"), begin, left, right, length)
         hit, at = far >= near, _column(rows, "anchors", "<i4")
-        return pd.DataFrame({"doc_id": _column(rows, "ids", "<i8"), "text_hash": _column(rows, "text_hashes", "<i8"),
-                             "start": at - far, "end": at - near + length})[hit]
+        return pd.DataFrame({"row_hash": _column(rows, "row_hashes", "<i8"), "start": at - far, "end": at - near + length})[hit]
 
     found = docs.mapInPandas(find, PACKED).groupBy("bucket").applyInPandas(several, FOUND)
-    by_doc = (found.groupBy(F.col("doc_id").alias("d"), F.col("text_hash").alias("h"))
+    by_row = (found.join(skipped, "row_hash", "left_anti").groupBy(F.col("row_hash").alias("h"))
               .agg(F.collect_set(F.struct("anchor", "first", "last", "hash")).alias("anchors")))
-    around = (docs.join(by_doc, (F.col("doc_id") == F.col("d")) & (F.col("text_hash") == F.col("h")))
-              .select("doc_id", "text_hash", "text", "anchors").mapInPandas(cut, AROUND))
+    around = (docs.join(by_row, F.col("row_hash") == F.col("h")).select("row_hash", "text", "anchors").mapInPandas(cut, AROUND))
     return around.groupBy("bucket").applyInPandas(induce, SPANS)
 
 
@@ -249,10 +248,16 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     ship_package(docs.sparkSession)
     no_id = -(1 << 63)
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(no_id)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    keyed = keyed.withColumn("text_hash", F.xxhash64("text"))
-    spans = stage(repeated_spans(keyed, length), "repeated-spans")
-    by_doc = (spans.groupBy(F.col("doc_id").alias("d"), F.col("text_hash").alias("h"))
-              .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    keyed = keyed.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    # Copies of a whole text go as a whole, and only the first of them is searched for passages that others share.
+    texts = keyed.select("row_hash", F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("n_bytes"))
+    copies = (texts.groupBy("text_hash", "n_bytes").agg(F.count(F.lit(1)).alias("n"), F.min("row_hash").alias("first_copy"))
+              .filter((F.col("n") > 1) & (F.col("n_bytes") >= length)))
+    whole = stage(texts.join(copies, ["text_hash", "n_bytes"]).select("row_hash", "first_copy", "n_bytes"), "copied-texts")
+    skipped = whole.filter(F.col("row_hash") != F.col("first_copy")).select("row_hash")
+    spans = stage(repeated_spans(keyed.select("row_hash", "text"), length, skipped).unionByName(
+        whole.select("row_hash", F.lit(0).alias("start"), F.col("n_bytes").alias("end"))), "repeated-spans")
+    by_row = spans.groupBy(F.col("row_hash").alias("h")).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def cut(batches):
         for b in batches:
@@ -265,7 +270,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 rows.append((doc_id, len(data), len(data) - len(kept), [{"start": a, "end": b} for a, b in gone], kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "removed", "kept"])
 
-    return (keyed.join(by_doc, (F.col("doc_id") == F.col("d")) & (F.col("text_hash") == F.col("h")), "left")
+    return (keyed.join(by_row, F.col("row_hash") == F.col("h"), "left")
             .select("doc_id", "text", "spans")
             .mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, removed array<struct<start:int,end:int>>, kept binary")
             .withColumn("doc_id", F.when(F.col("doc_id") != no_id, F.col("doc_id"))))
