@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from advisor.config import PAYLOAD_SCHEMA
 
@@ -21,14 +22,28 @@ def value_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _sole_object(value: Column, use) -> Column:
+    """``use`` of the fields of a value that is exactly one JSON object; NULL for any other value.
+
+    The parser stops at the end of the first object.  The value is therefore
+    read as the first element of an array with a known last one: text after
+    the object breaks the array or adds elements to it.
+    """
+    framed = F.concat(F.lit("["), value.cast("string"), F.lit(',{"_end":1}]'))
+    fields = StructType([*PAYLOAD_SCHEMA.fields, StructField("_end", IntegerType())])
+    parsed = F.from_json(framed, ArrayType(fields), {"allowSingleQuotes": "false"})
+    sole = lambda x: (F.size(x) == 2) & F.get(x, F.lit(0)).isNotNull() & (F.get(x, F.lit(1))["_end"] == 1)
+    return F.get(F.transform(F.array(parsed), lambda x: F.when(sole(x), use(F.get(x, F.lit(0))))), F.lit(0))
+
+
 def decode_payload(value: Column) -> Column:
     """Struct<id bigint, client_id bigint> parsed from a binary or string value."""
-    return F.from_json(value.cast("string"), PAYLOAD_SCHEMA)
+    return _sole_object(value, lambda x: F.struct(*[x[f.name].alias(f.name) for f in PAYLOAD_SCHEMA.fields]))
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text holds exactly one JSON object (white space around it allowed)."""
-    return F.json_object_keys(text).isNotNull()
+    return F.coalesce(_sole_object(text, lambda x: F.lit(True)), F.lit(False))
 
 
 def reject_reason(value: Column, request_id: Column) -> Column:
@@ -36,7 +51,7 @@ def reject_reason(value: Column, request_id: Column) -> Column:
     text = value.cast("string")
     return (F.when(request_id.isNotNull(), F.lit(None).cast("string"))
             .when(value.isNull(), F.lit("no_value"))
-            .when(~F.coalesce(is_json_object(text), F.lit(False)), F.lit("not_json"))
+            .when(~is_json_object(text), F.lit("not_json"))
             .otherwise(F.lit("no_id")))
 
 

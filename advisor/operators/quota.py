@@ -106,7 +106,7 @@ def heavy_clients_top(records: DataFrame, k: int = 10) -> DataFrame:
 
 
 def approx_distinct_clients_daily(records: DataFrame) -> DataFrame:
-    """Distinct clients with valid messages per UTC day.
+    """Distinct clients with valid messages per UTC day; 0 on a day whose messages all lack a client.
 
     The count must be exact below 100 clients, which a HyperLogLog sketch
     cannot promise (two clients can share a register), so the count is
@@ -114,9 +114,8 @@ def approx_distinct_clients_daily(records: DataFrame) -> DataFrame:
     aggregation and then counted per day.  The shuffle carries only the
     distinct pairs, bounded by the daily active clients.
     """
-    msgs = valid_messages(records).filter(F.col("client_id").isNotNull())
-    pairs = msgs.select(utc_day(F.col("timestamp")).alias("day"), "client_id").distinct()
-    return pairs.groupBy("day").agg(F.count(F.lit(1)).alias("est_clients"))
+    pairs = valid_messages(records).select(utc_day(F.col("timestamp")).alias("day"), "client_id").distinct()
+    return pairs.groupBy("day").agg(F.count("client_id").alias("est_clients"))
 
 
 def approx_heavy_clients(records: DataFrame, support: float = 0.01) -> DataFrame:
@@ -177,4 +176,4 @@ FROM c ORDER BY n_valid DESC, client_id LIMIT 10"""
 APPROX_DISTINCT_CLIENTS_DAILY_SQL = f"""WITH {MESSAGES_SQL_CTE}
 SELECT CAST(make_timestamp((epoch_us("timestamp") // 86400000000) * 86400000000) AS DATE) AS day,
        count(DISTINCT client_id) AS est_clients
-FROM msgs WHERE id IS NOT NULL AND client_id IS NOT NULL GROUP BY 1"""
+FROM msgs WHERE id IS NOT NULL GROUP BY 1"""

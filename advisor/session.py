@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,15 +45,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder this session may write intermediate tables to.
 
     Uses the cluster's ``spark.checkpoint.dir`` (or the directory set with
-    ``SparkContext.setCheckpointDir``); without one it falls back to the
-    session's streaming checkpoint root and then to the warehouse directory,
-    both of which a cluster points at shared storage.
+    ``SparkContext.setCheckpointDir``), or else the session's streaming
+    checkpoint root.  Without either, a session on a single machine uses its
+    warehouse folder; on a cluster that could be a local disk of each node,
+    so there it is an error.
     """
     set_dir = spark.sparkContext.getCheckpointDir()
     if set_dir:
         return set_dir
+    one_machine = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
     for key in ("spark.checkpoint.dir", "spark.sql.streaming.checkpointLocation",
-                "spark.sql.warehouse.dir"):
+                *(["spark.sql.warehouse.dir"] if one_machine else [])):
         value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/") + ("/advisor-work" if key == "spark.sql.warehouse.dir" else "")

@@ -9,6 +9,8 @@ the append-only one, so a write-back can never look like an insert.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +47,23 @@ def start_capture(spark: SparkSession, needs_stream: DataFrame, out_dir: str, ch
     """Stream insert events (or, with ``topic``, topic records) to ``out_dir`` per micro-batch.
 
     After each micro-batch the new high-water id is stored in ``state_dir``.
+    The id that a micro-batch starts from is stored before its events are
+    written, so a micro-batch that is replayed after a failure announces the
+    same rows again instead of none.
     """
-    start = read_high_water(spark, state_dir)
+    current = read_high_water(spark, state_dir)
+    stream = hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:16]
+
+    def start_of(batch_id: int) -> int | None:
+        path = f"{state_dir}/_starts/{stream}/{batch_id}"
+        try:
+            return spark.read.schema("start long").parquet(path).first()[0]
+        except (AnalysisException, TypeError):  # not written, or not completely
+            spark.createDataFrame([(current,)], "start long").coalesce(1).write.mode("overwrite").parquet(path)
+            return current
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        events = insert_events(batch, start).persist()
+        events = insert_events(batch, start_of(batch_id)).persist()
         try:
             out = events.select("id", "client_id", "value") if topic is None else topic_records(events, topic)
             out.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")

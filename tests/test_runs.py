@@ -6,9 +6,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from advisor.plans.runs import run_advice_backfill, run_rescore_all_needs
+from advisor.plans.runs import run_advice_backfill, run_append_requests, run_rescore_all_needs
 from advisor.sources.snapshots import committed_versions, read_current
-from advisor.sources.tables import read_needs, read_notifications, read_products
+from advisor.sources.tables import read_needs, read_new_requests, read_notifications, read_products
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -18,7 +18,7 @@ def test_advice_backfill_writes_rejects_advice_and_snapshot(spark, odd_dir):
     advice = run_advice_backfill(recs, needs, prods, out)
     assert spark.read.parquet(f"{out}/message_rejects").filter("reason IS NULL").count() == 0
     assert spark.read.parquet(f"{out}/message_rejects").count() > 0
-    assert spark.read.parquet(f"{out}/request_rejects").count() >= 0
+    assert "reason" in spark.read.parquet(f"{out}/request_rejects").columns
     snapshot = read_current(spark, f"{out}/needs")
     assert snapshot.count() == needs.count()
     scored = snapshot.join(advice.select("id", F.col("risk_propensity").alias("fresh")), "id")
@@ -40,3 +40,14 @@ def test_rescore_twice_gives_the_same_snapshot(spark, small_dir):
     second = run_rescore_all_needs(first, table)
     assert committed_versions(spark, table) == [1, 2]
     assert_same_rows(spark_rows(second), spark_rows(first))
+
+
+def test_forms_are_appended_once(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="append-")
+    forms, needs = read_new_requests(spark, small_dir), read_needs(spark, small_dir)
+    first = spark_rows(run_append_requests(forms, needs, f"{folder}/needs", f"{folder}/quarantine"))
+    assert first
+    again = spark_rows(run_append_requests(forms, needs, f"{folder}/needs", f"{folder}/quarantine"))
+    assert_same_rows(again, first)
+    stored = spark.read.parquet(f"{folder}/needs")
+    assert stored.count() == len(first) == stored.select("id").distinct().count()

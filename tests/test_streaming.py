@@ -147,3 +147,17 @@ def test_stream_quota_with_rocksdb_state(spark, odd_dir):
         assert_same_rows(spark_rows(got), spark_rows(client_quota(recs)))
     finally:
         spark.conf.set(key, before)
+
+
+def test_a_replayed_capture_batch_announces_the_same_rows(spark, small_dir):
+    run = tempfile.mkdtemp(prefix="capture-replay-")
+    read_needs(spark, small_dir).coalesce(1).write.parquet(f"{run}/needs")
+
+    def once():
+        start_capture(spark, append_only_stream(spark, f"{run}/needs"), f"{run}/events", f"{run}/ck",
+                      f"{run}/hw", available_now=True)
+        return spark.read.parquet(f"{run}/events").count()
+
+    first = once()
+    os.rename(f"{run}/ck/commits", f"{run}/commits-lost")  # as if the run had failed before Spark noted its success
+    assert once() == first > 0
