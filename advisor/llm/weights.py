@@ -69,7 +69,7 @@ def balanced_rates(sized: DataFrame, targets: DataFrame, tolerance: float = 1e-9
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, share: float = 1.5, most: float = 2.0,
-                group_rows: int = 20_000) -> DataFrame:
+                group_rows: int = 2000) -> DataFrame:
     """Copies of each document, so that each source holds its target number of words.
 
     Sources in code point order (null last) have ``weights``, repeating, and
