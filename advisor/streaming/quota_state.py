@@ -13,12 +13,19 @@ smallest ``n - used`` rows by (timestamp, topic, partition, offset) are kept
 while the chunks stream by, so a client with a huge backlog never needs more
 than ``n`` rows of memory.  Once full, a bucket's later rows are skipped
 without being buffered.
+
+Before the shuffle, every Arrow batch is cut to the first ``n`` records of
+each client, so a client with much of the traffic sends a handful of rows per
+batch to the task that holds its state.  That loses nothing: at most ``used``
+of them are copies of admitted records, which leaves the ``n - used`` earliest
+new ones.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +65,22 @@ def _earliest(cols: dict, room: int) -> dict:
     return {c: v[idx] for c, v in cols.items()}
 
 
+def first_of_each_client(n: int = QUOTA):
+    """The ``mapInArrow`` function that keeps the first ``n`` distinct records of each client in every batch."""
+
+    def trim(batches):
+        for batch in batches:
+            rows = pd.DataFrame({c: batch.column(c).to_numpy(zero_copy_only=False) for c in ["_ts_us", *RECORD_KEY]})
+            # Codes instead of ids: a column of longs with nulls would turn into floats.
+            codes = batch.column("client_id").dictionary_encode().indices.fill_null(-1)
+            rows["client"] = codes.to_numpy(zero_copy_only=False)
+            first = (rows.sort_values(["_ts_us", *RECORD_KEY]).drop_duplicates(["client", *RECORD_KEY])
+                     .groupby("client", sort=False).head(n))
+            yield batch.take(pa.array(first.index.to_numpy()))
+
+    return trim
+
+
 def quota_function(n: int = QUOTA):
     """The state function for ``applyInPandasWithState``.
 
@@ -126,5 +149,5 @@ def admit_stream(valid_messages: DataFrame, n: int = QUOTA, carried: DataFrame |
         seed = carried.select(F.col("client_id").alias("_cid"), F.col("used").alias("_used"))
         msgs = (msgs.join(seed, msgs["client_id"].eqNullSafe(seed["_cid"]), "left")
                 .select(*cols, F.coalesce(F.col("_used"), F.lit(0)).alias("_carried")))
-    return (msgs.groupBy("client_id")
+    return (msgs.mapInArrow(first_of_each_client(n), msgs.schema).groupBy("client_id")
             .applyInPandasWithState(quota_function(n), ADMITTED_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"))

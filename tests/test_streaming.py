@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from advisor.sources.tables import read_needs, read_notifications, read_products
 from advisor.streaming.advice import advice_batch_writer, read_advice, start_advice_stream
 from advisor.streaming.capture import start_capture
 from advisor.streaming.monitor import read_hourly_traffic, start_hourly_traffic
-from advisor.streaming.quota_state import admit_stream
+from advisor.streaming.quota_state import admit_stream, first_of_each_client
 from advisor.streaming.runner import run_available
 from advisor.streaming.sources import append_only_stream, notification_stream
 from advisor.operators.messages import hourly_traffic, with_payload
@@ -161,3 +162,16 @@ def test_a_replayed_capture_batch_announces_the_same_rows(spark, small_dir):
     first = once()
     os.rename(f"{run}/ck/commits", f"{run}/commits-lost")  # as if the run had failed before Spark noted its success
     assert once() == first > 0
+
+
+def test_batches_are_cut_to_each_clients_first_records():
+    big = 2**53 + 1
+    rows = [(100 - i, "t", 0, 100 - i, big) for i in range(100)] + [(1, "t", 0, 1, big)]  # the last row is a copy
+    rows += [(i, "t", 1, i, None) for i in range(10)] + [(7, "t", 2, 7, 5)]
+    batch = pa.RecordBatch.from_pylist(
+        [dict(zip(["_ts_us", "topic", "partition", "offset", "client_id"], r)) for r in rows],
+        pa.schema([("_ts_us", pa.int64()), ("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
+                   ("client_id", pa.int64())]))
+    kept = [(r["client_id"], r["offset"]) for out in first_of_each_client(3)([batch]) for r in out.to_pylist()]
+    assert sorted(kept, key=str) == sorted([(big, 1), (big, 2), (big, 3), (None, 0), (None, 1), (None, 2), (5, 7)], key=str)
+    assert all(out.num_rows == 0 for out in first_of_each_client(3)([batch.slice(0, 0)]))
