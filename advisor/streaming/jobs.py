@@ -23,14 +23,22 @@ from advisor.streaming.runner import run_all_available, run_available
 from advisor.streaming.sources import append_only_stream, notification_stream
 
 
-def _records_glob(data_dir: str) -> str:
-    return t.table_path(data_dir, "notifications") + "*"
+#: Files that one micro-batch takes at most, so that a backlog is worked off in steps of bounded size.
+FILES_PER_BATCH = 256
+
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return notification_stream(spark, t.table_path(data_dir, "notifications") + "*", max_files_per_trigger=FILES_PER_BATCH)
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return append_only_stream(spark, t.table_path(data_dir, "needs") + "*", max_files_per_trigger=FILES_PER_BATCH)
 
 
 def read_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic read as a stream, every record once, exactly as stored."""
     run = new_run_dir(spark, "read-notifications")
-    records = notification_stream(spark, _records_glob(data_dir)).dropDuplicates(RECORD_KEY)
+    records = _records(spark, data_dir).dropDuplicates(RECORD_KEY)
     run_available(records.writeStream.format("parquet").option("checkpointLocation", f"{run}/checkpoint")
                   .option("path", f"{run}/records"))
     return spark.read.schema(records.schema).parquet(f"{run}/records")
@@ -39,7 +47,7 @@ def read_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_quota_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admitted messages of the streaming lifetime quota (rejects go to their own sink)."""
     run = new_run_dir(spark, "client-quota-stream")
-    decoded = decode_stream(notification_stream(spark, _records_glob(data_dir)))
+    decoded = decode_stream(_records(spark, data_dir))
     admitted = admit_stream(decoded.filter(F.col("id").isNotNull()))
     run_all_available([
         message_rejects(decoded).writeStream.format("parquet")
@@ -52,7 +60,7 @@ def client_quota_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def advice_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming advice job; scores are then written back as a new request snapshot."""
     run = new_run_dir(spark, "advice-stream")
-    start_advice_stream(notification_stream(spark, _records_glob(data_dir)), f"{run}/out", f"{run}/checkpoint",
+    start_advice_stream(_records(spark, data_dir), f"{run}/out", f"{run}/checkpoint",
                         lambda: t.read_needs(spark, data_dir), lambda: t.read_products(spark, data_dir),
                         available_now=True)
     write_back_snapshot(spark, t.read_needs(spark, data_dir), f"{run}/out", f"{run}/needs", 1)
@@ -62,7 +70,7 @@ def advice_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly traffic counted by a streaming query; late records included."""
     run = new_run_dir(spark, "hourly-traffic")
-    start_hourly_traffic(notification_stream(spark, _records_glob(data_dir)), f"{run}/out", f"{run}/checkpoint",
+    start_hourly_traffic(_records(spark, data_dir), f"{run}/out", f"{run}/checkpoint",
                          available_now=True)
     return read_hourly_traffic(spark, f"{run}/out")
 
@@ -70,7 +78,7 @@ def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert events for every request row not yet announced (none announced at first)."""
     run = new_run_dir(spark, "capture-inserts")
-    stream = append_only_stream(spark, t.table_path(data_dir, "needs") + "*")
+    stream = _requests(spark, data_dir)
     start_capture(spark, stream, f"{run}/events", f"{run}/checkpoint", f"{run}/high_water", available_now=True)
     return spark.read.parquet(f"{run}/events").select("id", "client_id", "value")
 
@@ -78,7 +86,7 @@ def capture_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 def relay_insert_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert notices of the request table forwarded as topic records, as they appear."""
     run = new_run_dir(spark, "relay-insert-notices")
-    stream = append_only_stream(spark, t.table_path(data_dir, "needs") + "*")
+    stream = _requests(spark, data_dir)
     start_capture(spark, stream, f"{run}/records", f"{run}/checkpoint", f"{run}/high_water",
                   topic="notifications", available_now=True)
     return spark.read.parquet(f"{run}/records").select("key", "value", "topic")
@@ -87,6 +95,6 @@ def relay_insert_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records for every request row, written through a folder sink."""
     run = new_run_dir(spark, "publish-notifications")
-    events = insert_events(append_only_stream(spark, t.table_path(data_dir, "needs") + "*"))
+    events = insert_events(_requests(spark, data_dir))
     start_publish(events, f"{run}/checkpoint", path=f"{run}/records", available_now=True)
     return spark.read.parquet(f"{run}/records").select("key", "value", "topic")
