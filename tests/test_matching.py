@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -27,14 +28,26 @@ def pairs_of(df):
     return {k: sorted(v) for k, v in out.items()}
 
 
-def test_match_hand_cases_both_strategies(spark):
+@pytest.fixture
+def no_auto_broadcast(spark):
+    """Small tables are joined as large ones are, unless a query asks for a broadcast itself."""
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_match_hand_cases_both_strategies(spark, no_auto_broadcast):
     req, prod = requests_df(spark, REQUESTS), products_df(spark, PRODUCTS)
     want = {k: v for k, v in EXPECTED.items() if v}
     assert pairs_of(match_products(req, prod, small=True)) == want
     assert pairs_of(match_products(req, prod, small=False)) == want
 
 
-def test_counts_hand_cases_both_strategies(spark):
+def test_counts_hand_cases_both_strategies(spark, no_auto_broadcast):
     req, prod = requests_df(spark, REQUESTS), products_df(spark, PRODUCTS)
     for small in (True, False):
         got = {r.id: r.n_products for r in with_product_counts(req, prod, small=small).collect()}
