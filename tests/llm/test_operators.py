@@ -165,6 +165,15 @@ def test_toxicity_is_learnt(spark):
     assert sum((r["toxicity"] >= 0.7) == (r["toxic"] == 1) for r in held) >= 0.95 * len(held)
 
 
+@pytest.mark.parametrize("bits", [8, 24])
+def test_no_labelled_document_is_lost_to_the_bitmap(spark, bits):
+    docs = spark.range(5000).select(F.col("id").cast("int").alias("doc_id"), F.lit("x").alias("text"))
+    left = toxicity.likely_among(docs, spark.range(0, 9000, 30), bits)
+    assert left.columns == docs.columns
+    got = {r["doc_id"] for r in left.collect()}
+    assert got >= set(range(0, 5000, 30)) and len(got) < (5000 if bits == 8 else 200)
+
+
 def test_tables_give_back_differing_paragraphs(spark):
     line = lambda i: f"paragraph {i} with some words"
     cases = [(0, 0), (5, 5), (30, 28), (200, 100), (300, 0)]
