@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advisor.config import FEATURE_SLOTS
+from advisor.config import FEATURE_SLOTS, LAMBDA_INCOME, LAMBDA_WEALTH
 
 
 @dataclass(frozen=True)
@@ -27,23 +27,30 @@ class Dense:
 
 @dataclass(frozen=True)
 class Network:
-    """Scaler (centre, scale per input) plus dense layers; the score is output unit 0."""
+    """Scaler (centre, scale per input) plus dense layers; the score is output unit 0.
+
+    The two lambdas transform income and wealth before they become inputs.
+    """
     inputs: list[str]
     center: list[float]
     scale: list[float]
     layers: list[Dense] = field(default_factory=list)
+    lambda_income: float = LAMBDA_INCOME
+    lambda_wealth: float = LAMBDA_WEALTH
 
     def to_json(self) -> str:
         return json.dumps({
             "inputs": self.inputs, "center": self.center, "scale": self.scale,
             "layers": [{"weights": l.weights, "bias": l.bias, "activation": l.activation} for l in self.layers],
+            "lambda_income": self.lambda_income, "lambda_wealth": self.lambda_wealth,
         })
 
     @staticmethod
     def from_json(text: str) -> "Network":
         d = json.loads(text)
         return Network(d["inputs"], d["center"], d["scale"],
-                       [Dense(l["weights"], l["bias"], l["activation"]) for l in d["layers"]])
+                       [Dense(l["weights"], l["bias"], l["activation"]) for l in d["layers"]],
+                       d["lambda_income"], d["lambda_wealth"])
 
     def predict_numpy(self, x):
         """Reference evaluation on a NumPy matrix of raw inputs (rows x inputs)."""

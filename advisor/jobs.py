@@ -17,7 +17,7 @@ from advisor.functions import features
 from advisor.functions.network import stand_in_network
 from advisor.functions.payload import format_payload
 from advisor.operators import fitting, forms, matching, messages, predictions, quota, requests, scoring
-from advisor.plans import advice, monitoring, runs, scores
+from advisor.plans import advice, delays, monitoring, runs, scores, service
 from advisor.session import new_run_dir
 from advisor.sources import tables as t
 
@@ -348,6 +348,33 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.reject_summary(t.read_notifications(spark, data_dir), t.read_needs(spark, data_dir))
 
 
+def announcement_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how long inserted requests waited for their announcement and how many never had one."""
+    return delays.announcement_lag(t.read_needs_log(spark, data_dir), t.read_notifications(spark, data_dir))
+
+
+def score_write_back_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how long announced requests waited until their score was written back."""
+    return delays.score_write_back_lag(t.read_notifications(spark, data_dir), t.read_needs_log(spark, data_dir))
+
+
+def unserved_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored request that gets no advice, with the reason."""
+    return service.unserved_requests(t.read_needs(spark, data_dir), t.read_notifications(spark, data_dir))
+
+
+def quota_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What client quotas from 1 to 20 would mean for load and service."""
+    return service.quota_sizing(t.read_notifications(spark, data_dir), t.read_needs(spark, data_dir))
+
+
+def serve_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted forms through the whole service, from append to product counts."""
+    return service.serve_new_requests(t.read_new_requests(spark, data_dir), t.read_needs(spark, data_dir),
+                                      t.read_notifications(spark, data_dir), t.read_products(spark, data_dir),
+                                      new_run_dir(spark, "serve-new-requests"))
+
+
 def hourly_traffic_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the hourly traffic monitor (the streaming form is ``advisor.streaming.jobs``)."""
     return messages.hourly_traffic(t.read_notifications(spark, data_dir))
@@ -398,3 +425,11 @@ def score_with_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'trained-model')}/model"
     fitting.save_network(spark, fitting.train_risk_network(needs), path)
     return scoring.score_requests(needs, fitting.load_network(spark, path))
+
+
+def score_with_saved_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the scaler, save it with the lambdas and the network, then score with what was saved."""
+    needs = t.read_needs(spark, data_dir)
+    path = f"{new_run_dir(spark, 'parameters')}/model"
+    fitting.save_network(spark, fitting.rescaled(stand_in_network(), needs), path)
+    return scoring.score_requests(needs, fitting.load_network(spark, path))

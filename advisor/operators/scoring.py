@@ -33,7 +33,7 @@ def score_requests(needs: DataFrame, net: Network | None = None, keep: list[str]
     ``financial_status`` (if kept) is the freshly derived one.
     """
     net = net or stand_in_network()
-    feats = featurize(needs)
+    feats = featurize(needs, net.lambda_income, net.lambda_wealth)
     if keep is None:
         keep = ["id"]
     keep = [c for c in keep if c != output]

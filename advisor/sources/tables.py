@@ -76,6 +76,18 @@ def read_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def read_needs_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request table's change log: one row per insert or update."""
+    df = read_table(spark, data_dir, "needs_log")
+    return df.select(
+        F.col("log_id").cast("bigint").alias("log_id"),
+        F.col("id").cast("bigint").alias("id"),
+        F.col("op").cast("string").alias("op"),
+        F.col("changed_at").cast("timestamp").alias("changed_at"),
+        F.col("batch_id").cast("bigint").alias("batch_id"),
+    )
+
+
 def read_quota_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_table(spark, data_dir, "quota_ledger")
     return df.select(

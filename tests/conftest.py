@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-TABLES = ["needs", "notifications", "products", "predictions", "new_requests", "quota_ledger"]
+TABLES = ["needs", "notifications", "products", "predictions", "new_requests", "quota_ledger", "needs_log"]
 
 
 def data_root() -> str:

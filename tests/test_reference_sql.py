@@ -10,7 +10,7 @@ import pytest
 
 from advisor import jobs
 from advisor.operators import forms, matching, messages, predictions, quota, requests, scoring
-from advisor.plans import advice, monitoring, scores
+from advisor.plans import advice, delays, monitoring, scores, service
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck
 
@@ -72,6 +72,10 @@ CASES = {
     "goal_mix": (jobs.goal_mix, advice.GOAL_MIX_SQL),
     "rescore_all_needs": (jobs.rescore_all_needs, advice.RESCORE_ALL_NEEDS_SQL),
     "request_funnel": (jobs.request_funnel, monitoring.REQUEST_FUNNEL_SQL),
+    "announcement_lag": (jobs.announcement_lag, delays.ANNOUNCEMENT_LAG_SQL),
+    "score_write_back_lag": (jobs.score_write_back_lag, delays.SCORE_WRITE_BACK_LAG_SQL),
+    "unserved_requests": (jobs.unserved_requests, service.UNSERVED_REQUESTS_SQL),
+    "quota_sizing": (jobs.quota_sizing, service.QUOTA_SIZING_SQL),
     "reject_summary": (jobs.reject_summary, monitoring.REJECT_SUMMARY_SQL),
     "score_drift": (jobs.score_drift, scores.SCORE_DRIFT_SQL),
     "evaluate_scorer": (jobs.evaluate_scorer, scores.EVALUATE_SCORER_SQL),
