@@ -109,6 +109,11 @@ advice AS (
 
 ADVICE_BACKFILL_SQL = f"WITH {ADVICE_ROWS_SQL_CTE}\nSELECT * FROM advice"
 
+SERVED_NEEDS_SQL = f"""WITH {ADVICE_ROWS_SQL_CTE}
+SELECT n.* REPLACE (CASE WHEN a.id IS NULL THEN n.risk_propensity ELSE a.risk_propensity END AS risk_propensity,
+                    CASE WHEN a.id IS NULL THEN n.financial_status ELSE a.financial_status END AS financial_status)
+FROM needs n LEFT JOIN advice a ON n.id = a.id"""
+
 ADVICE_REPORT_SQL = f"""WITH {SCORED_SQL_CTE}
 SELECT s.id, s.client_id, s.risk_propensity, s.financial_status, count(p.product_id) AS n_products
 FROM scored s LEFT JOIN products p ON {FITS_SQL}

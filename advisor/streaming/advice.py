@@ -66,8 +66,13 @@ def within_id_range(needs: DataFrame, admitted: DataFrame) -> DataFrame:
 
 
 def advice_batch_writer(out_dir: str, read_needs: Callable[[], DataFrame], read_products: Callable[[], DataFrame],
-                        net: Network | None = None):
-    """The ``foreachBatch`` function: admitted messages of one micro-batch -> advice and rejects."""
+                        net: Network | None = None, snapshot_dir: str | None = None, write_back_every: int = 1):
+    """The ``foreachBatch`` function: admitted messages of one micro-batch -> advice and rejects.
+
+    With ``snapshot_dir``, every ``write_back_every``-th micro-batch also
+    commits a snapshot of the request table with all scores so far.  Its
+    version comes from the batch id, so a replay commits nothing twice.
+    """
 
     def process(admitted: DataFrame, batch_id: int) -> None:
         admitted = admitted.persist()
@@ -83,6 +88,8 @@ def advice_batch_writer(out_dir: str, read_needs: Callable[[], DataFrame], read_
                 rows.unpersist()
         finally:
             admitted.unpersist()
+        if snapshot_dir and (batch_id + 1) % write_back_every == 0:
+            write_back_snapshot(admitted.sparkSession, read_needs(), out_dir, snapshot_dir, batch_id + 1)
 
     return process
 
@@ -90,19 +97,23 @@ def advice_batch_writer(out_dir: str, read_needs: Callable[[], DataFrame], read_
 def start_advice_stream(records: DataFrame, out_dir: str, checkpoint_dir: str,
                         read_needs: Callable[[], DataFrame], read_products: Callable[[], DataFrame],
                         n: int = QUOTA, net: Network | None = None, available_now: bool = False,
-                        processing_time: str | None = None):
+                        processing_time: str | None = None, snapshot_dir: str | None = None,
+                        write_back_every: int = 1):
     """Start the rejects query and the quota + advice query over a stream of topic records.
 
     Returns the two streaming queries (or runs them to completion when
     ``available_now``).  Restarting with the same ``checkpoint_dir`` resumes
-    after the last committed offsets with the quota state intact.
+    after the last committed offsets with the quota state intact.  With
+    ``snapshot_dir`` the scores are written back while the stream runs; each
+    time rewrites the request table, so choose ``write_back_every`` by its size.
     """
     decoded = decode_stream(records)
     rejects_writer = (message_rejects(decoded).writeStream.format("parquet")
                       .option("checkpointLocation", f"{checkpoint_dir}/rejects")
                       .option("path", f"{out_dir}/message_rejects"))
     admitted = admit_stream(decoded.filter(F.col("id").isNotNull()), n)
-    advice_writer = (admitted.writeStream.foreachBatch(advice_batch_writer(out_dir, read_needs, read_products, net))
+    process = advice_batch_writer(out_dir, read_needs, read_products, net, snapshot_dir, write_back_every)
+    advice_writer = (admitted.writeStream.foreachBatch(process)
                      .option("checkpointLocation", f"{checkpoint_dir}/advice"))
     if available_now:
         return run_all_available([rejects_writer, advice_writer])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from advisor.config import RECORD_KEY
 from advisor.session import new_run_dir
 from advisor.sources import tables as t
+from advisor.sources.snapshots import read_current
 from advisor.streaming.advice import (decode_stream, message_rejects, read_advice, start_advice_stream,
                                       write_back_snapshot)
 from advisor.streaming.capture import insert_events, start_capture, start_publish
@@ -67,6 +68,16 @@ def advice_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_advice(spark, f"{run}/out")
 
 
+def stream_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request table as the streaming advice job keeps it: served requests hold their score and status."""
+    run = new_run_dir(spark, "stream-write-back")
+    start_advice_stream(_records(spark, data_dir), f"{run}/out", f"{run}/checkpoint",
+                        lambda: t.read_needs(spark, data_dir), lambda: t.read_products(spark, data_dir),
+                        available_now=True, snapshot_dir=f"{run}/needs")
+    current = read_current(spark, f"{run}/needs")
+    return t.read_needs(spark, data_dir) if current is None else current
+
+
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly traffic counted by a streaming query; late records included."""
     run = new_run_dir(spark, "hourly-traffic")

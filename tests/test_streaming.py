@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from advisor.config import MESSAGE_ORDER
 from advisor.operators.quota import client_quota
-from advisor.plans.advice import advice_backfill
+from advisor.plans.advice import SERVED_NEEDS_SQL, advice_backfill
+from advisor.sources.snapshots import committed_versions, read_current
 from advisor.sources.tables import read_needs, read_notifications, read_products
 from advisor.streaming.advice import advice_batch_writer, read_advice, start_advice_stream
 from advisor.streaming.capture import start_capture
@@ -20,7 +21,8 @@ from advisor.streaming.quota_state import admit_stream, first_of_each_client
 from advisor.streaming.runner import run_available
 from advisor.streaming.sources import append_only_stream, notification_stream
 from advisor.operators.messages import hourly_traffic, with_payload
-from tests.compare import assert_same_rows, spark_rows
+from tests.compare import assert_same_rows, duck_rows, spark_rows
+from tests.conftest import duck
 
 
 def split_files(df, folder, parts, order):
@@ -89,6 +91,23 @@ def test_advice_stream_equals_backfill_and_replay_is_a_no_op(spark, odd_dir):
     assert len(before) > 0
 
 
+def test_scores_are_written_back_while_streaming_and_after_a_restart(spark, odd_dir):
+    run = tempfile.mkdtemp(prefix="write-back-")
+    split_files(read_notifications(spark, odd_dir), f"{run}/all", 3, MESSAGE_ORDER)
+    os.mkdir(f"{run}/src")
+    files = sorted(os.listdir(f"{run}/all"))
+    versions = []
+    for arriving in (files[:2], files[2:]):
+        for name in arriving:
+            os.link(f"{run}/all/{name}", f"{run}/src/{name}")
+        start_advice_stream(notification_stream(spark, f"{run}/src", max_files_per_trigger=1), f"{run}/out", f"{run}/ck",
+                            lambda: read_needs(spark, odd_dir), lambda: read_products(spark, odd_dir),
+                            available_now=True, snapshot_dir=f"{run}/needs")
+        versions.append(len(committed_versions(spark, f"{run}/needs")))
+    assert 2 <= versions[0] < versions[1]
+    assert_same_rows(spark_rows(read_current(spark, f"{run}/needs")), duck_rows(duck(odd_dir), SERVED_NEEDS_SQL))
+
+
 def test_hourly_traffic_stream_equals_batch(spark, odd_dir):
     run = tempfile.mkdtemp(prefix="hourly-")
     recs = read_notifications(spark, odd_dir)
