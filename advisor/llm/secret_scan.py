@@ -12,8 +12,13 @@ FORMS = {"assign": _ASSIGN, "access": r"AKIA[A-Z0-9]{12,}", "hex": r"[0-9a-f]{32
 ASSIGNED_LENGTH = 8
 #: Candidates of the entropy scan: long strings of the characters that keys are written in.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-#: Characters in the sliding window, and the bits per character that one window must reach, by character class.
-WINDOW, HEX_BITS, MIXED_BITS = 20, 3.0, 3.9
+#: Characters in the sliding window.
+WINDOW = 20
+#: The bits per character that one window must reach: 97 of 100 random strings of WINDOW characters of the class do.
+#: Classes with letters of one case, named by their letters, are looked for between separators.
+RUN_BITS, MIXED_BITS = {"a-fA-F": 2.98, "a-z": 3.48, "A-Z": 3.44}, 3.72
+#: The same for whole strings of one case in which separators break the runs: words joined by hyphens come close to it.
+JOINED_BITS = 3.9
 #: Allowed: strings that fall into plain words and numbers, and those of a few known harmless forms.
 PLAIN_PART = r"(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)(?:[_/=+-]++|$)"
 ALLOWED = r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^sha(?:1|256|384|512)-"
@@ -69,12 +74,22 @@ def peak_entropy(string: Column) -> Column:
                        lambda s: F.log2(F.lit(float(WINDOW))) - s["least"] / WINDOW)
 
 
+def run_of(letters: str) -> str:
+    """Pattern of a run of WINDOW or more digits and ``letters``, with some of both, that no other letter or digit touches."""
+    return f"(?<![A-Za-z0-9])(?=[0-9]*[{letters}])(?=[{letters}]*[0-9])[0-9{letters}]{{{WINDOW},}}+(?![A-Za-z0-9])"
+
+
 def looks_random(string: Column) -> Column:
     """Whether a candidate string has a window of high entropy for its characters and is not allowed."""
+    def rated(parts: Column, bits: Column) -> Column:
+        return F.transform(parts, lambda x: F.struct(x.alias("part"), bits.alias("bits")))
+
     plain = F.regexp_replace(string, PLAIN_PART, "") == ""
-    bits = F.when(string.rlike("^[0-9a-fA-F]+$"), F.lit(HEX_BITS)).otherwise(F.lit(MIXED_BITS))
-    return ~plain & ~string.rlike(ALLOWED) & string.rlike("[0-9]") & string.rlike("[A-Za-z]") & (
-        peak_entropy(string) >= bits)
+    whole = F.when(string.rlike("[a-z]") & string.rlike("[A-Z]"), F.lit(MIXED_BITS)).otherwise(F.lit(JOINED_BITS))
+    parts = F.concat(*[rated(F.regexp_extract_all(string, F.lit(run_of(letters)), F.lit(0)), F.lit(bits))
+                       for letters, bits in RUN_BITS.items()], rated(F.array(string), whole))
+    return ~plain & ~string.rlike(ALLOWED) & string.rlike("[0-9]") & string.rlike("[A-Za-z]") & F.exists(
+        parts, lambda x: peak_entropy(x["part"]) >= x["bits"])
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

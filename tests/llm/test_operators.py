@@ -209,6 +209,19 @@ def test_secrets_are_found_where_they_are(spark):
     assert clean[0]["text"] == "é [secret]' and token: short, [secret]" and clean[3]["text"] is None and clean[7]["text"] == texts[7]
 
 
+def test_random_keys_of_every_class_are_found(spark):
+    # All keys are drawn here and open nothing.
+    rng, lower, upper = random.Random(6), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    classes = {"hex": "0123456789abcdef", "lower": lower + "0123456789", "upper": upper + "234567", "mixed": lower + upper + "0123456789"}
+    rows = [(kind, f"see {lead}{''.join(rng.choices(chars, k=n))} there") for kind, chars in classes.items()
+            for n in (20, 24, 31) for lead in ("", "id=") for _ in range(100)]
+    clean = ["guides/2024/how-to-write-good-tests", "averyveryverylongwordwithoutanydigits", "order 12345678901234567890123",
+             "page-v2-12345678901234567890", "aaaaaaaaaaaaaaaaaaaaaaaa1", "chapter_12/section_3/figure_4", "=" * 40 + "1a"]
+    table = spark.createDataFrame([*rows, *[("clean", t) for t in clean]], "kind string, text string")
+    found = Counter(r["kind"] for r in secret_scan.find_secrets(table).filter(F.size("secrets") > 0).collect())
+    assert all(found[kind] >= 0.93 * 600 for kind in classes) and not found["clean"], found
+
+
 def test_shards_are_even_and_stable(docs):
     plan = shards.shuffled_shards(docs, 7).collect()
     by_shard = defaultdict(list)
