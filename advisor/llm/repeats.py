@@ -10,6 +10,10 @@ smallest hash, and equal strings have equal anchors at the same place.  So
    the prefixes that neighbours have in common, and the order of all longer
    suffixes is induced from theirs by one preceding byte at a time.
 
+Text around an anchor that occurs very often would pile up in one bucket.  Its
+strings are counted by their hashes instead, and each task sends a string at
+most twice, however many documents hold it.
+
 Buckets hold bounded parts of the corpus and Spark's external shuffle carries
 the suffixes to them, so a corpus can be far larger than memory.
 """
@@ -26,6 +30,8 @@ from advisor.session import ship_package
 
 #: Bytes of an anchor.
 GRAM = 64
+#: Bytes that are searched at once.
+PIECE = 1 << 24
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -38,6 +44,15 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     return h * _ODD[2]
 
 
+def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each position on."""
+    hashes, n = _gram_hashes(data), len(data) - length + 1
+    out = np.zeros(n, np.uint64)
+    for at in (*range(0, length - GRAM, GRAM), length - GRAM):
+        out = (out ^ (out >> np.uint64(29))) * _ODD[0] + hashes[at:at + n]
+    return out ^ (out >> np.uint64(32))
+
+
 def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """(text, anchor, first start, last start, hash): the anchors of all strings of ``length`` bytes.
 
@@ -136,6 +151,27 @@ def repeated_starts(group: np.ndarray, text: np.ndarray, begin: np.ndarray, left
     return near, far
 
 
+def counted_strings(keys: np.ndarray, firsts: np.ndarray, pieces: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """(hash, key, start) of up to two places of each string of the pieces, and (key, start, end) of repeats among them.
+
+    Piece i belongs to the text ``keys[i]`` and starts there at ``firsts[i]``.
+    """
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    n = sizes - length + 1
+    piece = np.repeat(np.arange(len(pieces)), n)
+    at = np.arange(len(piece)) - (np.cumsum(n) - n)[piece]
+    hashes = string_hashes(np.frombuffer(b"".join(pieces), np.uint8), length)[at + (np.cumsum(sizes) - sizes)[piece]]
+    start = at + firsts[piece]
+    order = np.argsort(hashes, kind="stable")
+    same = hashes[order][1:] == hashes[order][:-1]
+    again = np.r_[False, same]
+    sent = order[~again | ~np.r_[False, again[:-1]]]
+    hit = np.sort(order[again | np.r_[same, False]])
+    edge = np.r_[True, (piece[hit][1:] != piece[hit][:-1]) | (start[hit][1:] != start[hit][:-1] + 1)][:len(hit)]
+    low, high = hit[edge], hit[np.r_[edge[1:], True][:len(hit)]]
+    return hashes[sent], keys[piece[sent]], start[sent], np.array([keys[piece[low]], start[low], start[high] + length], "<i8")
+
+
 FOUND = "row_hash long, anchor int, first int, last int, hash long"
 PACKED = "bucket int, hashes binary, row_hashes binary, anchors binary, firsts binary, lasts binary"
 AROUND = "bucket int, hashes binary, row_hashes binary, anchors binary, lefts binary, rights binary, texts binary"
@@ -160,11 +196,12 @@ def _names(schema: str) -> list[str]:
     return [c.split()[0] for c in schema.split(", ")]
 
 
-def repeated_spans(docs: DataFrame, length: int, skipped: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Spans of bytes covered by repeated strings, one row for each anchor that finds any.
+def repeated_spans(docs: DataFrame, length: int, skipped: DataFrame, frequent: int, buckets: int | None = None) -> DataFrame:
+    """Spans of bytes covered by repeated strings; they can overlap.
 
     ``docs`` has text and row_hash, which tells its rows apart.  Rows named in
-    ``skipped`` (copies of others) are left out.
+    ``skipped`` (copies of others) are left out.  Strings whose anchor occurs
+    more than ``frequent`` times are counted by their hashes.
     """
     buckets = buckets or max(32, docs.count() // 512)
 
@@ -181,19 +218,45 @@ def repeated_spans(docs: DataFrame, length: int, skipped: DataFrame, buckets: in
     def several(rows: pd.DataFrame) -> pd.DataFrame:
         hashes = _column(rows, "hashes", "<u4").astype(np.int64) | int(rows["bucket"].iloc[0]) << 32
         _, at, n = np.unique(hashes, return_inverse=True, return_counts=True)
-        keep, anchor = n[at] > 1, _column(rows, "anchors", "<i4")
-        return pd.DataFrame({"row_hash": _column(rows, "row_hashes", "<i8"), "anchor": anchor,
-                             "first": anchor - _column(rows, "firsts", "<u1"), "last": anchor - _column(rows, "lasts", "<u1"),
-                             "hash": hashes})[keep]
+        anchor = _column(rows, "anchors", "<i4")
+        found = pd.DataFrame({"row_hash": _column(rows, "row_hashes", "<i8"), "anchor": anchor,
+                              "first": anchor - _column(rows, "firsts", "<u1"), "last": anchor - _column(rows, "lasts", "<u1"),
+                              "hash": hashes})
+        often = found[n[at] > frequent].sort_values(["row_hash", "first"])
+        # Strings that follow each other make one range, which needs no anchor.
+        key, first, last = (often[c].to_numpy() for c in ("row_hash", "first", "last"))
+        edge = np.r_[True, (key[1:] != key[:-1]) | (first[1:] > last[:-1] + 1)][:len(key)]
+        ranges = pd.DataFrame({"row_hash": key[edge], "anchor": np.int32(-1), "first": first[edge],
+                               "last": last[np.r_[edge[1:], True][:len(key)]], "hash": np.int64(0)})
+        return pd.concat([found[(n[at] > 1) & (n[at] <= frequent)], ranges])
+
+    def count(often: list[tuple[int, int, bytes]]) -> pd.DataFrame:
+        keys, firsts, pieces = zip(*often)
+        hashes, keys, starts, known = counted_strings(np.array(keys, np.int64), np.array(firsts, np.int64), pieces, length)
+        rows = [(-1 - i, hashes[x].tobytes(), keys[x].tobytes(), starts[x].astype("<i4").tobytes(), b"", b"", b"")
+                for i, x in _buckets(hashes, buckets)]
+        rows += [(-1 - i, b"", b"", b"", b"", b"", known[:, x].T.tobytes()) for i, x in _buckets(known[0], buckets)]
+        return pd.DataFrame(rows, columns=_names(AROUND))
 
     def cut(batches):
         for b in batches:
             for rows in _portions(b):
-                parts = []
+                parts, often, held = [], [], 0
                 for key, text, found in zip(rows["row_hash"], rows["text"], rows["anchors"]):
                     data = text.encode("utf-8", "replace")
+                    for a in found:
+                        for first in range(a["first"], a["last"] + 1, PIECE) if a["anchor"] < 0 else ():
+                            often.append((key, first, data[first:min(first + PIECE, a["last"] + 1) + length - 1]))
+                            held += len(often[-1][2])
+                            if held > PIECE:
+                                yield count(often)
+                                often, held = [], 0
                     parts += [(a["hash"], key, a["anchor"], a["anchor"] - a["first"], a["last"] + length - a["anchor"],
-                               data[a["first"]:a["last"] + length]) for a in found]
+                               data[a["first"]:a["last"] + length]) for a in found if a["anchor"] >= 0]
+                if often:
+                    yield count(often)
+                if not parts:
+                    continue
                 hashes, keys, at, left, right, texts = zip(*parts)
                 hashes, keys = np.array(hashes, np.int64), np.array(keys, np.int64)
                 at, left, right = np.array(at, "<i4"), np.array(left, "<u1"), np.array(right, "<i4")
@@ -202,6 +265,11 @@ def repeated_spans(docs: DataFrame, length: int, skipped: DataFrame, buckets: in
                                    columns=_names(AROUND))
 
     def induce(rows: pd.DataFrame) -> pd.DataFrame:
+        if rows["bucket"].iloc[0] < 0:
+            _, at, n = np.unique(_column(rows, "hashes", "<u8"), return_inverse=True, return_counts=True)
+            start, known = _column(rows, "anchors", "<i4"), _column(rows, "texts", "<i8").reshape(-1, 3)
+            several = pd.DataFrame({"row_hash": _column(rows, "row_hashes", "<i8"), "start": start, "end": start + length})[n[at] > 1]
+            return pd.concat([several, pd.DataFrame(known, columns=_names(SPANS))]).drop_duplicates()
         left, right = _column(rows, "lefts", "<u1").astype(np.int64), _column(rows, "rights", "<i4").astype(np.int64)
         begin = np.cumsum(left + right) - right
         near, far = repeated_starts(_column(rows, "hashes", "<i8"), _column(rows, "texts", "<u1"), begin, left, right, length)
@@ -233,13 +301,14 @@ def merged(spans) -> list[tuple[int, int]]:
     return [tuple(x) for x in out]
 
 
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, frequent: int = 1000) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere in the corpus.
 
     Texts are UTF-8 bytes; matches never cross documents, but a document can
     repeat itself, with overlaps.  All copies of a passage go.  Returns
     doc_id, n_bytes, n_removed, removed (start and end of each run) and kept
-    (the remaining bytes).
+    (the remaining bytes).  ``frequent`` changes how strings are compared, not the
+    result: those around an anchor that occurs more often are compared by hash.
 
     A null text counts as empty; repeated rows repeat each other; a null
     doc_id is kept; an empty table gives an empty result; other columns are
@@ -255,7 +324,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
               .filter((F.col("n") > 1) & (F.col("n_bytes") >= length)))
     whole = stage(texts.join(copies, ["text_hash", "n_bytes"]).select("row_hash", "first_copy", "n_bytes"), "copied-texts")
     skipped = whole.filter(F.col("row_hash") != F.col("first_copy")).select("row_hash")
-    spans = stage(repeated_spans(keyed.select("row_hash", "text"), length, skipped).unionByName(
+    spans = stage(repeated_spans(keyed.select("row_hash", "text"), length, skipped, frequent).unionByName(
         whole.select("row_hash", F.lit(0).alias("start"), F.col("n_bytes").alias("end"))), "repeated-spans")
     by_row = spans.groupBy(F.col("row_hash").alias("h")).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 

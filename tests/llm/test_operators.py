@@ -60,7 +60,8 @@ def test_similar_groups_equal_all_pairs(docs):
     assert sorted(r[0] for r in kept) == sorted(set(group.values()))
 
 
-def test_removed_repeats_equal_a_search_of_all_strings(docs):
+@pytest.mark.parametrize("frequent", [1, 5, 1000])
+def test_removed_repeats_equal_a_search_of_all_strings(docs, frequent):
     texts = [(r[0], (r[1] or "").encode()) for r in _texts()]
     seen = Counter(t[j:j + 200] for _, t in texts for j in range(len(t) - 199))
     want = Counter()
@@ -70,10 +71,18 @@ def test_removed_repeats_equal_a_search_of_all_strings(docs):
             if seen[t[j:j + 200]] > 1:
                 keep[j:j + 200] = False
         want[i, int((~keep).sum()), bytes(np.frombuffer(t, np.uint8)[keep])] += 1
-    got = repeats.remove_repeats(docs).collect()
+    got = repeats.remove_repeats(docs, frequent=frequent).collect()
     assert Counter((r["doc_id"], r["n_removed"], bytes(r["kept"])) for r in got) == want
 
 
+def test_a_common_string_is_sent_twice_at_most():
+    notice = random.Random(7).randbytes(400)
+    pieces = [bytes([i % 256, i // 256]) + notice for i in range(5000)]
+    hashes, keys, starts, known = repeats.counted_strings(np.arange(5000), np.zeros(5000, np.int64), pieces, 200)
+    assert max(Counter(hashes.tolist()).values()) == 2 and len(hashes) < 5000 + 2 * 5000 / 16 + 2 * 201
+    assert sorted(known[0].tolist()) == list(range(5000)) and set(known[2].tolist()) == {402}
+
+
 @pytest.mark.parametrize("shares", [None, {"a": 3.0, "b": 1.0}])
 def test_mixture_packing_holds_every_id_once(docs, shares):
     from tokenizers import Tokenizer
