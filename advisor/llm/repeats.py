@@ -57,8 +57,17 @@ def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """(text, anchor, first start, last start, hash): the anchors of all strings of ``length`` bytes.
 
     Strings that start from the first to the last start have this anchor.
-    Positions are counted in each text.
+    Positions are counted in each text.  Long texts are searched in pieces
+    that overlap, so that each string is whole in one of them.
     """
+    found = []
+    for begin in range(0, max(1, max(map(len, texts), default=0) - length + 1), PIECE):
+        text, *places, hashes = _anchors_of_pieces([t[begin:begin + PIECE + length - 1] for t in texts], length)
+        found.append((text, *[x + begin for x in places], hashes))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _anchors_of_pieces(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     begin = np.cumsum(sizes) - sizes
     data = np.frombuffer(b"".join(texts), np.uint8)
@@ -66,7 +75,7 @@ def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     if len(data) < length:
         return none
     hashes = _gram_hashes(data)
-    # Among equal hashes the first position wins; a batch has less than 2 ** 26 bytes.
+    # Among equal hashes the first position wins; the pieces have less than 2 ** 26 bytes together.
     least = (hashes >> np.uint64(26) << np.uint64(26)) | np.arange(len(hashes), dtype=np.uint64)
     window, done = length - GRAM + 1, 1
     while done < window:

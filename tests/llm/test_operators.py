@@ -75,6 +75,15 @@ def test_removed_repeats_equal_a_search_of_all_strings(docs, frequent):
     assert Counter((r["doc_id"], r["n_removed"], bytes(r["kept"])) for r in got) == want
 
 
+def test_anchors_of_a_very_long_text_are_where_they_say():
+    text = np.random.default_rng(8).bytes((1 << 26) + 100_000)
+    _, at, first, last, hashes = repeats.anchors([text], 200)
+    assert (last - first + 1).sum() == len(text) - 199 and last[-1] == len(text) - 200
+    for i in (0, len(at) // 2, -500, -1):
+        gram = np.frombuffer(text[at[i]:at[i] + repeats.GRAM], np.uint8)
+        assert repeats._gram_hashes(gram).view(np.int64)[0] == hashes[i] and first[i] <= at[i] <= first[i] + 136
+
+
 def test_a_common_string_is_sent_twice_at_most():
     notice = random.Random(7).randbytes(400)
     pieces = [bytes([i % 256, i // 256]) + notice for i in range(5000)]
