@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from advisor.llm.common import stage
@@ -28,7 +28,7 @@ from advisor.llm.components import components
 from advisor.session import ship_package
 
 PACKED = "batch long, bucket long, tokens binary, owners binary, counts binary, common binary, common_counts binary"
-SETS = "doc_id long, n_shingles long, digest long, tokens binary, first array<long>, second binary, third binary"
+SETS = "doc_id long, row_key long, n_shingles long, digest long, tokens binary, first array<long>, second binary, third binary"
 _ODD = np.random.default_rng(5).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -67,7 +67,7 @@ def _joined(parts, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(parts), kind)
 
 
-def _pack_batch(number: int, ids: list[int], sets: list[np.ndarray], bits: int) -> pd.DataFrame:
+def _pack_batch(number: int, ids: list[tuple[int, int]], sets: list[np.ndarray], bits: int) -> pd.DataFrame:
     """One row per bucket with its share of the tokens of some documents, and one row about the documents.
 
     A token has its bucket above its lowest 32 bits.  ``tokens`` and
@@ -118,7 +118,7 @@ def _gather(percent: int):
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
         own = rows["bucket"].to_numpy() < 0
         about, rows = rows[own].iloc[0], rows[~own]
-        ids, n = np.frombuffer(about["tokens"], "<i8"), np.frombuffer(about["owners"], "<u4").astype(np.int64)
+        ids, n = np.frombuffer(about["tokens"], "<i8").reshape(-1, 2), np.frombuffer(about["owners"], "<u4").astype(np.int64)
         digest = np.frombuffer(about["counts"], "<i8")
 
         def full(column: str) -> np.ndarray:
@@ -141,12 +141,12 @@ def _gather(percent: int):
         out = []
         for i in range(len(n)):
             if not alive[i]:
-                out.append((ids[i], n[i], digest[i], None, None, None, None))
+                out.append((*ids[i], n[i], digest[i], None, None, None, None))
                 continue
             # A prefix of the whole set starts with its tokens that no other document has.
             length = n[i] - -(-percent * n[i] // 100) + 1 - (n[i] - shared[i])
             first, second, third = (token[o[start[i]:start[i] + length]].astype(np.int64) for o in orders)
-            out.append((ids[i], n[i], digest[i], np.sort(token[orders[0][start[i]:start[i + 1]]]).tobytes(), first,
+            out.append((*ids[i], n[i], digest[i], np.sort(token[orders[0][start[i]:start[i + 1]]]).tobytes(), first,
                         second.tobytes(), third.tobytes()))
         return pd.DataFrame(out, columns=[c.split()[0] for c in SETS.split(", ")])
     return gather
@@ -165,9 +165,9 @@ def shared_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def pack(batches):
         hashes, made, held, sets, ids = WordHashes(), 0, 0, [], []
         for b in batches:
-            for part, doc_id, text in zip(b["part"], b["doc_id"], b["text"]):
+            for part, doc_id, row_key, text in zip(b["part"], b["doc_id"], b["row_key"], b["text"]):
                 sets.append(shingles(text, size, hashes))
-                ids.append(doc_id)
+                ids.append((doc_id, row_key))
                 held += len(sets[-1])
                 if held >= 3_000_000 or len(sets) == 65_000:
                     yield _pack_batch((part << 24) | made, ids, sets, bits)
@@ -175,7 +175,7 @@ def shared_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         if sets:
             yield _pack_batch((part << 24) | made, ids, sets, bits)
 
-    packed = docs.select(F.spark_partition_id().cast("long").alias("part"), "doc_id", "text").mapInPandas(pack, PACKED)
+    packed = docs.select(F.spark_partition_id().cast("long").alias("part"), "doc_id", "row_key", "text").mapInPandas(pack, PACKED)
     return (packed.groupBy("bucket").applyInPandas(_count_bucket, PACKED)
             .groupBy("batch").applyInPandas(_gather(percent), SETS))
 
@@ -212,6 +212,11 @@ def linked(n: np.ndarray, tokens: list[np.ndarray], prefixes: list[list[np.ndarr
     return links
 
 
+def _row_key() -> Column:
+    """Tells rows apart by doc_id and text, since a doc_id can be null or stand for several texts."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75, block: int = 4096) -> DataFrame:
     """Groups of documents that links of near duplicates connect.
 
@@ -221,25 +226,33 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75, block: int
     null text, is linked with nothing.  Returns doc_id, n_shingles and
     component_id, the smallest doc_id that links reach from the document.
 
+    Repeated rows are copies; a null doc_id links like any other, and a group
+    without any doc_id has a null component; an empty table gives an empty
+    result; other columns are ignored.
+    """
+    return _grouped_rows(docs, size, percent, block).select("doc_id", "n_shingles", "component_id")
+
+
+def _grouped_rows(docs: DataFrame, size: int = 5, percent: int = 75, block: int = 4096) -> DataFrame:
+    """The groups with the row_key of each row and first_key, that of the group's row with the smallest doc_id.
+
     Copies are compared once.  A cluster of more than ``block`` sets is cut
     into blocks, and each pair of blocks is compared in a task of its own.
-    Repeated rows are copies; a null doc_id comes back with a null component
-    unless it has copies with an id; an empty table gives an empty result;
-    other columns are ignored.
     """
     no_id = -(1 << 63)
-    sets = stage(shared_sets(docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(no_id)).alias("doc_id"), "text"),
+    sets = stage(shared_sets(docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(no_id)).alias("doc_id"), "text",
+                                         _row_key().alias("row_key")),
                              size, percent), "token-sets")
-    by_set = Window.partitionBy("digest", "n_shingles").orderBy("doc_id")
+    by_set = Window.partitionBy("digest", "n_shingles").orderBy(F.col("doc_id") == no_id, "doc_id", "row_key")
     one = stage(sets.filter("tokens is not null").withColumn("copy", F.row_number().over(by_set))
                 .filter("copy = 1").drop("copy"), "distinct-sets")
-    postings = one.select("doc_id", F.explode("first").alias("token"))
-    least = postings.groupBy("token").agg(F.min("doc_id").alias("u"), F.max("doc_id").alias("v")).filter("u < v")
-    stars = least.select("token", "u").join(postings, "token").select("u", F.col("doc_id").alias("v"))
+    postings = one.select("row_key", F.explode("first").alias("token"))
+    least = postings.groupBy("token").agg(F.min("row_key").alias("u"), F.max("row_key").alias("v")).filter("u < v")
+    stars = least.select("token", "u").join(postings, "token").select("u", F.col("row_key").alias("v"))
     clusters = components(stars)
     sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
-    member = (one.join(clusters, F.col("doc_id") == F.col("node")).join(sizes, "component")
-              .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    member = (one.join(clusters, F.col("row_key") == F.col("node")).join(sizes, "component")
+              .withColumn("own", F.pmod(F.xxhash64("row_key"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
     # Small clusters share tasks.
@@ -249,28 +262,30 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75, block: int
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, c in rows.groupby(["component", "low", "high"]):
-            ids = c["doc_id"].to_numpy()
+            ids = c["row_key"].to_numpy()
             arrays = [[np.frombuffer(x, "<i8") for x in c[k]] for k in ("tokens", "second", "third")]
             firsts = [np.asarray(x) for x in c["first"]]
             found += [(ids[i], ids[j]) for i, j in linked(c["n_shingles"].to_numpy(), arrays[0], [firsts, *arrays[1:]], percent)]
         return pd.DataFrame(found, columns=["u", "v"])
 
-    links = (member.select(work.alias("work"), "component", "low", "high", "doc_id", "n_shingles", "tokens", "first", "second", "third")
+    links = (member.select(work.alias("work"), "component", "low", "high", "row_key", "n_shingles", "tokens", "first", "second", "third")
              .groupBy("work").applyInPandas(compare, "u long, v long"))
     groups = components(links)
-    leader = (one.join(groups, F.col("doc_id") == F.col("node"), "left")
-              .select(F.col("digest").alias("g"), F.col("n_shingles").alias("m"), F.coalesce("component", "doc_id").alias("leader")))
-    joined = sets.join(leader, (F.col("digest") == F.col("g")) & (F.col("n_shingles") == F.col("m")), "left")
+    grouped = (one.join(groups, F.col("row_key") == F.col("node"), "left")
+               .select("digest", "n_shingles", "doc_id", "row_key", F.coalesce("component", "row_key").alias("of")))
+    first = grouped.groupBy("of").agg(F.min(F.struct(F.col("doc_id") == no_id, "doc_id", "row_key")).alias("leader"))
+    leaders = grouped.join(first, "of").select(F.col("digest").alias("g"), F.col("n_shingles").alias("m"), "leader")
+    joined = sets.join(leaders, (F.col("digest") == F.col("g")) & (F.col("n_shingles") == F.col("m")), "left")
     known = lambda c: F.when(c != no_id, c)
     return joined.select(known(F.col("doc_id")).alias("doc_id"), "n_shingles",
-                         known(F.coalesce("leader", "doc_id")).alias("component_id"))
+                         known(F.coalesce("leader.doc_id", "doc_id")).alias("component_id"),
+                         "row_key", F.coalesce("leader.row_key", "row_key").alias("first_key"))
 
 
 def one_of_each_group(docs: DataFrame, **settings) -> DataFrame:
     """The documents without near duplicates: of each group the one with the smallest doc_id stays, in one copy."""
-    groups = stage(similar_groups(docs, **settings), "similar-groups")
-    extra = stage(groups.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_extra")).distinct(),
-                  "near-duplicates")
-    left = docs.join(extra, F.col("doc_id") == F.col("_extra"), "left_anti")
-    repeated = groups.groupBy("doc_id").count().filter("count > 1")
+    groups = stage(_grouped_rows(docs, **settings).select("row_key", "first_key"), "similar-groups")
+    extra = stage(groups.filter("row_key != first_key").select(F.col("row_key").alias("_extra")).distinct(), "near-duplicates")
+    left = docs.join(extra, _row_key() == F.col("_extra"), "left_anti")
+    repeated = groups.groupBy("row_key").count().filter("count > 1")
     return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])

@@ -60,6 +60,17 @@ def test_similar_groups_equal_all_pairs(docs):
     assert sorted(r[0] for r in kept) == sorted(set(group.values()))
 
 
+def test_groups_do_not_depend_on_ids_that_are_null_or_shared(spark):
+    one, two, three, four = (" ".join(f"{c}{i}" for i in range(100)) for c in "abcd")
+    rows = [(None, one), (3, one + " x"), (4, one + " y"), (None, two), (7, two + " x"), (4, three), (9, three + " x"),
+            (None, four), (None, four + " x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter((r["doc_id"], r["component_id"]) for r in similar.similar_groups(docs).collect())
+    assert got == Counter([(None, 3), (3, 3), (4, 3), (None, 7), (7, 7), (4, 4), (9, 4), (None, None), (None, None)])
+    kept = similar.one_of_each_group(docs).collect()
+    assert sorted((r["text"][0], r["doc_id"]) for r in kept) == [("a", 3), ("b", 7), ("c", 4), ("d", None)]
+
+
 @pytest.mark.parametrize("frequent", [1, 5, 1000])
 def test_removed_repeats_equal_a_search_of_all_strings(docs, frequent):
     texts = [(r[0], (r[1] or "").encode()) for r in _texts()]
