@@ -3,7 +3,8 @@
 The request table's append-only folder is read as a file stream, so each
 file is processed once; on top of that, rows at or below the stored
 high-water id are never announced again (for example after files are
-rewritten).  Scores are written to snapshots in a separate folder, never to
+rewritten).  A backlog can take several micro-batches, whose files need not
+be in id order; all of them start from the id stored before the first.  Scores are written to snapshots in a separate folder, never to
 the append-only one, so a write-back can never look like an insert.
 """
 
@@ -42,6 +43,9 @@ def read_high_water(spark: SparkSession, state_dir: str) -> int | None:
     return None if row is None else row[0]
 
 
+BACKLOG = "number long, start long, done boolean"
+
+
 def start_capture(spark: SparkSession, needs_stream: DataFrame, out_dir: str, checkpoint_dir: str,
                   state_dir: str, topic: str | None = None, available_now: bool = False):
     """Stream insert events (or, with ``topic``, topic records) to ``out_dir`` per micro-batch.
@@ -49,10 +53,25 @@ def start_capture(spark: SparkSession, needs_stream: DataFrame, out_dir: str, ch
     After each micro-batch the new high-water id is stored in ``state_dir``.
     The id that a micro-batch starts from is stored before its events are
     written, so a micro-batch that is replayed after a failure announces the
-    same rows again instead of none.
+    same rows again instead of none.  So is the id that a run starts from: if
+    the run stops before its backlog is done, the next one first works off the
+    rest from the same id.
     """
-    current = read_high_water(spark, state_dir)
     stream = hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:16]
+    backlogs = f"{state_dir}/_backlogs/{stream}"
+    try:
+        last = spark.read.schema(BACKLOG).parquet(backlogs).orderBy(F.desc("number"), F.desc("done")).first()
+    except AnalysisException:  # the first run
+        last = None
+    unfinished = last is not None and not last["done"]
+    if unfinished and not available_now:
+        start_capture(spark, needs_stream, out_dir, checkpoint_dir, state_dir, topic, available_now=True)
+        return start_capture(spark, needs_stream, out_dir, checkpoint_dir, state_dir, topic)
+    current = last["start"] if unfinished else read_high_water(spark, state_dir)
+    number = 0 if last is None else last["number"] + (not unfinished)
+
+    def note_backlog(done: bool) -> None:
+        spark.createDataFrame([(number, current, done)], BACKLOG).coalesce(1).write.mode("append").parquet(backlogs)
 
     def start_of(batch_id: int) -> int | None:
         path = f"{state_dir}/_starts/{stream}/{batch_id}"
@@ -73,7 +92,13 @@ def start_capture(spark: SparkSession, needs_stream: DataFrame, out_dir: str, ch
             events.unpersist()
 
     writer = needs_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
-    return run_available(writer) if available_now else writer.start()
+    if not unfinished:
+        note_backlog(False)
+    if not available_now:
+        return writer.start()
+    query = run_available(writer)
+    note_backlog(True)
+    return query
 
 
 def start_publish(events: DataFrame, checkpoint_dir: str, fmt: str = "parquet", path: str | None = None,

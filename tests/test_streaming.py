@@ -7,6 +7,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from advisor.config import MESSAGE_ORDER
@@ -183,6 +184,34 @@ def test_a_replayed_capture_batch_announces_the_same_rows(spark, small_dir):
     assert once() == first > 0
 
 
+@pytest.mark.parametrize("available_now", [True, False])
+def test_a_backlog_stopped_halfway_is_announced_whole(spark, small_dir, available_now):
+    run = tempfile.mkdtemp(prefix="capture-backlog-")
+    names = split_files(read_needs(spark, small_dir), f"{run}/needs", 3, ["id"])
+    for age, name in enumerate(names):  # the largest ids come first
+        os.utime(name, (1_700_000_000 - 60 * age,) * 2)
+    with open(names[1], "rb") as f:
+        whole = f.read()
+
+    def refill(data):
+        with open(names[1], "wb") as f:
+            f.write(data)
+        os.utime(names[1], (1_700_000_000 - 60,) * 2)
+
+    def start(now):
+        return start_capture(spark, append_only_stream(spark, f"{run}/needs", max_files_per_trigger=1), f"{run}/events",
+                             f"{run}/ck", f"{run}/hw", available_now=now)
+
+    refill(b"deliberately not a table, so that the run stops here")
+    with pytest.raises(Exception):
+        start(True)
+    refill(whole)
+    query = start(available_now)
+    query.stop()
+    got = [r["id"] for r in spark.read.parquet(f"{run}/events").select("id").collect()]
+    assert sorted(got) == sorted(r["id"] for r in read_needs(spark, small_dir).select("id").collect())
+
+
 def test_batches_are_cut_to_each_clients_first_records():
     big = 2**53 + 1
     rows = [(100 - i, "t", 0, 100 - i, big) for i in range(100)] + [(1, "t", 0, 1, big)]  # the last row is a copy
