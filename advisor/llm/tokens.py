@@ -34,21 +34,24 @@ class Encoder(dict):
 
     Byte-level BPE never joins a space to the word before it, so a text falls
     into independent words at its spaces, and most words of a corpus repeat.
-    Strings of special tokens in a text are ordinary text.  Ids are
-    little-endian unsigned integers of ``width`` bytes, two if the vocabulary
-    allows.
+    Strings of the vocabulary's added tokens have one id each, wherever they
+    stand.  Ids are little-endian unsigned integers of ``width`` bytes, two if
+    the vocabulary allows.
     """
 
     def __init__(self, path: str, remembered: int = 700_000):
         import tiktoken
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        special = {t["content"] for t in spec["added_tokens"]}
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = _byte_ranks({t: i for t, i in spec["model"]["vocab"].items() if t not in special})
         self._encode = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks,
                                          special_tokens={}).encode_ordinary
-        self.code, self.width = ("H", 2) if max(ranks.values()) < 1 << 16 else ("I", 4)
+        self.code, self.width = ("H", 2) if max(*ranks.values(), *special.values()) < 1 << 16 else ("I", 4)
         self.remembered = remembered
+        self._added = {t: array(self.code, [i]).tobytes() for t, i in special.items()}
+        # Of two that start at the same place the longer one counts.
+        self._any_added = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
 
     def __missing__(self, word: str) -> bytes:
         ids = array(self.code, self._encode(word)).tobytes()
@@ -59,9 +62,17 @@ class Encoder(dict):
     def ids(self, text: str, end_id: int | None = None) -> bytes:
         """The ids of one text, followed by ``end_id`` if given."""
         end = b"" if end_id is None else array(self.code, [end_id]).tobytes()
+        out, at = [], 0
+        for found in self._any_added.finditer(text):
+            out += [self._plain_ids(text[at:found.start()]), self._added[found[0]]]
+            at = found.end()
+        return b"".join([*out, self._plain_ids(text[at:]), end])
+
+    def _plain_ids(self, text: str) -> bytes:
+        """The ids of a text without added tokens."""
         if "\0" in text or _LONG_SPACE.search(text):
-            return array(self.code, self._encode(text)).tobytes() + end
-        return b"".join([self[w] for w in text.replace(" ", "\0 ").split("\0")]) + end
+            return array(self.code, self._encode(text)).tobytes()
+        return b"".join([self[w] for w in text.replace(" ", "\0 ").split("\0")])
 
     def array(self, ids: bytes) -> np.ndarray:
         """Packed ids as an array."""

@@ -125,6 +125,14 @@ def test_mixture_packing_holds_every_id_once(docs, shares):
         assert at == len(ids) == pieces[i][0]["doc_tokens"]
 
 
+@pytest.mark.parametrize("text", ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|><|endoftext|>  y\n", "<|endoftext| >", "<|ENDOFTEXT|>", ""])
+def test_added_tokens_in_a_text_have_their_own_id(text):
+    from tokenizers import Tokenizer
+    enc = encoder(vocabulary_path())
+    want = Tokenizer.from_file(vocabulary_path()).encode(text, add_special_tokens=False).ids
+    assert enc.array(enc.ids(text)).tolist() == want
+
+
 def test_every_full_sequence_has_the_target_shares():
     phase = mixture.mixing_phases([7000, 2000, 1000], None, 100)[0]
     for at in range(phase.sequences):
