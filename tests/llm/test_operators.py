@@ -184,6 +184,20 @@ def test_nearest_vectors_are_mostly_the_true_ones(spark):
     assert hits >= 0.9 * 20 * 60
 
 
+def test_small_tables_are_searched_by_the_forest_too(spark):
+    def recall(n, **settings):
+        x = np.random.default_rng(n).standard_normal((n, 16))
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+        score = x[:40] @ x.T
+        score[np.arange(min(n, 40)), np.arange(min(n, 40))] = -np.inf
+        true = {(q, int(i)) for q, s in enumerate(score) for i in np.argsort(-s)[:min(20, n - 1)]}
+        got = forest.nearest(rows, rows.filter("vec_id < 40"), **settings).collect()
+        return len(true & {(r["query_id"], r["vec_id"]) for r in got}) / len(true)
+
+    assert recall(2) == recall(15) == 1 and recall(1500) >= 0.95
+    assert recall(1500, trees=8, least=1500, share=0.1) < 1  # few trees miss some, so they are in use
+
+
 def test_toxicity_is_learnt(spark):
     rng = random.Random(2)
     words = ["".join(rng.choice("aeioulmnrst") for _ in range(rng.randint(2, 8))) for _ in range(800)]
