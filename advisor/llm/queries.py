@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advisor.llm import forest, matrices, mixture, repeats, secret_scan, shards, similar, sketch, toxicity, weights
+from advisor.llm import forest, language, matrices, mixture, repeats, secret_scan, shards, similar, toxicity, weights
 from advisor.llm.common import table
 
 
@@ -44,28 +44,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
 
 
-def version_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of each document and of an edited version, and how alike they are.
-
-    The edited version ends with the beginning of the next document, by
-    descending doc_id, in place of its last third.
-    """
-    text = F.coalesce("text", F.lit(""))
-    docs = table(spark, data_dir, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
-    docs = sketch.with_next(docs.withColumn("parts", sketch.digests(F.col("text"))), "doc_id", ["text", "parts"])
-    n = F.char_length("text").cast("long")
-    cut = F.floor(n / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), (n - cut).cast("int")), F.substring("next_text", F.lit(1), cut))
-    docs = docs.select("doc_id", n.alias("n_chars"), edited.alias("edited"), "parts", "next_parts")
-    docs = docs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "parts", "next_parts",
-                       sketch.digests(F.col("edited")).alias("edited_parts"))
-    near = F.transform(F.array("edited_parts", "next_parts"), lambda other: sketch.likeness(F.col("parts"), other))
-    return docs.select("doc_id", "n_chars", "edited_sha256", sketch.fingerprint(F.col("parts")).alias("fingerprint"),
-                       sketch.fingerprint(F.col("edited_parts")).alias("edited_fingerprint"), near.alias("near")).select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        F.col("near")[0].alias("near_edited"), F.col("near")[1].alias("near_next"))
-
-
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document enter a mix of one and a half times the corpus with weighted sources."""
     return weights.mix_sources(table(spark, data_dir, "documents")).select(
@@ -94,3 +72,12 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     left = repeats.remove_repeats(table(spark, data_dir, "documents"), length=200)
     return left.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from the labelled texts of three quarters of the ids."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = language.fit_languages(docs.filter(~held_out))
+    return language.predict_language(docs.drop("lang"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
