@@ -141,6 +141,6 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
             x["start"] >= state["at"], F.concat(state["out"], before, F.lit(mark))).otherwise(state["out"]).alias("out"))
 
     clean = F.aggregate("secrets", zero, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.lit(2**31 - 1))))
-    found = find_secrets(docs)
+    found = find_secrets(docs.select(F.struct("*").alias("doc"), "text"))
     fixed = F.when(F.size("secrets") > 0, clean).otherwise(text)
-    return found.select(*[fixed.alias(c) if c == "text" else F.col(c) for c in docs.columns])
+    return found.select(*[fixed.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -121,10 +121,16 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, sh
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The mixed corpus: each document as often as ``mix_sources`` gives it copies, with its own columns."""
-    taken = mix_sources(docs, **settings).select(F.col("doc_id").alias("d"), F.col("text_hash").alias("h"), "copies")
-    # Repeated rows have one number of copies.
-    taken = taken.groupBy("d", "h").agg(F.max("copies").alias("copies"))
-    keyed = docs.join(taken, F.col("doc_id").cast("long").eqNullSafe(F.col("d")) & (F.xxhash64("text") == F.col("h")))
-    return (keyed.filter(F.col("copies") > 0).withColumn("d", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
-            .select(*[keyed[c] for c in docs.columns]))
+    """The mixed corpus: each document as often as ``mix_sources`` gives it copies, with its own columns.
+
+    Rows with the same doc_id and text share the copies that they get together.
+    """
+    taken = mix_sources(docs, **settings).groupBy("doc_id", "text_hash").agg(F.sum("copies").cast("int").alias("copies"),
+                                                                             F.count(F.lit(1)).alias("rows"))
+    taken = stage(taken.select(F.col("doc_id").alias("d"), F.col("text_hash").alias("h"), "copies", "rows"), "document-copies")
+    keyed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    keyed = keyed.join(taken, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")))
+    repeated = F.col("rows") > 1
+    if not taken.filter(repeated).isEmpty():  # one of several equal rows stands for all of them
+        keyed = keyed.filter(~repeated).unionByName(keyed.filter(repeated).dropDuplicates(["doc_id", "text_hash"]))
+    return keyed.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("doc.*")
