@@ -9,13 +9,12 @@ sequences of tokens.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from advisor.llm.common import stage, table
 from advisor.llm.mixture import pack_mixture
 from advisor.llm.secret_scan import redact_secrets
 from advisor.llm.similar import one_of_each_group
-from advisor.llm.toxicity import fit_toxicity, is_held_out, score_toxicity
+from advisor.llm.toxicity import fit_toxicity, is_held_out, without_toxic
 from advisor.llm.weights import mixed_documents
 
 #: Documents with this score or more are rejected.
@@ -26,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """The documents that the language models do not take for toxic; labels of a third of the ids stay unseen."""
     labels = table(spark, data_dir, "labels").filter(~is_held_out())
     model = fit_toxicity(docs.filter(~is_held_out()), labels)
-    return score_toxicity(docs, model).filter(F.col("toxicity") < TOXIC_FROM).select(*docs.columns)
+    return without_toxic(docs, model, TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
