@@ -31,7 +31,7 @@ def _sole_object(value: Column, use) -> Column:
     """
     framed = F.concat(F.lit("["), value.cast("string"), F.lit(',{"_end":1}]'))
     fields = StructType([*PAYLOAD_SCHEMA.fields, StructField("_end", IntegerType())])
-    parsed = F.from_json(framed, ArrayType(fields), {"allowSingleQuotes": "false"})
+    parsed = F.from_json(framed, ArrayType(fields), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     sole = lambda x: (F.size(x) == 2) & F.get(x, F.lit(0)).isNotNull() & (F.get(x, F.lit(1))["_end"] == 1)
     return F.get(F.transform(F.array(parsed), lambda x: F.when(sole(x), use(F.get(x, F.lit(0))))), F.lit(0))
 

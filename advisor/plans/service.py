@@ -16,6 +16,7 @@ from advisor.operators.messages import valid_messages
 from advisor.operators.scoring import VALID_NEEDS_SQL_CTE
 from advisor.plans.advice import advise
 from advisor.plans.runs import run_append_requests, run_snapshot, write_table
+from advisor.sources.snapshots import read_current
 
 
 def unserved_requests(needs: DataFrame, records: DataFrame, n: int = QUOTA) -> DataFrame:
@@ -55,14 +56,16 @@ def quota_sizing(records: DataFrame, needs: DataFrame, largest: int = 20) -> Dat
 def announce(rows: DataFrame, records: DataFrame, topic_dir: str) -> DataFrame:
     """Append one topic record per request row to a folder, in id order after all of ``records``.
 
-    Requests that the folder already announces are left out.  Returns the folder's records, with their ids.
+    The records have a partition of their own (-1), in which the offset is the
+    request's id, so they can't be taken for copies of records that the topic
+    gets later.  Requests that the folder already announces are left out.  Returns the folder's records, with their ids.
     """
     spark = rows.sparkSession
-    last = records.agg(F.max("timestamp").alias("time"), F.max("offset").alias("offset")).first()
+    last = records.agg(F.max("timestamp").alias("time")).first()
     time = F.current_timestamp() if last["time"] is None else F.lit(last["time"]) + F.expr("INTERVAL 1 SECOND")
     columns = {"key": F.col("client_id").cast("string").cast("binary"),
                "value": format_payload(F.col("id"), F.col("client_id")).cast("binary"),
-               "topic": F.lit(DEFAULT_TOPIC), "partition": F.lit(0), "offset": F.lit((last["offset"] or 0) + 1) + F.col("id"),
+               "topic": F.lit(DEFAULT_TOPIC), "partition": F.lit(-1), "offset": F.col("id"),
                "timestamp": time, "timestampType": F.lit(0)}
     new = rows.select("id", *[columns[f.name].cast(f.dataType).alias(f.name) for f in NOTIFICATION_SCHEMA.fields])
     try:
@@ -80,7 +83,9 @@ def serve_new_requests(forms: DataFrame, needs: DataFrame, records: DataFrame, p
     Writes under ``out_dir``: ``appended`` (request rows), ``quarantine``
     (forms without a client), ``announced`` (topic records), ``needs``
     (snapshots of the request table with the new scores) and ``served``, the
-    result.  A second run with the same forms appends and announces nothing.
+    result.  A second run with the same forms appends and announces nothing;
+    one with other forms adds to the last snapshot, whichever request table it
+    is given.
     """
     rows = run_append_requests(forms, needs, f"{out_dir}/appended", f"{out_dir}/quarantine")
     sent = announce(rows, records, f"{out_dir}/announced")
@@ -88,7 +93,10 @@ def serve_new_requests(forms: DataFrame, needs: DataFrame, records: DataFrame, p
                 .join(sent.select("id", *RECORD_KEY), RECORD_KEY).select("id"))
     admitted = write_table(admitted, f"{out_dir}/admitted")
     advice = write_table(advise(rows.join(admitted, "id", "left_semi").select(*NEEDS_COLUMNS), products, net), f"{out_dir}/advice")
-    table = needs.unionByName(rows.select(*NEEDS_COLUMNS))
+    current = read_current(needs.sparkSession, f"{out_dir}/needs")
+    table = needs.select(*NEEDS_COLUMNS) if current is None else current
+    for more in (needs, rows):
+        table = table.unionByName(more.select(*NEEDS_COLUMNS).join(table.select("id"), "id", "left_anti"))
     run_snapshot(apply_scores(table, advice.select("id", "risk_propensity")), f"{out_dir}/needs")
     served = (rows.select("request_ref", "id", "client_id")
               .join(admitted.withColumn("admitted", F.lit(True)), "id", "left")

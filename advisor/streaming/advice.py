@@ -8,10 +8,10 @@
 Every micro-batch writes its rows under ``<out>/<table>/batch_id=<n>``,
 overwriting only that folder, so replaying a batch after a failure changes
 nothing.  The request table and the catalogue are read afresh in every
-micro-batch, so new requests and catalogue changes are seen at once.  The
-advice rows double as the write-back log: ``write_back_snapshot`` applies
-the latest score of every id to the request table as a new committed
-snapshot, rewriting the table once per call instead of once per batch.
+micro-batch, so new requests and catalogue changes are seen at once.  Scores
+are written back to a score log beside the request table: a micro-batch
+writes only its own scores, and ``with_logged_scores`` reads the request
+table with the latest score of every id in place.
 """
 
 from __future__ import annotations
@@ -27,10 +27,9 @@ from advisor.functions.network import Network
 from advisor.functions.payload import reject_reason
 from advisor.operators.matching import with_product_counts
 from advisor.operators.messages import with_payload
-from advisor.operators.predictions import apply_scores
 from advisor.operators.requests import lookup_requests
 from advisor.plans.advice import ADVICE_COLUMNS, score_rows
-from advisor.sources.snapshots import write_snapshot
+from advisor.sources.score_log import log_scores
 from advisor.streaming.quota_state import admit_stream
 from advisor.streaming.runner import run_all_available
 
@@ -66,12 +65,11 @@ def within_id_range(needs: DataFrame, admitted: DataFrame) -> DataFrame:
 
 
 def advice_batch_writer(out_dir: str, read_needs: Callable[[], DataFrame], read_products: Callable[[], DataFrame],
-                        net: Network | None = None, snapshot_dir: str | None = None, write_back_every: int = 1):
+                        net: Network | None = None, score_log: str | None = None):
     """The ``foreachBatch`` function: admitted messages of one micro-batch -> advice and rejects.
 
-    With ``snapshot_dir``, every ``write_back_every``-th micro-batch also
-    commits a snapshot of the request table with all scores so far.  Its
-    version comes from the batch id, so a replay commits nothing twice.
+    With ``score_log``, the scores are also written back to that log, in a
+    version named by the batch id, so a replay writes nothing twice.
     """
 
     def process(admitted: DataFrame, batch_id: int) -> None:
@@ -88,8 +86,10 @@ def advice_batch_writer(out_dir: str, read_needs: Callable[[], DataFrame], read_
                 rows.unpersist()
         finally:
             admitted.unpersist()
-        if snapshot_dir and (batch_id + 1) % write_back_every == 0:
-            write_back_snapshot(admitted.sparkSession, read_needs(), out_dir, snapshot_dir, batch_id + 1)
+        if score_log:
+            spark = admitted.sparkSession
+            written = spark.read.schema("id long, risk_propensity double").parquet(batch_folder(out_dir, "advice", batch_id))
+            log_scores(written, score_log, batch_id)
 
     return process
 
@@ -97,22 +97,20 @@ def advice_batch_writer(out_dir: str, read_needs: Callable[[], DataFrame], read_
 def start_advice_stream(records: DataFrame, out_dir: str, checkpoint_dir: str,
                         read_needs: Callable[[], DataFrame], read_products: Callable[[], DataFrame],
                         n: int = QUOTA, net: Network | None = None, available_now: bool = False,
-                        processing_time: str | None = None, snapshot_dir: str | None = None,
-                        write_back_every: int = 1):
+                        processing_time: str | None = None, score_log: str | None = None):
     """Start the rejects query and the quota + advice query over a stream of topic records.
 
     Returns the two streaming queries (or runs them to completion when
     ``available_now``).  Restarting with the same ``checkpoint_dir`` resumes
     after the last committed offsets with the quota state intact.  With
-    ``snapshot_dir`` the scores are written back while the stream runs; each
-    time rewrites the request table, so choose ``write_back_every`` by its size.
+    ``score_log`` each micro-batch writes its scores back to that folder.
     """
     decoded = decode_stream(records)
     rejects_writer = (message_rejects(decoded).writeStream.format("parquet")
                       .option("checkpointLocation", f"{checkpoint_dir}/rejects")
                       .option("path", f"{out_dir}/message_rejects"))
     admitted = admit_stream(decoded.filter(F.col("id").isNotNull()), n)
-    process = advice_batch_writer(out_dir, read_needs, read_products, net, snapshot_dir, write_back_every)
+    process = advice_batch_writer(out_dir, read_needs, read_products, net, score_log)
     advice_writer = (admitted.writeStream.foreachBatch(process)
                      .option("checkpointLocation", f"{checkpoint_dir}/advice"))
     if available_now:
@@ -130,9 +128,3 @@ def read_advice(spark: SparkSession, out_dir: str) -> DataFrame:
     return (rows.groupBy("id").agg(latest.alias("a"))
             .select("id", *[F.col(f"a.{c}").alias(c) for c in ADVICE_COLUMNS if c != "id"]))
 
-
-def write_back_snapshot(spark: SparkSession, needs: DataFrame, out_dir: str, snapshot_dir: str,
-                        version: int) -> bool:
-    """Apply the latest streamed score of every id to ``needs`` and commit it as a new snapshot."""
-    scores = read_advice(spark, out_dir).select("id", "risk_propensity")
-    return write_snapshot(apply_scores(needs, scores), snapshot_dir, version)

@@ -4,8 +4,11 @@ The request table's append-only folder is read as a file stream, so each
 file is processed once; on top of that, rows at or below the stored
 high-water id are never announced again (for example after files are
 rewritten).  A backlog can take several micro-batches, whose files need not
-be in id order; all of them start from the id stored before the first.  Scores are written to snapshots in a separate folder, never to
-the append-only one, so a write-back can never look like an insert.
+be in id order; all of them start from the id stored before the first.  Once
+a live stream has worked off its backlog, each micro-batch starts from the
+largest id announced by those before it.  Scores are written to a folder of
+their own, never to the append-only one, so a write-back can never look like
+an insert.
 """
 
 from __future__ import annotations
@@ -64,9 +67,9 @@ def start_capture(spark: SparkSession, needs_stream: DataFrame, out_dir: str, ch
     except AnalysisException:  # the first run
         last = None
     unfinished = last is not None and not last["done"]
-    if unfinished and not available_now:
+    if not available_now:  # what has gathered so far is a backlog; the live stream follows it
         start_capture(spark, needs_stream, out_dir, checkpoint_dir, state_dir, topic, available_now=True)
-        return start_capture(spark, needs_stream, out_dir, checkpoint_dir, state_dir, topic)
+        unfinished = False
     current = last["start"] if unfinished else read_high_water(spark, state_dir)
     number = 0 if last is None else last["number"] + (not unfinished)
 
@@ -82,20 +85,23 @@ def start_capture(spark: SparkSession, needs_stream: DataFrame, out_dir: str, ch
             return current
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal current
         events = insert_events(batch, start_of(batch_id)).persist()
         try:
             out = events.select("id", "client_id", "value") if topic is None else topic_records(events, topic)
             out.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
             (events.agg(F.max("id").alias("high_water")).filter(F.col("high_water").isNotNull())
              .coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}"))
+            if not available_now:
+                current = read_high_water(spark, state_dir)
         finally:
             events.unpersist()
 
     writer = needs_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
-    if not unfinished:
-        note_backlog(False)
     if not available_now:
         return writer.start()
+    if not unfinished:
+        note_backlog(False)
     query = run_available(writer)
     note_backlog(True)
     return query

@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advisor.config import RECORD_KEY
 from advisor.session import new_run_dir
 from advisor.sources import tables as t
-from advisor.sources.snapshots import read_current
-from advisor.streaming.advice import (decode_stream, message_rejects, read_advice, start_advice_stream,
-                                      write_back_snapshot)
+from advisor.sources.score_log import with_logged_scores
+from advisor.streaming.advice import decode_stream, message_rejects, read_advice, start_advice_stream
 from advisor.streaming.capture import insert_events, start_capture, start_publish
+from advisor.streaming.seen_offsets import each_record_once
 from advisor.streaming.monitor import read_hourly_traffic, start_hourly_traffic
 from advisor.streaming.quota_state import admit_stream
 from advisor.streaming.runner import run_all_available, run_available
@@ -39,7 +38,7 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic read as a stream, every record once, exactly as stored."""
     run = new_run_dir(spark, "read-notifications")
-    records = _records(spark, data_dir).dropDuplicates(RECORD_KEY)
+    records = each_record_once(_records(spark, data_dir))
     run_available(records.writeStream.format("parquet").option("checkpointLocation", f"{run}/checkpoint")
                   .option("path", f"{run}/records"))
     return spark.read.schema(records.schema).parquet(f"{run}/records")
@@ -59,12 +58,11 @@ def client_quota_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advice_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streaming advice job; scores are then written back as a new request snapshot."""
+    """The streaming advice job; each micro-batch writes its scores back to the request table's score log."""
     run = new_run_dir(spark, "advice-stream")
     start_advice_stream(_records(spark, data_dir), f"{run}/out", f"{run}/checkpoint",
                         lambda: t.read_needs(spark, data_dir), lambda: t.read_products(spark, data_dir),
-                        available_now=True)
-    write_back_snapshot(spark, t.read_needs(spark, data_dir), f"{run}/out", f"{run}/needs", 1)
+                        available_now=True, score_log=f"{run}/scores")
     return read_advice(spark, f"{run}/out")
 
 
@@ -73,9 +71,8 @@ def stream_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-write-back")
     start_advice_stream(_records(spark, data_dir), f"{run}/out", f"{run}/checkpoint",
                         lambda: t.read_needs(spark, data_dir), lambda: t.read_products(spark, data_dir),
-                        available_now=True, snapshot_dir=f"{run}/needs")
-    current = read_current(spark, f"{run}/needs")
-    return t.read_needs(spark, data_dir) if current is None else current
+                        available_now=True, score_log=f"{run}/scores")
+    return with_logged_scores(t.read_needs(spark, data_dir), f"{run}/scores")
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,3 +34,9 @@ def test_a_day_without_clients_counts_none(spark):
     found = approx_distinct_clients_daily(records_df(spark, [
         record(1, {"id": 1, "client_id": 3}, seconds=0), record(2, {"id": 2, "client_id": None}, seconds=day)])).collect()
     assert sorted(r["est_clients"] for r in found) == [0, 1]
+
+
+def test_values_with_bare_non_numbers_are_no_json(spark):
+    values = ['{"id":5,"client_id":7,"z":NaN}', '{"id":5,"client_id":7,"z":-Infinity}', '{"id":5,"client_id":7,"z":"NaN"}']
+    got = spark.createDataFrame([(v,) for v in values], "value string").select(decode_payload(F.col("value")).alias("p")).collect()
+    assert [r["p"] and r["p"]["id"] for r in got] == [None, None, 5]

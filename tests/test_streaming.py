@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 from advisor.config import MESSAGE_ORDER
 from advisor.operators.quota import client_quota
 from advisor.plans.advice import SERVED_NEEDS_SQL, advice_backfill
-from advisor.sources.snapshots import committed_versions, read_current
+from advisor.sources.score_log import live_segments, with_logged_scores
 from advisor.sources.tables import read_needs, read_notifications, read_products
 from advisor.streaming.advice import advice_batch_writer, read_advice, start_advice_stream
 from advisor.streaming.capture import start_capture
 from advisor.streaming.monitor import read_hourly_traffic, start_hourly_traffic
 from advisor.streaming.quota_state import admit_stream, first_of_each_client
 from advisor.streaming.runner import run_available
+from advisor.streaming.seen_offsets import each_record_once, merged, outside
 from advisor.streaming.sources import append_only_stream, notification_stream
 from advisor.operators.messages import hourly_traffic, with_payload
 from tests.compare import assert_same_rows, duck_rows, spark_rows
@@ -97,16 +99,18 @@ def test_scores_are_written_back_while_streaming_and_after_a_restart(spark, odd_
     split_files(read_notifications(spark, odd_dir), f"{run}/all", 3, MESSAGE_ORDER)
     os.mkdir(f"{run}/src")
     files = sorted(os.listdir(f"{run}/all"))
-    versions = []
+    segments = []
     for arriving in (files[:2], files[2:]):
         for name in arriving:
             os.link(f"{run}/all/{name}", f"{run}/src/{name}")
         start_advice_stream(notification_stream(spark, f"{run}/src", max_files_per_trigger=1), f"{run}/out", f"{run}/ck",
                             lambda: read_needs(spark, odd_dir), lambda: read_products(spark, odd_dir),
-                            available_now=True, snapshot_dir=f"{run}/needs")
-        versions.append(len(committed_versions(spark, f"{run}/needs")))
-    assert 2 <= versions[0] < versions[1]
-    assert_same_rows(spark_rows(read_current(spark, f"{run}/needs")), duck_rows(duck(odd_dir), SERVED_NEEDS_SQL))
+                            available_now=True, score_log=f"{run}/scores")
+        segments.append(len(live_segments(spark, f"{run}/scores")))
+    assert 2 <= segments[0] < segments[1]
+    assert spark.read.parquet(f"{run}/scores/segments/*").count() == spark.read.parquet(f"{run}/out/advice").count()
+    assert_same_rows(spark_rows(with_logged_scores(read_needs(spark, odd_dir), f"{run}/scores")),
+                     duck_rows(duck(odd_dir), SERVED_NEEDS_SQL))
 
 
 def test_hourly_traffic_stream_equals_batch(spark, odd_dir):
@@ -223,3 +227,43 @@ def test_batches_are_cut_to_each_clients_first_records():
     kept = [(r["client_id"], r["offset"]) for out in first_of_each_client(3)([batch]) for r in out.to_pylist()]
     assert sorted(kept, key=str) == sorted([(big, 1), (big, 2), (big, 3), (None, 0), (None, 1), (None, 2), (5, 7)], key=str)
     assert all(out.num_rows == 0 for out in first_of_each_client(3)([batch.slice(0, 0)]))
+
+
+def test_a_live_stream_announces_rewritten_rows_once(spark):
+    run = tempfile.mkdtemp(prefix="capture-live-")
+    rows = spark.createDataFrame([(i, 7) for i in range(10)], "id long, client_id long").coalesce(1)
+    rows.write.parquet(f"{run}/needs")
+    query = start_capture(spark, append_only_stream(spark, f"{run}/needs", rows.schema), f"{run}/events", f"{run}/ck", f"{run}/hw")
+    try:
+        for more in (0, 5, 5):
+            if more:  # the same rows again, with new ones
+                spark.range(more, more + 10).selectExpr("id", "7L AS client_id").coalesce(1).write.mode("append").parquet(f"{run}/needs")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r["id"] for r in spark.read.parquet(f"{run}/events").collect()) == list(range(15))
+
+
+def test_each_record_is_read_once_with_few_ranges_in_state(spark, odd_dir):
+    run = tempfile.mkdtemp(prefix="read-once-")
+    recs = read_notifications(spark, odd_dir)
+    split_files(recs.unionByName(recs.limit(50)), f"{run}/src", 3, ["offset"])  # the last file repeats none, the first ones do
+    split_files(recs.limit(200), f"{run}/late", 1, ["offset"])
+    for files in ("src", "{src,late}"):
+        records = each_record_once(notification_stream(spark, f"{run}/{files}", max_files_per_trigger=1))
+        run_available(records.writeStream.format("parquet").option("checkpointLocation", f"{run}/ck").option("path", f"{run}/out"))
+    got = spark.read.schema(records.schema).parquet(f"{run}/out")
+    assert_same_rows(spark_rows(got), spark_rows(recs.dropDuplicates(["topic", "partition", "offset"])))
+
+
+def test_ranges_of_seen_offsets_merge_as_gaps_close():
+    rng, seen = np.random.default_rng(5), set()
+    starts, ends = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for _ in range(60):
+        offsets = np.unique(rng.integers(0, 400, rng.integers(0, 30)))
+        new = offsets[outside(offsets, starts, ends)]
+        assert set(new.tolist()) == set(offsets.tolist()) - seen
+        starts, ends = merged(new, starts, ends)
+        seen |= set(offsets.tolist())
+        assert [o for a, b in zip(starts, ends) for o in range(a, b + 1)] == sorted(seen)
+        assert len(starts) == sum(o - 1 not in seen for o in seen)
