@@ -75,16 +75,14 @@ def duplicate_notifications(records: DataFrame) -> DataFrame:
             .filter(F.col("n_records") > 1))
 
 
-def late_notifications(records: DataFrame, threshold_seconds: float = 60.0,
-                       block_size: int = 65536) -> DataFrame:
-    """Records whose time lies more than ``threshold_seconds`` before an earlier-offset record's time.
-
-    ``prior_max`` is the running maximum of record time in offset order within
-    each (topic, partition).  A topic partition can hold a large share of all
-    records, so the running maximum is computed as a distributed prefix: the
-    offsets are cut into blocks, each block takes a running maximum of its
-    own rows, and the maximum of all earlier blocks (a small table with one
-    row per block) is carried in.
+def with_prior_max(records: DataFrame, block_size: int = 65536) -> DataFrame:
+    """Distinct records (topic, partition, offset, timestamp) with ``prior_max``, the largest time at smaller offsets.
+
+    A topic partition can hold a large share of all records, so the running
+    maximum is computed as a distributed prefix: the offsets are cut into
+    blocks, each block takes a running maximum of its own rows, and the
+    maximum of all earlier blocks (a small table with one row per block) is
+    carried in.  The first record of a topic partition has none.
     """
     recs = (distinct_records(records, ["timestamp"])
             .withColumn("_blk", F.floor(F.col("offset") / F.lit(block_size))))
@@ -95,15 +93,26 @@ def late_notifications(records: DataFrame, threshold_seconds: float = 60.0,
     carry = (recs.groupBy("topic", "partition", "_blk").agg(F.max("timestamp").alias("_blk_max"))
              .withColumn("_carry", F.max("_blk_max").over(earlier_blocks))
              .select("topic", "partition", "_blk", "_carry"))
-    with_prior = (recs.withColumn("_in_block", F.max("timestamp").over(in_block))
-                  .join(carry, ["topic", "partition", "_blk"], "left")
-                  .withColumn("_prior_max", F.greatest("_in_block", "_carry")))
-    lag = (F.unix_micros(F.col("_prior_max")) - F.unix_micros(F.col("timestamp"))) / F.lit(1e6)
-    return (with_prior.withColumn("lag_seconds", lag)
+    return (recs.withColumn("_in_block", F.max("timestamp").over(in_block))
+            .join(carry, ["topic", "partition", "_blk"], "left")
+            .select(*RECORD_KEY, "timestamp", F.greatest("_in_block", "_carry").alias("prior_max")))
+
+
+def late_notifications(records: DataFrame, threshold_seconds: float = 60.0,
+                       block_size: int = 65536) -> DataFrame:
+    """Records whose time lies more than ``threshold_seconds`` before an earlier-offset record's time."""
+    lag = (F.unix_micros(F.col("prior_max")) - F.unix_micros(F.col("timestamp"))) / F.lit(1e6)
+    return (with_prior_max(records, block_size).withColumn("lag_seconds", lag)
             .filter(F.col("lag_seconds") > threshold_seconds)
             .select(*RECORD_KEY, "timestamp", "lag_seconds"))
 
 
+def arrival_days(records: DataFrame) -> DataFrame:
+    """The UTC day on which each distinct record reached its topic partition: that of the latest time up to its offset."""
+    arrived = F.greatest("timestamp", "prior_max")
+    return with_prior_max(records).select(*RECORD_KEY, utc_day(arrived).alias("day"))
+
+
 def partition_offsets(records: DataFrame) -> DataFrame:
     """Per topic partition: record count, offset range, offsets missing from it and time range."""
     recs = distinct_records(records, ["timestamp"])

@@ -18,6 +18,7 @@ from advisor.streaming.advice import decode_stream, message_rejects, read_advice
 from advisor.streaming.capture import insert_events, start_capture, start_publish
 from advisor.streaming.seen_offsets import each_record_once
 from advisor.streaming.monitor import read_hourly_traffic, start_hourly_traffic
+from advisor.streaming.quota_audit import audit_quota_state, replay_by_day
 from advisor.streaming.quota_state import admit_stream
 from advisor.streaming.runner import run_all_available, run_available
 from advisor.streaming.sources import append_only_stream, notification_stream
@@ -57,6 +58,12 @@ def client_quota_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(admitted.schema).parquet(f"{run}/admitted")
 
 
+def quota_state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state that the streaming quota keeps after a replay of the archive by arrival days, beside the batch quota."""
+    records = t.read_notifications(spark, data_dir)
+    return audit_quota_state(records, replay_by_day(records, new_run_dir(spark, "quota-state-audit")))
+
+
 def advice_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming advice job; each micro-batch writes its scores back to the request table's score log."""
     run = new_run_dir(spark, "advice-stream")
