@@ -28,13 +28,16 @@ shows it is small; otherwise it is an ordinary shuffle join, which AQE
 splits when one bucket is hot.
 
 Pairs are produced by one equi-join on a packed (flag family, flag, risk
-bucket) key, each product copied into its own and every higher bucket.  The
+bucket) key, each product copied into its own and every higher bucket, or for
+large catalogues on cells that hold equally many products.  The
 best products per request and the per-group reports work from per-key sorted
 risks and counts and never list pairs.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +45,7 @@ from advisor.operators.scoring import SCORED_SQL_CTE
 
 RISK_BUCKETS = 1024
 PAIR_BUCKETS = 64
+MOST_CUTS = 1024
 BROADCAST_MAX_ROWS = 2_000_000
 
 # (product key columns, request key columns, sign) of the inclusion-exclusion terms.
@@ -209,6 +213,68 @@ def _pair_key(family, flag, bucket) -> F.Column:
     return (F.shiftleft(flag.cast("long"), 16) + F.shiftleft(family.cast("long"), 8) + bucket.cast("long"))
 
 
+def _flag_probes(income, accumulation) -> F.Column:
+    """Both flags of a row as (fam, flag): family 0 for the income flag, 1 for the accumulation flag."""
+    return F.explode(F.array(F.struct(F.lit(0).alias("fam"), income.alias("flag")),
+                             F.struct(F.lit(1).alias("fam"), accumulation.alias("flag"))))
+
+
+def risk_cells(catalogue: DataFrame, per_cell: int) -> tuple[list[float], list[int]]:
+    """Cuts of risk into cells of about ``per_cell`` products, however the risks are clustered.
+
+    Returns the cuts and, for each stretch between them, its first cell, with
+    the number of all cells at the end.  A stretch that one risk value fills
+    has several cells.  There are ``MOST_CUTS`` cuts at most.
+    """
+    n = catalogue.count()
+    wanted = min(math.ceil(n / per_cell), MOST_CUTS)
+    shares = [i / wanted for i in range(1, wanted)]
+    cuts = sorted(set(catalogue.approxQuantile("risk", shares, 0.25 / wanted))) if shares else []
+    sizes = dict(catalogue.groupBy(_stretch(F.col("risk"), cuts).alias("b")).count().collect())
+    first = [0]
+    for b in range(len(cuts) + 1):
+        first.append(first[-1] + max(1, math.ceil(sizes.get(b, 0) / per_cell)))
+    return cuts, first
+
+
+def _stretch(x, cuts: list[float]) -> F.Column:
+    """The number of cuts at or below ``x``."""
+    return F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<double>"), lambda cut: cut <= x))
+
+
+def match_in_cells(requests: DataFrame, products: DataFrame, score: str, carry: list[str],
+                   per_cell: int = 4096, requests_per_cell: int = 65536) -> DataFrame:
+    """Every fitting pair, for catalogues of any size: an equi-join on cells of bounded size.
+
+    Each product lies in one cell of about ``per_cell`` products of similar
+    risk.  A request looks into every cell up to that of its own score, and
+    requests are dealt to groups of about ``requests_per_cell``, so no key
+    joins more than the product of both.  Products are copied once for each
+    group and requests once for each cell; either is little beside the pairs.
+    """
+    catalogue = fitting_catalogue(products).select("product_id", "income", "accumulation", F.col("risk").alias("product_risk"))
+    cuts, first = risk_cells(catalogue.withColumnRenamed("product_risk", "risk"), per_cell)
+    starts = F.array(*map(F.lit, first))
+    groups = max(1, math.ceil(requests.count() / requests_per_cell))
+    b = _stretch(F.col("product_risk"), cuts)
+    start, end = F.element_at(starts, b + 1), F.element_at(starts, b + 2)
+    offered = (catalogue.select("product_id", "product_risk", F.col("income").alias("_p_inc"),
+                                (start + F.pmod(F.xxhash64("product_id"), end - start)).cast("int").alias("_cell"),
+                                _flag_probes(F.col("income"), F.col("accumulation")).alias("_f"))
+               .withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
+    last = F.element_at(starts, _stretch(F.col("_s"), cuts) + 2) - 1
+    asked = (requests.select(*carry, F.col("income_investment").alias("_r_inc"), F.col("accumulation_investment").alias("_r_acc"),
+                             F.col(score).alias("_s")).filter(_usable_score(F.col("_s")))
+             .select(*carry, "_r_inc", "_s", F.pmod(F.xxhash64(*carry), F.lit(groups)).cast("int").alias("_asks"),
+                     last.alias("_last"), _flag_probes(F.col("_r_inc"), F.col("_r_acc")).alias("_q"))
+             .withColumn("_upto", F.explode(F.sequence(F.lit(0), F.col("_last")))))
+    same = ((F.col("_q.fam") == F.col("_f.fam")) & (F.col("_q.flag") == F.col("_f.flag"))
+            & (F.col("_upto") == F.col("_cell")) & (F.col("_asks") == F.col("_group")))
+    first_probe_only = (F.col("_f.fam") == 0) | ~F.coalesce(F.col("_p_inc") == F.col("_r_inc"), F.lit(False))
+    return (asked.join(offered, same & (F.col("product_risk") <= F.col("_s")) & first_probe_only)
+            .select(*carry, "product_id", "product_risk"))
+
+
 def match_products(requests: DataFrame, products: DataFrame, score: str = "risk_propensity",
                    carry: list[str] | None = None, small: bool | None = None) -> DataFrame:
     """Every fitting (request, product) pair: ``carry`` request columns, product_id, product_risk.
@@ -219,16 +285,15 @@ def match_products(requests: DataFrame, products: DataFrame, score: str = "risk_
     income probe already produced.  Each product is copied into its own and
     every higher risk bucket, so a request meets exactly the products of
     buckets at or below its own and only pairs of its own bucket need the
-    exact risk comparison to matter.  It is a hash join: broadcast when the
-    size check passes, shuffled (and split by AQE when a key is hot)
-    otherwise.
+    exact risk comparison to matter.  That is a broadcast hash join, taken
+    when the size check passes; larger catalogues are matched in cells.
     """
     carry = ["id"] if carry is None else carry
     if small is None:
         small = catalogue_is_small(products, BROADCAST_MAX_ROWS // (2 * PAIR_BUCKETS))
-    spread = _pair_catalogue(products)
-    if small:
-        spread = F.broadcast(spread)
+    if not small:
+        return match_in_cells(requests, products, score, carry)
+    spread = F.broadcast(_pair_catalogue(products))
     req = requests.select(*carry, F.col("income_investment").alias("_r_inc"),
                           F.col("accumulation_investment").alias("_r_acc"), F.col(score).alias("_s"))
     probes = req.select(*carry, "_r_inc", "_s", risk_bucket(F.col("_s"), PAIR_BUCKETS).alias("_rb"),

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from advisor.operators import matching
 from advisor.operators.matching import match_products, product_eligibility, top_products, with_product_counts
 from tests.helpers import products_df
 
@@ -140,3 +144,23 @@ def test_served_by_asset_class_hand_cases(spark):
     # bond/EUR serves requests 1 and 2; fund/USD only request 2 (product 5 on its accumulation flag);
     # the group without an asset class serves 1, 2 and 4 (0 = 0 matches); a NULL risk serves nobody.
     assert got == {("bond", "EUR"): 2, ("fund", "USD"): 1, (None, "EUR"): 3, ("cash", "GBP"): 0}
+
+
+def test_large_catalogues_are_matched_in_cells_of_bounded_size(spark):
+    rng = random.Random(3)
+    risks = [0.5] * 400 + [rng.gauss(0.52, 0.001) for _ in range(300)] + [rng.random() for _ in range(100)] + [None, math.nan]
+    flag = lambda: rng.choice([0, 1, None])
+    products = [(i, flag(), flag(), r) for i, r in enumerate(risks)]
+    scores = [0.5] * 20 + [rng.gauss(0.52, 0.002) for _ in range(60)] + [0.0, 1.0, None, math.nan]
+    requests = [(i, flag(), flag(), s) for i, s in enumerate(scores)]
+    table = spark.createDataFrame(requests, "id long, income_investment int, accumulation_investment int, s double")
+    catalogue = products_df(spark, products)
+    cuts, first = matching.risk_cells(matching.fitting_catalogue(catalogue), 20)
+    assert len(cuts) >= 10 and first[-1] >= 40
+    got = matching.match_in_cells(table, catalogue, "s", ["id"], per_cell=20, requests_per_cell=10).collect()
+    equal = lambda a, b: a is not None and a == b
+    want = [(i, p, risk) for i, inc, acc, s in requests for p, p_inc, p_acc, risk in products
+            if None not in (s, risk) and risk <= s and (equal(inc, p_inc) or equal(acc, p_acc))]
+    assert sorted(map(tuple, got)) == sorted(want) and len(want) > 1000
+    none = matching.match_in_cells(table, catalogue.limit(0), "s", ["id"])
+    assert none.collect() == []
