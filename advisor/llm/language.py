@@ -102,7 +102,8 @@ def fit_languages(docs: DataFrame, rows_per_language: int = 20_000) -> dict:
     ship_package(docs.sparkSession)
     usable = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
     sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
-    drawn = (usable.join(sizes.withColumnRenamed("lang", "l"), F.col("lang") == F.col("l"))
+    # One row per language, of which the model holds BUCKETS numbers: small enough to send to all tasks.
+    drawn = (usable.join(F.broadcast(sizes.withColumnRenamed("lang", "l")), F.col("lang") == F.col("l"))
              .filter(F.pmod(F.xxhash64("text", F.lit("fit")), F.col("rows")) < rows_per_language).select("lang", "text"))
 
     def count(batches):
