@@ -16,7 +16,8 @@ from advisor.config import LAMBDA_INCOME, LAMBDA_WEALTH
 from advisor.functions import features
 from advisor.functions.network import stand_in_network
 from advisor.functions.payload import format_payload
-from advisor.operators import fitting, forms, matching, messages, predictions, quota, requests, scoring
+from advisor.operators import (fitting, forms, matching, messages, predictions, quota, requests, scoring,
+                               training)
 from advisor.plans import advice, delays, monitoring, runs, scores, service
 from advisor.session import new_run_dir
 from advisor.sources import tables as t
@@ -427,6 +428,16 @@ def score_with_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_requests(needs, fitting.load_network(spark, path))
 
 
+def train_risk_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a network with a hidden layer, save it, score all requests with what was saved, and judge it on unseen clients."""
+    needs, run = t.read_needs(spark, data_dir), new_run_dir(spark, "risk-network")
+    final, judged = training.train_and_judge(needs)
+    if final is not None:
+        fitting.save_network(spark, final, f"{run}/model")
+        scoring.score_requests(needs, fitting.load_network(spark, f"{run}/model")).write.parquet(f"{run}/scores")
+    return judged
+
+
 def score_with_saved_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the scaler, save it with the lambdas and the network, then score with what was saved."""
     needs = t.read_needs(spark, data_dir)
