@@ -18,7 +18,7 @@ from advisor.functions.network import stand_in_network
 from advisor.functions.payload import format_payload
 from advisor.operators import (fitting, forms, matching, messages, predictions, quota, requests, scoring,
                                training)
-from advisor.plans import advice, delays, monitoring, runs, scores, service
+from advisor.plans import advice, appending, delays, monitoring, runs, scores, service
 from advisor.session import new_run_dir
 from advisor.sources import tables as t
 
@@ -303,6 +303,13 @@ def version_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.version_summary(t.read_predictions(spark, data_dir))
 
 
+def append_concurrently(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted forms appended to the request table by several writers at once."""
+    run = new_run_dir(spark, "append-concurrently")
+    return appending.append_concurrently(t.read_new_requests(spark, data_dir), t.read_needs(spark, data_dir),
+                                         f"{run}/needs", f"{run}/quarantine")
+
+
 def write_back_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the latest external scores; the new request snapshot is committed once complete."""
     return runs.run_write_back_scores(t.read_needs(spark, data_dir), t.read_predictions(spark, data_dir),
