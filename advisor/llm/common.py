@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from advisor.session import new_run_dir
 
@@ -21,3 +22,8 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def once(value: Column, use) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))

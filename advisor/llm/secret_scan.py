@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from advisor.llm.common import once
+
 _ASSIGN = (r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 #: Kinds with a known form, in the order in which they are listed.
 FORMS = {"assign": _ASSIGN, "access": r"AKIA[A-Z0-9]{12,}", "hex": r"[0-9a-f]{32,}"}
@@ -26,20 +28,32 @@ ALLOWED = r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^sha(?:1|256|
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 
+def running(values: Column, add, part: int = 256) -> Column:
+    """Running totals of an array of integers from 0 on: ``add`` of each one and all before it.
+
+    Appending copies an array, so totals are built in short parts, and then
+    raised by what comes before each part.
+    """
+    def totals(some: Column) -> Column:
+        return F.aggregate(some, F.array().cast("array<int>"), lambda out, x: F.concat(
+            out, F.array(add(F.coalesce(F.get(out, F.size(out) - 1), F.lit(0)), x).cast("int"))))
+
+    def joined(parts: Column) -> Column:
+        before = totals(F.transform(parts, lambda p: F.coalesce(F.get(p, F.size(p) - 1), F.lit(0))))
+        return F.flatten(once(F.struct(parts.alias("parts"), before.alias("before")), lambda s: F.transform(
+            s["parts"], lambda p, i: F.transform(p, lambda x: add(F.coalesce(F.get(s["before"], i - 1), F.lit(0)), x)))))
+
+    return once(values, lambda all_: once(F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(all_) - 1, F.lit(0)), F.lit(part)),
+        lambda at: totals(F.slice(all_, at + 1, F.lit(part)))), joined))
+
+
 def located(text: Column, pattern: str, found: Column) -> Column:
     """(start, end, part) of the matches ``found`` of ``pattern``, in code points, from the gaps between them."""
-    gaps = F.when(F.size(found) > 0, F.split(text, pattern, -1))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,part:string>>").alias("out"))
-
-    def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + F.char_length(x["gap"])
-        end = begin + F.char_length(x["part"])
-        span = F.struct(begin.alias("start"), end.alias("end"), x["part"].alias("part"))
-        return F.when(x["part"].isNull(), state).otherwise(
-            F.struct(end.alias("at"), F.concat(state["out"], F.array(span)).alias("out")))
-
-    pairs = F.arrays_zip(gaps.alias("gap"), found.alias("part"))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, start, step, lambda s: s["out"])).otherwise(
+    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+    ends = running(F.zip_with(gaps, found, lambda gap, part: F.char_length(gap) + F.char_length(part)), lambda a, b: a + b)
+    return F.when(F.size(found) > 0, F.zip_with(ends, found, lambda end, part: F.struct(
+        (end - F.char_length(part)).alias("start"), end.alias("end"), part.alias("part")))).otherwise(
         F.array().cast("array<struct<start:int,end:int,part:string>>"))
 
 
@@ -120,9 +134,15 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     known = F.concat(spans("assign", 0, long_enough), spans("access", 1, lambda x: F.lit(True)),
                      spans("hex", 2, lambda x: F.lit(True)))
     based = at.select("*", known.alias("_known"))
-    free = lambda x: ~F.exists("_known", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
-    random = spans("entropy", 3, lambda x: looks_random(x["part"]) & free(x))
-    return based.select(*kept, F.array_sort(F.concat("_known", random)).cast(SPANS).alias("secrets"))
+    random = spans("entropy", 3, lambda x: looks_random(x["part"]))
+    sorted_ = based.select(*kept, F.array_sort(F.concat("_known", random)).cast(SPANS).alias("_all"))
+    # A random string is free if all known spans before it have ended and the next span is no known one inside it.
+    reach = running(F.transform("_all", lambda x: F.when(x["rank"] < 3, x["end"]).otherwise(0)), F.greatest)
+    beside = F.arrays_zip(F.col("_all").alias("x"), reach.alias("reach"), F.slice("_all", F.lit(2), F.size("_all")).alias("next"))
+    free = lambda s: (s["reach"] <= s["x"]["start"]) & ~F.coalesce(
+        (s["next"]["rank"] < 3) & (s["next"]["start"] < s["x"]["end"]), F.lit(False))
+    apart = F.transform(F.filter(beside, lambda s: (s["x"]["rank"] < 3) | free(s)), lambda s: s["x"])
+    return sorted_.select(*kept, F.when(F.size("_all") > 1, apart).otherwise(F.col("_all")).alias("secrets"))
 
 
 def listed(spans: Column) -> Column:
@@ -130,17 +150,27 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
 
-def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """The documents with every secret in their texts replaced by ``mark``; other texts are unchanged."""
-    text = F.col("text")
-    zero = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+def redact_secrets(docs: DataFrame, mark: str = "[secret]", block: int = 4096) -> DataFrame:
+    """The documents with every secret in their texts replaced by ``mark``; other texts are unchanged.
 
-    def step(state: Column, x: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, F.greatest(x["start"] - state["at"], F.lit(0)))
-        return F.struct(F.greatest(x["end"], state["at"]).alias("at"), F.when(
-            x["start"] >= state["at"], F.concat(state["out"], before, F.lit(mark))).otherwise(state["out"]).alias("out"))
-
-    clean = F.aggregate("secrets", zero, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.lit(2**31 - 1))))
-    found = find_secrets(docs.select(F.struct("*").alias("doc"), "text"))
-    fixed = F.when(F.size("secrets") > 0, clean).otherwise(text)
+    Texts with secrets are read in blocks of ``block`` characters, so that a
+    very long text is not searched from its start for each secret.
+    """
+    found = find_secrets(docs.select(F.struct("*").alias("doc"), "text")).select(
+        "*", F.when(F.size("secrets") > 0, F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block}}}"), F.lit(0))).alias("blocks"),
+        F.when(F.size("secrets") > 0, running(F.transform("secrets", lambda x: x["end"]), F.greatest)).alias("ends"))
+
+    def between(start: Column, end: Column) -> Column:
+        first = F.floor(start / block).cast("int")
+        some = F.slice("blocks", first + 1, F.floor(end / block).cast("int") - first + 1)
+        return F.substring(F.array_join(some, ""), start - first * block + 1, end - start)
+
+    def cleaned(x: Column, i: Column) -> Column:
+        """The text from the end of all secrets before this one, and the mark; nothing if they overlap."""
+        before = F.coalesce(F.get("ends", i - 1), F.lit(0))
+        return F.when(x["start"] >= before, F.concat(between(before, x["start"]), F.lit(mark))).otherwise("")
+
+    last = F.get("ends", F.size("ends") - 1)
+    clean = F.concat(F.array_join(F.transform("secrets", cleaned), ""), between(last, F.char_length("text")))
+    fixed = F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))
     return found.select(*[fixed.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -260,6 +260,27 @@ def test_secrets_are_found_where_they_are(spark):
     assert clean[0]["text"] == "é [secret]' and token: short, [secret]" and clean[3]["text"] is None and clean[7]["text"] == texts[7]
 
 
+def test_long_texts_full_of_secrets(spark):
+    # All passwords and keys are made up here and open nothing.
+    rng = random.Random(9)
+    parts = ["é 𝒳 docs/how-to-write-tests", "password=abcdefgh1", "token: x8Kq2Lz9Pw4Vt7Rm1Nc5Jd3", "x8Kq2Lz9Pw4Vt7Rm1Nc5Jd3",
+             "AKIA" + "Z9" * 8, "secret = 0123456789abcdef0123456789abcdef", "words " * 300]
+    texts = [" ".join(rng.choices(parts, k=n)) for n in (1, 255, 256, 257, 1500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secret_scan.find_secrets(docs).orderBy("doc_id").collect()
+    clean = secret_scan.redact_secrets(docs, block=64).orderBy("doc_id").collect()
+    for text, r, c in zip(texts, found, clean):
+        base = [(m.start(), 0, m.end()) for m in re.finditer(r"(?:password|token|secret) ?[:=] ?[A-Za-z0-9]{8,}", text)]
+        base += [(m.start(), 1, m.end()) for m in re.finditer(r"AKIA[A-Z0-9]{12,}", text)]
+        base += [(m.start(), 2, m.end()) for m in re.finditer(r"[0-9a-f]{32,}", text)]
+        keys = [(m.start(), 3, m.end()) for m in re.finditer(r"(?<!token: )x8Kq2Lz9Pw4Vt7Rm1Nc5Jd3", text)]
+        assert [(x["start"], x["rank"], x["end"]) for x in r["secrets"]] == sorted(base + keys)
+        want, at = "", 0
+        for start, _, end in sorted(base + keys):
+            want, at = want + (text[at:start] + "[secret]" if start >= at else ""), max(at, end)
+        assert c["text"] == want + text[at:]
+
+
 def test_random_keys_of_every_class_are_found(spark):
     # All keys are drawn here and open nothing.
     rng, lower, upper = random.Random(6), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
