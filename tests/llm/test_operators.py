@@ -225,22 +225,45 @@ def test_no_labelled_document_is_lost_to_the_bitmap(spark, bits):
     assert got >= set(range(0, 5000, 30)) and len(got) < (5000 if bits == 8 else 200)
 
 
-def test_tables_give_back_differing_paragraphs(spark):
+def test_fingerprints_alone_tell_how_alike_versions_are(spark):
     line = lambda i: f"paragraph {i} with some words"
-    cases = [(0, 0), (5, 5), (30, 28), (200, 100), (300, 0)]
-    rows = [("\n".join(map(line, range(a))), "\n".join(map(line, range(a - b, 2 * a - b))), a, b) for a, b in cases]
-    frame = spark.createDataFrame(rows, "a string, b string, n int, same int")
-    parts = frame.select("n", "same", sketch.digests(F.col("a")).alias("a"), sketch.digests(F.col("b")).alias("b"))
-    for r in parts.select("n", "same", sketch.likeness(F.col("a"), F.col("b")).alias("near")).collect():
-        assert r["near"] == pytest.approx(r["same"] / (2 * r["n"] - r["same"]) if r["n"] else 1.0)
+    cases = [(0, 0), (1, 0), (5, 5), (12, 3), (30, 28), (200, 100), (300, 0), (3000, 2990), (3000, 1000)]
+    rows = [("\n".join(map(line, range(a))), "\n".join(map(line, range(a - b, 2 * a - b))), b / (2 * a - b) if a else 1.0) for a, b in cases]
+    rows += [("\n".join(map(line, range(2000))), line(7), 1 / 2000), (None, "", 1.0), (None, "a\na\n", 0.0), ("a\nb\na", "b\na", 1.0)]
+    frame = spark.createDataFrame(rows, "a string, b string, near double").repartition(8)
+    texts = frame.select("near", *[sketch.fingerprint(sketch.sketch(sketch.digests(F.col(c)))).alias(c) for c in "ab"]).cache()
+    for r in texts.select("near", sketch.likeness(*[sketch.read_fingerprint(F.col(c)) for c in "ab"]).alias("got"), "a", "b").collect():
+        assert r["got"] == pytest.approx(r["near"]) and (r["a"] == r["b"]) == (r["near"] == 1)
 
 
-def test_next_rows_wrap_around(docs, spark):
+def test_tables_that_cannot_be_undone_list_their_digests(spark, monkeypatch):
+    monkeypatch.setattr(sketch, "LOAD", 200)  # far more than the cells can tell apart
+    rows = spark.createDataFrame([("\n".join(map(str, range(150))), "\n".join(map(str, range(50, 170))))], "a string, b string")
+    a, b = (sketch.sketch(sketch.digests(F.col(c))) for c in "ab")
+    listed, near = rows.select(F.size(a[0]["listed"]), sketch.likeness(a, b)).first()
+    assert listed == 150 and near == pytest.approx(100 / 170)
+
+
+@pytest.mark.parametrize("block_rows", [1, 7, 100, 5000])
+def test_next_rows_wrap_around(docs, spark, block_rows):
     rows = spark.createDataFrame([(i * i, str(i)) for i in range(2000)], "doc_id long, text string")
-    got = {r["text"]: r["next_text"] for r in sketch.with_next(rows, "doc_id", ["text"], block_rows=100).collect()}
+    got = {r["text"]: r["next_text"] for r in sketch.with_next(rows, "doc_id", ["text"], block_rows).collect()}
     assert got == {str(i): str((i - 1) % 2000) for i in range(2000)}
 
 
+def test_next_rows_of_repeated_and_null_ids(spark):
+    ids = [None, None, *[5] * 300, *range(100), *range(90, 110)]
+    rows = spark.createDataFrame([(i, str(n)) for n, i in enumerate(ids)], "doc_id long, text string")
+    got = {r["text"]: r["next_text"] for r in sketch.with_next(rows, "doc_id", ["text"], block_rows=10).collect()}
+    at, chain = "0", []
+    for _ in ids:
+        chain.append(ids[int(at)])
+        at = got[at]
+    assert at == "0" and len(got) == len(ids) == len(set(got.values()))
+    known = [i for i in chain if i is not None]
+    assert known == sorted(known, reverse=True)
+
+
 def test_secrets_are_found_where_they_are(spark):
     texts = ["é password = 'hunter2hunter2' and token: short, Secret=abcdefgh", "AKIA" + "Z9" * 8 + " AKIASHORT", "0123456789abcdef" * 2 + "\n",
              None, "", "password: token: abcdefgh12", "key x8Kq2Lz9Pw4Vt7Rm1Nc5Jd3 end", "averyveryverylongwordwithoutanydigits 12345678901234567890123"]
