@@ -164,3 +164,23 @@ def test_large_catalogues_are_matched_in_cells_of_bounded_size(spark):
     assert sorted(map(tuple, got)) == sorted(want) and len(want) > 1000
     none = matching.match_in_cells(table, catalogue.limit(0), "s", ["id"])
     assert none.collect() == []
+
+
+def test_pairs_are_unpacked_from_blocks_and_dealt_to_many_tasks(spark, monkeypatch):
+    rng = random.Random(8)
+    flag = lambda: rng.choice([0, 1, 2, None])
+    products = [(i, flag(), flag(), rng.choice([0.5, rng.uniform(-0.1, 1.1), None, math.nan])) for i in range(900)]
+    requests = [(i, flag(), flag(), rng.choice([0.5, rng.random(), None, math.nan])) for i in range(60)]
+    catalogue, asked = products_df(spark, products), requests_df(spark, requests).coalesce(1)
+    blocks = matching.product_blocks(catalogue, 20).collect()
+    usable = [p for p in products if p[3] is not None and not math.isnan(p[3])]
+    assert sum(len(b["_ids"]) for b in blocks) == sum(f is not None for p in usable for f in p[1:3])
+    assert max(len(b["_ids"]) for b in blocks) == 20
+    assert all(b["_low"] == b["_risks"][0] and b["_risks"] == sorted(b["_risks"]) for b in blocks)
+    monkeypatch.setattr(matching, "PAIRS_PER_TASK", 1000)
+    pairs = match_products(asked, catalogue)
+    assert pairs.rdd.getNumPartitions() >= 4
+    equal = lambda a, b: a is not None and a == b
+    want = [(i, p, risk) for i, inc, acc, s in requests if s is not None and not math.isnan(s)
+            for p, p_inc, p_acc, risk in usable if risk <= s and (equal(inc, p_inc) or equal(acc, p_acc))]
+    assert sorted(map(tuple, pairs.collect())) == sorted(want) and len(want) > 1000
