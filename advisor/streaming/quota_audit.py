@@ -7,27 +7,18 @@ wrote to its sink.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advisor.config import QUOTA, RECORD_KEY
 from advisor.operators.messages import arrival_days, distinct_valid_messages
 from advisor.operators.quota import client_quota
-from advisor.streaming.quota_state import admit_stream
+from advisor.streaming.quota_state import admit_stream, kept_quota
 from advisor.streaming.runner import run_available
 
 KEYS = "array<struct<topic:string,partition:int,offset:bigint>>"
 
 
-def kept_quota(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
-    """The quota state in a checkpoint, per client bucket: client_id, used, and the keys of the admitted records."""
-    state = spark.read.format("statestore").load(checkpoint_dir)
-    part = lambda key, i: F.element_at(F.split(key, "\x1f"), i)
-    key = lambda k: F.struct(part(k, -3).alias("topic"), part(k, -2).cast("int").alias("partition"), part(k, -1).cast("long").alias("offset"))
-    kept = state.select(F.col("key.client_id").alias("client_id"), F.col("value.groupState.*"))
-    return kept.select("client_id", "used", F.transform("seen", key).cast(KEYS).alias("seen"))
-
-
 def audit_quota_state(records: DataFrame, checkpoint_dir: str, n: int = QUOTA) -> DataFrame:
     """Per client bucket, the admitted messages that the state holds and that ``client_quota`` admits of ``records``.
 

@@ -19,7 +19,7 @@ from advisor.sources.tables import read_needs, read_notifications, read_products
 from advisor.streaming.advice import advice_batch_writer, read_advice, start_advice_stream
 from advisor.streaming.capture import start_capture
 from advisor.streaming.monitor import read_hourly_traffic, start_hourly_traffic
-from advisor.streaming.quota_state import admit_stream, first_of_each_client
+from advisor.streaming.quota_state import GROUPS, admit_stream, first_of_each_client, kept_quota
 from advisor.streaming.runner import run_available
 from advisor.streaming.seen_offsets import each_record_once, merged, outside
 from advisor.streaming.sources import append_only_stream, notification_stream
@@ -267,3 +267,21 @@ def test_ranges_of_seen_offsets_merge_as_gaps_close():
         seen |= set(offsets.tolist())
         assert [o for a, b in zip(starts, ends) for o in range(a, b + 1)] == sorted(seen)
         assert len(starts) == sum(o - 1 not in seen for o in seen)
+
+
+def test_many_clients_share_the_rows_of_the_quota_state(spark):
+    run = tempfile.mkdtemp(prefix="quota-groups-")
+    big, clients = 2**53, 3000
+    records = spark.range(clients * 7).selectExpr(
+        "IF(id % 2 = 0, 'a', 'b') AS topic", "0 AS partition", "id AS offset", "timestamp_seconds(id) AS timestamp", "id",
+        f"IF(id % {clients} = 0, NULL, {big} + id % {clients}) AS client_id")
+    split_files(records, f"{run}/src", 3, ["offset"])
+    stream = spark.readStream.schema(records.schema).option("maxFilesPerTrigger", "1").parquet(f"{run}/src")
+    run_available(admit_stream(stream).writeStream.format("parquet").option("checkpointLocation", f"{run}/ck").option("path", f"{run}/out"))
+    assert spark.read.format("statestore").load(f"{run}/ck").count() <= GROUPS + 1
+    want = {(None if c == 0 else big + c): [c + i * clients for i in range(5)] for c in range(clients)}
+    kept = kept_quota(spark, f"{run}/ck").collect()
+    assert {r["client_id"]: sorted(k["offset"] for k in r["seen"]) for r in kept} == want and {r["used"] for r in kept} == {5}
+    rows = spark.read.parquet(f"{run}/out").collect()
+    assert sorted((r["slot"], r["offset"], r["client_id"] or 0) for r in rows) == sorted(
+        (i + 1, offset, c or 0) for c, offsets in want.items() for i, offset in enumerate(offsets))
