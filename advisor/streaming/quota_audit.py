@@ -41,7 +41,9 @@ def replay_by_day(records: DataFrame, run_dir: str, n: int = QUOTA) -> str:
     """Run the streaming quota over an archive, one micro-batch per arrival day, and return its checkpoint folder.
 
     The valid messages are written day by day, one file each, and a file
-    stream takes the files in the order in which they were written.
+    stream takes the files in the order in which they were written.  The state
+    has no more partitions than the session has cores: every micro-batch opens
+    and saves each of them, however few messages a day has.
     """
     spark = records.sparkSession
     by_day = distinct_valid_messages(records).join(arrival_days(records), RECORD_KEY)
@@ -51,6 +53,11 @@ def replay_by_day(records: DataFrame, run_dir: str, n: int = QUOTA) -> str:
     for day in sorted(r["day"] for r in staged.select("day").distinct().collect()):
         staged.filter(F.col("day") == day).drop("day").coalesce(1).write.mode("append").parquet(f"{run_dir}/arrived")
     stream = spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", "1").parquet(f"{run_dir}/arrived")
-    run_available(admit_stream(stream, n).writeStream.format("parquet").option("checkpointLocation", f"{run_dir}/checkpoint")
-                  .option("path", f"{run_dir}/admitted"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(min(int(partitions), spark.sparkContext.defaultParallelism)))
+    try:
+        run_available(admit_stream(stream, n).writeStream.format("parquet").option("checkpointLocation", f"{run_dir}/checkpoint")
+                      .option("path", f"{run_dir}/admitted"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     return f"{run_dir}/checkpoint"

@@ -43,3 +43,16 @@ def test_state_and_batch_admit_as_many_and_differ_where_records_came_late(spark)
     got = {r["client_id"]: (r["state_count"], r["batch_count"], [tuple(k) for k in r["state_only"]], [tuple(k) for k in r["batch_only"]])
            for r in audit_quota_state(records, checkpoint).collect()}
     assert got == want and None in got and any(v[2] for v in want.values())
+
+
+def test_a_replay_keeps_no_more_state_partitions_than_cores(spark):
+    records = records_df(spark, [record(i, f'{{"id":{i},"client_id":{i}}}', seconds=i * 50_000) for i in range(4)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        checkpoint = replay_by_day(records, tempfile.mkdtemp(prefix="audit-") + "/run")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    kept = spark.read.format("state-metadata").load(checkpoint).first()
+    assert kept["numPartitions"] == spark.sparkContext.defaultParallelism < 50
