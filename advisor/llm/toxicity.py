@@ -100,7 +100,9 @@ class WordRatios(dict):
         if len(self) > self.remembered:
             self.clear()
         new = [w for w in dict.fromkeys(words) if w not in self]
-        if new:
+        if not len(self.model["key"]):  # nothing was learnt
+            self.update(dict.fromkeys(new, 0.0))
+        elif new:
             m, (keys, lengths) = self.model, grams(new)
             order = np.argsort(keys)  # neighbouring look-ups share cache lines
             keys_in_order = keys[order]
@@ -129,12 +131,16 @@ def features(texts: list[str | None], ratios: WordRatios, at_once: int = 256) ->
     return out
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
-    """Weights of a logistic regression with intercept (last), by Newton steps."""
-    a, w = np.c_[x, np.ones(len(x))], np.zeros(x.shape[1] + 1)
+def fit_logistic(rows: DataFrame, ridge: float = 1e-2) -> np.ndarray:
+    """Weights of a logistic regression of toxic on whole and run, with intercept (last), by Newton steps over all rows."""
+    x, w = [F.col("whole"), F.col("run"), F.lit(1.0)], np.zeros(3)
     for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(a @ w, -30, 30)))
-        step = np.linalg.solve((a.T * (p * (1 - p))) @ a + ridge * np.eye(len(w)), a.T @ (p - y) + ridge * w)
+        line = F.greatest(F.least(sum(F.lit(float(a)) * c for a, c in zip(w, x)), F.lit(30.0)), F.lit(-30.0))
+        p = F.col("p")
+        sums = rows.withColumn("p", 1 / (1 + F.exp(-line))).agg(
+            *[F.sum((p - F.col("toxic")) * c) for c in x], *[F.sum(p * (1 - p) * c * d) for c in x for d in x]).first()
+        slope, bend = np.array(sums[:3]), np.array(sums[3:]).reshape(3, 3)
+        step = np.linalg.solve(bend + ridge * np.eye(3), slope + ridge * w)
         w -= step
         if np.abs(step).max() < 1e-8:
             break
@@ -214,59 +220,55 @@ def fit_models(rows: pd.DataFrame) -> dict[str, np.ndarray]:
     return log_ratios(rows["key"].to_numpy().view(np.uint64), rows["toxic"].to_numpy(float), rows["other"].to_numpy(float))
 
 
-def language_models(counts: DataFrame) -> dict[str, np.ndarray]:
-    """Both models from all counts.  A task fits them, so that the driver holds no more than the result."""
+def language_models(counts: DataFrame, left_out: int | None = None) -> dict[str, np.ndarray]:
+    """Both models from all counts but those of one fold.  A task fits them, so that the driver holds no more than the result."""
     kinds = {"key": np.uint64, "ratio": np.float32, "history": np.uint64, "unseen": np.float32}
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         made = fit_models(rows)
         return pd.DataFrame({name: [made[name].tobytes()] for name in kinds})
 
-    fitted = class_counts(counts).groupBy().applyInPandas(fit, ", ".join(f"{name} binary" for name in kinds)).first()
+    fitted = class_counts(counts, left_out).groupBy().applyInPandas(fit, ", ".join(f"{name} binary" for name in kinds)).first()
     return {name: np.frombuffer(fitted[name] if fitted else b"", kind) for name, kind in kinds.items()}
 
 
-def unseen_features(counts: DataFrame, texts: DataFrame) -> pd.DataFrame:
-    """Features (whole, run) and class of labelled texts (text, fold, toxic), by models fitted without each text's fold.
+def unseen_features(counts: DataFrame, texts: DataFrame) -> DataFrame:
+    """Features of texts (doc_id, text, fold) by models fitted without each text's fold: columns doc_id, whole, run."""
+    sc, parts = texts.sparkSession.sparkContext, []
+    for fold in range(FOLDS):  # one after the other, so that no more than one pair of models is held at a time
+        shared = sc.broadcast(language_models(counts, fold))
 
-    One task per fold fits the models and measures the fold's texts.
-    """
-    without = reduce(DataFrame.unionByName, [class_counts(counts, f).withColumn("fold", F.lit(f)) for f in range(FOLDS)])
-
-    def measure(rows: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
-        x = features(texts["text"].tolist(), WordRatios(fit_models(rows), 100_000))
-        return pd.DataFrame({"whole": x[:, 0], "run": x[:, 1], "toxic": texts["toxic"]})
+        def measure(batches, shared=shared):
+            ratios = WordRatios(shared.value, 100_000)
+            for b in batches:
+                x = features(b["text"].tolist(), ratios)
+                yield pd.DataFrame({"doc_id": b["doc_id"], "whole": x[:, 0], "run": x[:, 1]})
 
-    return (without.groupBy("fold").cogroup(texts.select("fold", "text", "toxic").groupBy("fold"))
-            .applyInPandas(measure, "whole double, run double, toxic int").toPandas().sort_values(["whole", "run", "toxic"]))
+        own = texts.filter(F.col("fold") == fold).select(F.col("doc_id").cast("long"), "text")
+        parts.append(stage(own.mapInPandas(measure, "doc_id long, whole double, run double"), "unseen-features"))
+        shared.unpersist()
+    return reduce(DataFrame.unionByName, parts)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = 400_000, curve_rows: int = 20_000) -> dict:
-    """Fit both language models on about ``fit_rows`` labelled documents, and the logistic curve on ``curve_rows`` of them.
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> dict:
+    """Fit both language models and the logistic curve on all labelled documents.
 
-    With fewer labels all of them count; which ones are drawn depends on a hash
-    of doc_id.  Of the documents drawn, every n-gram counts.  The curve sees
-    each document as models see it that were fitted without its fold.
+    The curve sees each document as models see it that were fitted without its
+    fold.
 
     Labels with a null doc_id or class are left out, and of several for one
     document the most toxic counts; null and empty texts count as labelled
     texts without words.  With labels of one class or none, all texts get the
     same score.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     marks = (labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
              .groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").cast("int").alias("toxic")))
-    n = max(1, marks.count())
-    drawn = lambda doc_id, rows, salt: (
-        F.pmod(F.xxhash64(doc_id, F.lit(salt)), F.lit(1_000_000)) < int(min(1.0, rows / n) * 1_000_000))
-    marks = marks.filter(drawn("id", fit_rows, "fit"))
-    texts = likely_among(docs.select("doc_id", "text", _fold().alias("fold")), marks)
+    texts = likely_among(docs.filter("doc_id is not null").select("doc_id", "text", _fold().alias("fold")), marks)
     counts = gram_counts(texts.join(marks, F.col("doc_id") == F.col("id")))
-    seen = unseen_features(counts, texts.filter(drawn("doc_id", curve_rows, "curve")).join(marks, F.col("doc_id") == F.col("id")))
-    y = seen["toxic"].to_numpy(float)
-    curve = fit_logistic(seen[["whole", "run"]].to_numpy(), y) if 0 < y.sum() < len(y) else np.array(
-        [0.0, 0.0, math.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))])
+    seen = stage(unseen_features(counts, texts).join(marks, F.col("doc_id") == F.col("id")).select("whole", "run", "toxic"), "curve-rows")
+    n, toxic = seen.agg(F.count("toxic"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    curve = fit_logistic(seen) if 0 < toxic < n else np.array([0.0, 0.0, math.log((toxic + 0.5) / (n - toxic + 0.5))])
     return language_models(counts) | {"curve": curve}
 
 

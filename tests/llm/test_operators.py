@@ -357,3 +357,24 @@ def matrices_rows(docs):
     """Number of documents that the matrices hold, counted by their first pieces."""
     starts = matrices.pack_matrices(docs).select(F.explode("doc_starts").alias("s"))
     return starts.filter("s = 0").count()
+
+
+def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
+    docs = spark.range(24_000).selectExpr("id AS doc_id", "concat(IF(id % 5 = 0, 'zubwug ', 'lamp '), id % 50) AS text")
+    rows, fit = [], toxicity.fit_logistic
+
+    def counted(seen):
+        rows.append(seen.count())
+        return fit(seen)
+
+    monkeypatch.setattr(toxicity, "fit_logistic", counted)
+    model = toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic"))
+    assert rows == [24_000]
+    wrong = toxicity.score_toxicity(docs, model).filter("(toxicity >= 0.7) != (doc_id % 5 = 0)")
+    assert wrong.isEmpty()
+
+
+def test_texts_of_a_class_never_learnt_score_alike(spark):
+    docs = spark.createDataFrame([(1, "one text"), (2, None)], "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert len({r["toxicity"] for r in toxicity.score_toxicity(docs, model).collect()}) == 1
