@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -19,6 +20,7 @@ from advisor.sources.tables import read_needs, read_notifications, read_products
 from advisor.streaming.advice import advice_batch_writer, read_advice, start_advice_stream
 from advisor.streaming.capture import start_capture
 from advisor.streaming.monitor import read_hourly_traffic, start_hourly_traffic
+from advisor.streaming import quota_state
 from advisor.streaming.quota_state import GROUPS, admit_stream, first_of_each_client, kept_quota
 from advisor.streaming.runner import run_available
 from advisor.streaming.seen_offsets import each_record_once, merged, outside
@@ -285,3 +287,24 @@ def test_many_clients_share_the_rows_of_the_quota_state(spark):
     rows = spark.read.parquet(f"{run}/out").collect()
     assert sorted((r["slot"], r["offset"], r["client_id"] or 0) for r in rows) == sorted(
         (i + 1, offset, c or 0) for c, offsets in want.items() for i, offset in enumerate(offsets))
+
+
+def test_a_long_backlog_is_cut_to_the_quota_while_it_is_read(monkeypatch):
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    monkeypatch.setattr(quota_state, "GATHERED", 50)
+    rng, state, admitted, want = np.random.default_rng(6), State(), [], {}
+    for _ in range(3):
+        rows = pd.DataFrame({"topic": "t", "partition": np.int32(0), "offset": rng.integers(0, 900, 400), "client_id": 0, "_carried": 0})
+        rows = rows.assign(client_id=rows["offset"] % 40, _ts_us=-rows["offset"], id=rows["offset"])
+        for client, offset in sorted(zip(rows["client_id"], rows["offset"]), key=lambda r: -r[1]):
+            mine = want.setdefault(client, [])
+            if len(mine) < 5 and offset not in mine:
+                mine.append(offset)
+        chunks = (rows[i:i + 30] for i in range(0, 400, 30))
+        admitted += [(r.client_id, r.slot, r.offset) for out in quota_state.quota_function(5)((0,), chunks, state) for r in out.itertuples()]
+    assert sorted(admitted) == sorted((c, i, o) for c, mine in want.items() for i, o in enumerate(mine, 1))
