@@ -76,13 +76,18 @@ def _pack_batch(number: int, ids: list[tuple[int, int]], sets: list[np.ndarray],
     """
     import xxhash
     n = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets), dtype=np.uint64), n)
-    keys = np.sort((np.concatenate(sets) >> np.uint64(32 - bits)) << np.uint64(16) | owner)
+    digest = np.array([xxhash.xxh64_intdigest(s) for s in sets], np.uint64)
+    # In place, and with the sets let go: every task of an executor holds such arrays at once.
+    keys = np.concatenate(sets)
+    sets.clear()
+    keys >>= np.uint64(32 - bits)
+    keys <<= np.uint64(16)
+    keys |= np.repeat(np.arange(len(n), dtype=np.uint64), n)
+    keys.sort()
     token = keys >> np.uint64(16)
     edge = np.flatnonzero(np.r_[True, token[1:] != token[:-1]]) if len(token) else np.empty(0, np.int64)
     count = np.diff(np.r_[edge, len(token)])
     once, several = edge[count == 1], edge[count > 1]
-    digest = np.array([xxhash.xxh64_intdigest(s.tobytes()) for s in sets], np.uint64)
     rows = [(number, -1 - number, np.array(ids, "<i8").tobytes(), n.astype("<u4").tobytes(), digest.tobytes(),
              keys[np.repeat(count > 1, count)].tobytes(), b"")]
     at = [np.searchsorted(token[x] >> np.uint64(32), np.arange((1 << bits) + 1, dtype=np.uint64)) for x in (once, several)]
@@ -169,7 +174,7 @@ def shared_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 sets.append(shingles(text, size, hashes))
                 ids.append((doc_id, row_key))
                 held += len(sets[-1])
-                if held >= 3_000_000 or len(sets) == 65_000:
+                if held >= 1_000_000 or len(sets) == 65_000:
                     yield _pack_batch((part << 24) | made, ids, sets, bits)
                     made, held, sets, ids = made + 1, 0, [], []
         if sets:

@@ -378,3 +378,16 @@ def test_texts_of_a_class_never_learnt_score_alike(spark):
     docs = spark.createDataFrame([(1, "one text"), (2, None)], "doc_id long, text string")
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert len({r["toxicity"] for r in toxicity.score_toxicity(docs, model).collect()}) == 1
+
+
+def test_packing_word_runs_takes_few_times_their_size():
+    import tracemalloc
+    rng = np.random.default_rng(1)
+    tracemalloc.start()
+    try:
+        sets = [np.unique(rng.integers(0, 2**64, 400, dtype=np.uint64)) for _ in range(2000)]
+        size = sum(x.nbytes for x in sets)
+        similar._pack_batch(1, [(i, i) for i in range(len(sets))], sets, 9)
+        assert tracemalloc.get_traced_memory()[1] < 7.5 * size
+    finally:
+        tracemalloc.stop()
