@@ -30,8 +30,9 @@ from advisor.session import ship_package
 
 #: Bytes of an anchor.
 GRAM = 64
-#: Bytes that are searched at once.
-PIECE = 1 << 24
+#: Bytes that are searched for anchors at once, and whose strings are counted at once.  A search needs some
+#: 60 times as much memory, a count 70 times.
+PIECE, COUNTED = 1 << 20, 1 << 22
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -57,13 +58,26 @@ def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """(text, anchor, first start, last start, hash): the anchors of all strings of ``length`` bytes.
 
     Strings that start from the first to the last start have this anchor.
-    Positions are counted in each text.  Long texts are searched in pieces
-    that overlap, so that each string is whole in one of them.
+    Positions are counted in each text.  Texts are searched a few at a time,
+    and long ones in pieces that overlap, so that each string is whole in one
+    of them; memory does not grow with the texts.
     """
-    found = []
-    for begin in range(0, max(1, max(map(len, texts), default=0) - length + 1), PIECE):
-        text, *places, hashes = _anchors_of_pieces([t[begin:begin + PIECE + length - 1] for t in texts], length)
-        found.append((text, *[x + begin for x in places], hashes))
+    found, pieces, held = [_anchors_of_pieces([], length)], [], 0
+
+    def search():
+        text, *places, hashes = _anchors_of_pieces([t[begin:begin + PIECE + length - 1] for t, _, begin in pieces], length)
+        of, begin = (np.array([p[i] for p in pieces], np.int64)[text] for i in (1, 2))
+        found.append((of, *[x + begin for x in places], hashes))
+
+    for i, t in enumerate(texts):
+        for begin in range(0, len(t) - length + 1, PIECE):
+            pieces.append((t, i, begin))
+            held += min(len(t) - begin, PIECE)
+            if held >= PIECE:
+                search()
+                pieces, held = [], 0
+    if pieces:
+        search()
     return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -254,10 +268,10 @@ def repeated_spans(docs: DataFrame, length: int, skipped: DataFrame, frequent: i
                 for key, text, found in zip(rows["row_hash"], rows["text"], rows["anchors"]):
                     data = text.encode("utf-8", "replace")
                     for a in found:
-                        for first in range(a["first"], a["last"] + 1, PIECE) if a["anchor"] < 0 else ():
-                            often.append((key, first, data[first:min(first + PIECE, a["last"] + 1) + length - 1]))
+                        for first in range(a["first"], a["last"] + 1, COUNTED) if a["anchor"] < 0 else ():
+                            often.append((key, first, data[first:min(first + COUNTED, a["last"] + 1) + length - 1]))
                             held += len(often[-1][2])
-                            if held > PIECE:
+                            if held > COUNTED:
                                 yield count(often)
                                 often, held = [], 0
                     parts += [(a["hash"], key, a["anchor"], a["anchor"] - a["first"], a["last"] + length - a["anchor"],

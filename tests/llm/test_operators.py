@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -95,6 +96,16 @@ def test_anchors_of_a_very_long_text_are_where_they_say():
         assert repeats._gram_hashes(gram).view(np.int64)[0] == hashes[i] and first[i] <= at[i] <= first[i] + 136
 
 
+def test_search_for_anchors_takes_bounded_memory():
+    texts = [np.random.default_rng(i).bytes(4_000 if i else 4_000_000) for i in range(1001)]
+    tracemalloc.start()
+    text, at, first, last, _ = repeats.anchors(texts, 200)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.bincount(text, last - first + 1).tolist() == [len(t) - 199 for t in texts]
+    assert most < 120e6  # 8 MB at once would take some 450 MB
+
+
 def test_a_common_string_is_sent_twice_at_most():
     notice = random.Random(7).randbytes(400)
     pieces = [bytes([i % 256, i // 256]) + notice for i in range(5000)]
