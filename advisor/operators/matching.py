@@ -21,9 +21,10 @@ without it.  By inclusion-exclusion, the fitting products of a request are
 and each term is a range count within one key.  The catalogue is folded into
 a small *step table* per key: risk is cut into ``RISK_BUCKETS`` equal-width
 buckets; each (key, bucket) row holds the number of products in earlier
-buckets and the sorted (risk, count) steps inside the bucket.  A request
-joins its (key, bucket) row by equality and adds the prefix to the steps at
-or below its score.  The step table is broadcast when a row count check
+buckets, the sorted risks inside the bucket and the number of its products up
+to each of them.  A request joins its (key, bucket) row by equality and adds
+to the prefix the products up to its score, which a binary search finds, so
+that its cost hardly grows with the catalogue.  The step table is broadcast when a row count check
 shows it is small; otherwise it is an ordinary shuffle join, which AQE
 splits when one bucket is hot.
 
@@ -73,23 +74,36 @@ def _usable_score(score) -> F.Column:
 
 
 def step_table(products: DataFrame, keys: list[str], buckets: int = RISK_BUCKETS) -> DataFrame:
-    """Per (key, bucket): products and distinct risks in earlier buckets, and the sorted steps inside."""
+    """Per (key, bucket): products and distinct risks in earlier buckets, and the steps inside.
+
+    Steps are the sorted distinct ``risks``, the products of the bucket up to
+    each of them (``totals``), and the ``strides`` of a binary search.
+    """
     cat = fitting_catalogue(products)
     for k in keys:
         cat = cat.filter(F.col(k).isNotNull())
     per_risk = cat.groupBy(*keys, "risk").agg(F.count(F.lit(1)).alias("n"))
+    upto = Window.partitionBy(*keys, "_b").orderBy("risk").rowsBetween(Window.unboundedPreceding, 0)
     per_bucket = (per_risk.withColumn("_b", risk_bucket(F.col("risk"), buckets))
+                  .withColumn("total", F.sum("n").over(upto))
                   .groupBy(*keys, "_b")
-                  .agg(F.array_sort(F.collect_list(F.struct("risk", "n"))).alias("steps"),
+                  .agg(F.array_sort(F.collect_list(F.struct("risk", "total"))).alias("steps"),
                        F.sum("n").alias("_bn"), F.count(F.lit(1)).alias("_bd")))
+    # Powers of two from the largest that the number of steps holds down to 1.
+    strides = F.transform(F.sequence(F.length(F.bin(F.coalesce("_bd", F.lit(0)))) - 1, F.lit(0), F.lit(-1)), lambda i: F.pow(F.lit(2), i).cast("int"))
     dense = (per_risk.select(*keys).distinct()
              .withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))))
     w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     return (dense.join(per_bucket, [*keys, "_b"], "left")
             .withColumn("prefix_n", F.coalesce(F.sum("_bn").over(w), F.lit(0)).cast("long"))
             .withColumn("prefix_d", F.coalesce(F.sum("_bd").over(w), F.lit(0)).cast("long"))
-            .withColumn("steps", F.coalesce("steps", F.array().cast("array<struct<risk:double,n:bigint>>")))
-            .select(*keys, "_b", "prefix_n", "prefix_d", "steps"))
+            .select(*keys, "_b", "prefix_n", "prefix_d", F.col("steps.risk").alias("risks"), F.col("steps.total").alias("totals"),
+                    strides.alias("strides")))
+
+
+def _steps_upto(x, risks, strides) -> F.Column:
+    """The number of sorted ``risks`` at or below ``x``, by binary search."""
+    return F.aggregate(strides, F.lit(0), lambda at, stride: F.when(F.get(risks, at + stride - 1) <= x, at + stride).otherwise(at))
 
 
 def catalogue_is_small(products: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
@@ -120,19 +134,19 @@ def _with_family_counts(requests: DataFrame, products: DataFrame, score: str, sm
         tbl = step_table(products, pkeys, buckets)
         renamed = tbl.select(*[F.col(p).alias(f"_{name}_{p}") for p in pkeys], F.col("_b").alias(f"_{name}_b"),
                              F.col("prefix_n").alias(f"_{name}_pn"), F.col("prefix_d").alias(f"_{name}_pd"),
-                             F.col("steps").alias(f"_{name}_steps"))
+                             *[F.col(c).alias(f"_{name}_{c}") for c in ("risks", "totals", "strides")])
         if small:
             renamed = F.broadcast(renamed)
         cond = [F.col("_rb") == F.col(f"_{name}_b")] + [F.col(r) == F.col(f"_{name}_{p}") for p, r in zip(pkeys, rkeys)]
         out = out.join(renamed, cond, "left")
-        below = F.filter(F.col(f"_{name}_steps"), lambda x: x["risk"] <= s)
-        n_f = F.col(f"_{name}_pn") + F.aggregate(below, F.lit(0).cast("long"), lambda acc, x: acc + x["n"])
-        d_f = F.col(f"_{name}_pd") + F.size(below)
+        below = _steps_upto(s, F.col(f"_{name}_risks"), F.col(f"_{name}_strides"))
+        n_f = F.col(f"_{name}_pn") + F.coalesce(F.get(F.col(f"_{name}_totals"), below - 1), F.lit(0))
+        d_f = F.col(f"_{name}_pd") + below
         ok = _usable_score(s) & F.col(f"_{name}_b").isNotNull()
         out = (out.withColumn(f"_n_{name}", F.when(ok, n_f).otherwise(F.lit(0)).cast("long"))
                   .withColumn(f"_d_{name}", F.when(ok, d_f).otherwise(F.lit(0)).cast("long"))
                   .drop(*[f"_{name}_{p}" for p in pkeys], f"_{name}_b", f"_{name}_pn", f"_{name}_pd",
-                        f"_{name}_steps"))
+                        f"_{name}_risks", f"_{name}_totals", f"_{name}_strides"))
     return out.drop("_rb")
 
 

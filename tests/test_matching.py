@@ -8,6 +8,7 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from advisor.operators import matching
 from advisor.operators.matching import match_products, product_eligibility, top_products, with_product_counts
@@ -58,6 +59,18 @@ def test_counts_hand_cases_both_strategies(spark, no_auto_broadcast):
         assert got == {k: len(v) for k, v in EXPECTED.items()}
 
 
+def test_requests_search_the_risks_of_a_large_catalogue_by_halves(spark):
+    # 5,000 risks in one bucket; every seventh has a second product.
+    risks = [0.5 + i * 1e-7 for i in range(5000)]
+    prod = products_df(spark, [(i, 1, 0, r) for i, r in enumerate(risks + risks[::7])])
+    (steps,) = matching.step_table(prod, ["income"]).filter(F.size("risks") > 0).collect()
+    assert steps["risks"] == risks and steps["strides"] == [2 ** i for i in range(12, -1, -1)]
+    at = [-1, 0, 1, 6, 7, 2047, 2048, 4095, 4096, 4998, 4999]
+    req = requests_df(spark, [(i, 1, 1, risks[i] if i >= 0 else 0.49999999) for i in at])
+    got = {r.id: r.n_products for r in with_product_counts(req, prod).collect()}
+    assert got == {i: i + 1 + (i + 7) // 7 for i in at}
+
+
 def test_eligibility_hand_cases(spark):
     req, prod = requests_df(spark, REQUESTS), products_df(spark, PRODUCTS)
     got = {r.product_id: r.n_requests for r in product_eligibility(req, prod).collect()}
@@ -100,7 +113,6 @@ def test_counts_equal_brute_force(spark, prods, reqs):
 
 
 def test_more_risk_never_fewer_products(spark, small_dir):
-    from pyspark.sql import functions as F
     from advisor.jobs import _scored
     from advisor.sources.tables import read_products
     scored = _scored(spark, small_dir)
