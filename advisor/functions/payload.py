@@ -6,6 +6,10 @@ and case-sensitive: other keys are ignored, and a field that is missing,
 null, a string (``"5"``), a float (``5.0``) or outside the 64-bit range
 becomes NULL.  Anything that is not one JSON object (empty, cut off, plain
 text, an array) gives NULL for both fields.
+
+Most values are plain: written by ``format_payload`` or by PostgreSQL's
+``json_build_object`` from two numbers.  A pattern tells them apart, and their
+numbers are cut out of the text in a fraction of the JSON parser's time.
 """
 
 from __future__ import annotations
@@ -16,6 +20,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from advisor.config import PAYLOAD_SCHEMA
 
+_NUMBER = "(0|-?[1-9][0-9]{0,17})"
+PLAIN = rf'\A\{{"id" ?: ?{_NUMBER}, ?"client_id" ?: ?{_NUMBER}\}}\z'
+
 
 def value_text(value: Column) -> Column:
     """The value bytes decoded as UTF-8 text."""
@@ -41,6 +48,19 @@ def decode_payload(value: Column) -> Column:
     return _sole_object(value, lambda x: F.struct(*[x[f.name].alias(f.name) for f in PAYLOAD_SCHEMA.fields]))
 
 
+def is_plain(value: Column) -> Column:
+    """True when the value is an object of the two ids alone, both whole numbers (never NULL)."""
+    return F.coalesce(value_text(value).rlike(PLAIN), F.lit(False))
+
+
+def plain_payload(value: Column) -> Column:
+    """What ``decode_payload`` gives for a plain value; NULL for any other value."""
+    text = value_text(value)
+    request_id = F.substring_index(F.substring_index(text, ",", 1), ":", -1)
+    client_id = F.substring_index(F.substring_index(text, ":", -1), "}", 1)
+    return F.when(is_plain(value), F.struct(request_id.cast("bigint").alias("id"), client_id.cast("bigint").alias("client_id")))
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text holds exactly one JSON object (white space around it allowed)."""
     return F.coalesce(_sole_object(text, lambda x: F.lit(True)), F.lit(False))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from advisor.config import RECORD_KEY
-from advisor.functions.payload import decode_payload, reject_reason
+from advisor.functions.payload import decode_payload, plain_payload, reject_reason
 
 
 def distinct_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -32,9 +32,12 @@ def with_payload(records: DataFrame) -> DataFrame:
     The decoded struct is unpacked by a generator (``inline_outer``, one
     output row per record), which filters on ``id`` cannot be pushed below;
     a plain projection would let Catalyst copy the JSON parse into every
-    pushed-down filter and parse each value twice.
+    pushed-down filter and parse each value twice.  Only values that are not
+    plain go through the JSON parser.
     """
-    return records.select(*records.columns, F.inline_outer(F.array(decode_payload(F.col("value")))))
+    decoded = F.coalesce(F.col("_plain"), decode_payload(F.col("value")))
+    return (records.select(*records.columns, plain_payload(F.col("value")).alias("_plain"))
+            .select(*records.columns, F.inline_outer(F.array(decoded))))
 
 
 def parse_notifications(records: DataFrame) -> DataFrame:

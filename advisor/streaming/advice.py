@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from advisor.config import QUOTA, RECORD_KEY
 from advisor.functions.features import invalid_reason
 from advisor.functions.network import Network
-from advisor.functions.payload import reject_reason
+from advisor.functions.payload import is_plain, reject_reason
 from advisor.operators.matching import with_product_counts
 from advisor.operators.messages import with_payload
 from advisor.operators.requests import lookup_requests
@@ -41,8 +41,9 @@ def decode_stream(records: DataFrame) -> DataFrame:
     return with_payload(records.select(*RECORD_KEY, "timestamp", "value"))
 
 
-def message_rejects(decoded: DataFrame) -> DataFrame:
-    return (decoded.filter(F.col("id").isNull())
+def message_rejects(records: DataFrame) -> DataFrame:
+    """Records that name no request id, with the reason (a plain value always names one)."""
+    return (decode_stream(records.filter(~is_plain(F.col("value")))).filter(F.col("id").isNull())
             .select(*RECORD_KEY, "timestamp", F.col("value").cast("string").alias("value"),
                     reject_reason(F.col("value"), F.col("id")).alias("reason")))
 
@@ -105,11 +106,10 @@ def start_advice_stream(records: DataFrame, out_dir: str, checkpoint_dir: str,
     after the last committed offsets with the quota state intact.  With
     ``score_log`` each micro-batch writes its scores back to that folder.
     """
-    decoded = decode_stream(records)
-    rejects_writer = (message_rejects(decoded).writeStream.format("parquet")
+    rejects_writer = (message_rejects(records).writeStream.format("parquet")
                       .option("checkpointLocation", f"{checkpoint_dir}/rejects")
                       .option("path", f"{out_dir}/message_rejects"))
-    admitted = admit_stream(decoded.filter(F.col("id").isNotNull()), n)
+    admitted = admit_stream(decode_stream(records).filter(F.col("id").isNotNull()), n)
     process = advice_batch_writer(out_dir, read_needs, read_products, net, score_log)
     advice_writer = (admitted.writeStream.foreachBatch(process)
                      .option("checkpointLocation", f"{checkpoint_dir}/advice"))

@@ -48,10 +48,10 @@ def read_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_quota_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admitted messages of the streaming lifetime quota (rejects go to their own sink)."""
     run = new_run_dir(spark, "client-quota-stream")
-    decoded = decode_stream(_records(spark, data_dir))
-    admitted = admit_stream(decoded.filter(F.col("id").isNotNull()))
+    records = _records(spark, data_dir)
+    admitted = admit_stream(decode_stream(records).filter(F.col("id").isNotNull()))
     run_all_available([
-        message_rejects(decoded).writeStream.format("parquet")
+        message_rejects(records).writeStream.format("parquet")
         .option("checkpointLocation", f"{run}/checkpoint/rejects").option("path", f"{run}/rejects"),
         admitted.writeStream.format("parquet").option("checkpointLocation", f"{run}/checkpoint/quota")
         .option("path", f"{run}/admitted")])

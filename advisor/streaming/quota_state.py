@@ -49,17 +49,26 @@ _RECORD = ["client_id", *RECORD_KEY]
 
 
 def first_of_each_client(n: int = QUOTA):
-    """The ``mapInArrow`` function that keeps the first ``n`` distinct records of each client in every batch."""
+    """The ``mapInArrow`` function that cuts every batch to the first ``n`` distinct records of each client.
+
+    Only clients with more than ``n`` records in a batch are looked at; the others lose nothing, not even copies.
+    """
 
     def trim(batches):
         for batch in batches:
-            rows = pd.DataFrame({c: batch.column(c).to_numpy(zero_copy_only=False) for c in ["_ts_us", *RECORD_KEY]})
             # Codes instead of ids: a column of longs with nulls would turn into floats.
-            codes = batch.column("client_id").dictionary_encode().indices.fill_null(-1)
-            rows["client"] = codes.to_numpy(zero_copy_only=False)
+            client = batch.column("client_id").dictionary_encode(null_encoding="encode").indices.to_numpy()
+            many = np.bincount(client)[client] > n
+            if not many.any():
+                yield batch
+                continue
+            crowded = batch.filter(pa.array(many))
+            rows = pd.DataFrame({c: crowded.column(c).to_numpy(zero_copy_only=False) for c in ["_ts_us", *RECORD_KEY]})
+            rows["client"] = client[many]
             first = (rows.sort_values(["_ts_us", *RECORD_KEY]).drop_duplicates(["client", *RECORD_KEY])
                      .groupby("client", sort=False).head(n))
-            yield batch.take(pa.array(first.index.to_numpy()))
+            yield batch.filter(pa.array(~many))
+            yield crowded.take(pa.array(first.index.to_numpy()))
 
     return trim
 
@@ -129,13 +138,14 @@ def admit_stream(valid_messages: DataFrame, n: int = QUOTA, carried: DataFrame |
     ship_package(valid_messages.sparkSession)
     cols = [*RECORD_KEY, "id", "client_id", "_ts_us", "_group"]
     group = F.when(F.col("client_id").isNull(), NO_CLIENT).otherwise(F.pmod(F.xxhash64("client_id"), F.lit(GROUPS)).cast("int"))
-    msgs = valid_messages.withColumn("_ts_us", F.unix_micros("timestamp")).withColumn("_group", group).select(*cols)
+    msgs = valid_messages.select(*RECORD_KEY, "id", "client_id", F.unix_micros("timestamp").alias("_ts_us"))
+    msgs = msgs.mapInArrow(first_of_each_client(n), msgs.schema).withColumn("_group", group)
     if carried is None:
         msgs = msgs.withColumn("_carried", F.lit(0))
     else:
         seed = carried.select(F.col("client_id").alias("_cid"), F.col("used").alias("_used"))
         msgs = (msgs.join(seed, msgs["client_id"].eqNullSafe(seed["_cid"]), "left")
                 .select(*cols, F.coalesce(F.col("_used"), F.lit(0)).alias("_carried")))
-    admitted = (msgs.mapInArrow(first_of_each_client(n), msgs.schema).groupBy("_group")
+    admitted = (msgs.groupBy("_group")
                 .applyInPandasWithState(quota_function(n), ADMITTED_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"))
     return admitted.select(*RECORD_KEY, F.timestamp_micros("_ts_us").alias("timestamp"), "id", "client_id", "slot")

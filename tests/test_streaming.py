@@ -231,6 +231,11 @@ def test_batches_are_cut_to_each_clients_first_records():
     assert all(out.num_rows == 0 for out in first_of_each_client(3)([batch.slice(0, 0)]))
 
 
+def test_batches_without_a_crowded_client_pass_as_they_are():
+    batch = pa.RecordBatch.from_pylist([{"_ts_us": 9 - i, "topic": "t", "partition": 0, "offset": i, "client_id": i % 3 or None} for i in range(9)])
+    assert [out is batch for out in first_of_each_client(3)([batch])] == [True]
+
+
 def test_a_live_stream_announces_rewritten_rows_once(spark):
     run = tempfile.mkdtemp(prefix="capture-live-")
     rows = spark.createDataFrame([(i, 7) for i in range(10)], "id long, client_id long").coalesce(1)
