@@ -196,3 +196,13 @@ def test_pairs_are_unpacked_from_blocks_and_dealt_to_many_tasks(spark, monkeypat
     want = [(i, p, risk) for i, inc, acc, s in requests if s is not None and not math.isnan(s)
             for p, p_inc, p_acc, risk in usable if risk <= s and (equal(inc, p_inc) or equal(acc, p_acc))]
     assert sorted(map(tuple, pairs.collect())) == sorted(want) and len(want) > 1000
+
+
+def test_pairs_of_a_block_of_products_follow_each_other(spark):
+    size = matching.PAIR_BLOCK
+    products = products_df(spark, [(i, 1, None, i / (3 * size)) for i in range(3 * size)])
+    requests = requests_df(spark, [(i, 1, 1, 1.0) for i in range(40)])
+    pairs = match_products(requests, products).collect()
+    blocks = [p.product_id // size for p in pairs]
+    assert blocks == sorted(blocks)
+    assert sorted((p.id, p.product_id) for p in pairs) == [(i, p) for i in range(40) for p in range(3 * size)]
